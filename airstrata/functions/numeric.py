@@ -5,9 +5,12 @@ engines scale in binary first; the two disagree at 2+ decimals (0.145 is really
 0.14499999...). round_half_away() scales in binary, then rounds half away from zero.
 
 Floating-point sums depend on the order rows arrive in, so a mean that sits near a
-rounding tie can round either way from one run to the next. exact_mean() sums the
-values as 38-digit decimals instead, which is exact and order independent, and divides
-once at 18 decimal places.
+rounding tie can round either way from one run to the next. rounded_mean() decides the
+rounding on the exact mean of the stored doubles: each value x is split into two whole
+numbers, hi = floor(x * 2^30) and lo = the next 40 bits of x * 2^30, so that
+x * 2^70 = hi * 2^40 + lo exactly for |x| in [2^-18, 2^33). Sums of those are exact
+integers, and the half-away-from-zero rounding of sum / (n * 2^70) is done in integer
+arithmetic. exact_mean() is the unrounded mean from 38-digit decimal sums.
 """
 
 from __future__ import annotations
@@ -16,12 +19,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EXACT_DECIMAL = "decimal(38,18)"
+WHOLE = "decimal(38,0)"
+_HI_SHIFT = 2**30
+_LO_SHIFT = 2**40
+_UNIT = 2**70
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _whole(value: int) -> Column:
+    """A whole-number decimal literal of any size."""
+    return F.lit(str(value)).cast(WHOLE)
+
+
 def round_half_away(c: Column | str, digits: int = 0) -> Column:
     """Round a double half away from zero to `digits` decimals; null stays null."""
     c = _col(c).cast("double")
@@ -32,10 +44,29 @@ def round_half_away(c: Column | str, digits: int = 0) -> Column:
 
 
 def exact_mean(c: Column | str) -> Column:
-    """Aggregate: the exact mean of a double column as decimal(38, 18+)."""
+    """Aggregate: the mean of a double column from exact decimal sums, decimal(38, 18+)."""
     return F.avg(_col(c).cast(EXACT_DECIMAL))
 
 
+def exact_scaled_sum(c: Column | str) -> Column:
+    """Aggregate: sum of x * 2^70 over the non-null values, as an exact whole decimal."""
+    x = _col(c).cast("double")
+    scaled = x * float(_HI_SHIFT)
+    hi = F.floor(scaled)
+    lo = F.floor((scaled - hi) * float(_LO_SHIFT))
+    hi_sum = F.sum(hi.cast(WHOLE)).cast(WHOLE)
+    lo_sum = F.sum(lo.cast(WHOLE)).cast(WHOLE)
+    return (hi_sum * _whole(_LO_SHIFT) + lo_sum).cast(WHOLE)
+
+
 def rounded_mean(c: Column | str, digits: int) -> Column:
-    """Aggregate: exact mean rounded half away from zero, returned as a double."""
-    return F.round(exact_mean(c), digits).cast("double")
+    """Aggregate: mean of the non-null values rounded half away from zero to `digits`
+    decimals, decided on the exact mean; a double, null for no values."""
+    total = exact_scaled_sum(c)
+    n = F.count(_col(c)).cast(WHOLE)
+    den = (n * _whole(2 * _UNIT)).cast(WHOLE)
+    num = (F.abs(total) * _whole(2 * 10**digits) + den / 2).cast(WHOLE)
+    guess = F.floor(num / den).cast(WHOLE)
+    whole = F.when(guess * den > num, guess - 1).otherwise(guess)
+    signed = F.when(total < 0, -whole).otherwise(whole)
+    return F.when(n > 0, signed.cast("double") / float(10**digits))

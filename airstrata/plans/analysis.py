@@ -175,11 +175,12 @@ def daily_rank(silver: DataFrame) -> DataFrame:
     rows = ok_only(silver).select(
         "city_slug", utc_day("ts_utc").alias("day"), naqi_pm25("pm2_5").alias("naqi")
     )
-    means = rows.groupBy("day", "city_slug").agg(exact_mean("naqi").alias("__mean"))
+    means = rows.groupBy("day", "city_slug").agg(
+        exact_mean("naqi").alias("__mean"), rounded_mean("naqi", 0).alias("naqi_mean")
+    )
     w = Window.partitionBy("day").orderBy(F.col("__mean").desc())
     return means.select(
-        "day", "city_slug",
-        F.round("__mean", 0).cast("double").alias("naqi_mean"),
+        "day", "city_slug", "naqi_mean",
         F.rank().over(w).cast("int").alias("day_rank"),
     )
 

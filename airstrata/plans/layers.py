@@ -143,3 +143,121 @@ def daily_summary(silver_rows: DataFrame) -> DataFrame:
 def as_of_column(as_of: str | dt.datetime | None):
     """The as_of instant as a timestamp_ntz column (exported for callers' filters)."""
     return as_of_literal(as_of)
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same layers stated in DuckDB SQL over the archive tables (views named after the
+# tables), for the reporting instant 2026-12-28 12:00:00. Tests compare the DataFrame
+# results with them.
+
+REPORT_AS_OF_SQL = "TIMESTAMP '2026-12-28 12:00:00'"
+
+
+def naqi_sql(c: str) -> str:
+    """The PM2.5 index as a SQL CASE expression over column expression c."""
+    return (
+        f"CASE WHEN {c} IS NULL THEN NULL WHEN {c} <= 30 THEN {c} * 50.0 / 30 "
+        f"WHEN {c} <= 60 THEN 50 + ({c} - 30) * 50.0 / 30 "
+        f"WHEN {c} <= 90 THEN 100 + ({c} - 60) * 100.0 / 30 "
+        f"WHEN {c} <= 120 THEN 200 + ({c} - 90) * 100.0 / 30 "
+        f"WHEN {c} <= 250 THEN 300 + ({c} - 120) * 100.0 / 130 "
+        f"ELSE 400 + LEAST({c} - 250, 250) * 100.0 / 130 END"
+    )
+
+
+def category_sql(i: str) -> str:
+    """The index category as a SQL CASE expression over index expression i."""
+    return (
+        f"CASE WHEN {i} IS NULL THEN 'Unknown' WHEN {i} <= 50 THEN 'Good' "
+        f"WHEN {i} <= 100 THEN 'Satisfactory' WHEN {i} <= 200 THEN 'Moderate' "
+        f"WHEN {i} <= 300 THEN 'Poor' WHEN {i} <= 400 THEN 'Very Poor' ELSE 'Severe' END"
+    )
+
+
+def rounded_mean_sql(x: str, digits: int) -> str:
+    """Mean of x (>= 0) rounded half away from zero, decided on the exact mean.
+
+    Each value is split into whole numbers hi = floor(x * 2^30) and lo = the next 40
+    bits, so x * 2^70 = hi * 2^40 + lo exactly, and the rounding is integer arithmetic.
+    """
+    scale = 10**digits
+    hi = f"floor(({x}) * {2**30}.0)"
+    lo = f"floor((({x}) * {2**30}.0 - {hi}) * {2**40}.0)"
+    total = f"(SUM(CAST({hi} AS HUGEINT)) * {2**40} + SUM(CAST({lo} AS HUGEINT)))"
+    den = f"(COUNT({x}) * CAST({2**71} AS HUGEINT))"
+    return f"CAST((2 * {total} * {scale} + {den} // 2) // {den} AS DOUBLE) / {scale}"
+
+
+BRONZE_MEASUREMENTS_SQL = """
+WITH sized AS (
+    SELECT *, payload.hourly AS h,
+           greatest(coalesce(len(payload.hourly.time), 0), coalesce(len(payload.hourly.pm2_5), 0),
+                    coalesce(len(payload.hourly.pm10), 0),
+                    coalesce(len(payload.hourly.carbon_monoxide), 0),
+                    coalesce(len(payload.hourly.nitrogen_dioxide), 0),
+                    coalesce(len(payload.hourly.sulphur_dioxide), 0),
+                    coalesce(len(payload.hourly.ozone), 0)) AS n
+    FROM air_snapshots
+), positions AS (
+    SELECT *, unnest(range(1, n + 1)) AS i FROM sized
+)
+SELECT city_slug, city_name, state, latitude, longitude,
+       CAST(h.time[i] AS TIMESTAMP) AS ts_utc,
+       h.pm2_5[i] AS pm2_5, h.pm10[i] AS pm10, h.carbon_monoxide[i] AS co,
+       h.nitrogen_dioxide[i] AS no2, h.sulphur_dioxide[i] AS so2, h.ozone[i] AS o3,
+       CAST(regexp_replace(fetched_at_utc, '[+-][0-9]{2}:[0-9]{2}$', '') AS TIMESTAMP)
+           AS fetched_at_utc,
+       source, filename
+FROM positions
+"""
+
+NEWEST_VERSIONS_SQL = f"""
+WITH bronze AS ({BRONZE_MEASUREMENTS_SQL}),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY city_slug, ts_utc
+                                 ORDER BY fetched_at_utc DESC, filename DESC) AS rn
+    FROM bronze WHERE ts_utc IS NOT NULL AND pm2_5 IS NOT NULL
+)
+SELECT city_slug, city_name, state, latitude, longitude, ts_utc, pm2_5, pm10, co, no2, so2, o3,
+       fetched_at_utc, source, filename
+FROM ranked WHERE rn = 1
+"""
+
+SILVER_MEASUREMENTS_SQL = f"""
+WITH versions AS ({NEWEST_VERSIONS_SQL})
+SELECT city_slug, city_name, state, latitude, longitude, ts_utc, pm2_5, pm10, co, no2, so2, o3,
+       fetched_at_utc,
+       CASE WHEN pm10 IS NOT NULL AND pm2_5 > pm10 THEN 'PM25_EXCEEDS_PM10' ELSE 'OK' END
+           AS quality_flag
+FROM versions
+WHERE ts_utc <= {REPORT_AS_OF_SQL} AND pm2_5 >= 0 AND pm2_5 <= 1000
+"""
+
+SILVER_CTE = f"silver AS ({SILVER_MEASUREMENTS_SQL})"
+OK_CTE = f"{SILVER_CTE}, ok AS (SELECT *, {naqi_sql('pm2_5')} AS naqi FROM silver WHERE quality_flag = 'OK')"
+
+GOLD_LATEST_SQL = f"""
+WITH {OK_CTE},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY city_slug ORDER BY ts_utc DESC) AS rn FROM ok)
+SELECT city_slug, city_name, state, latitude, longitude, ts_utc,
+       round(pm2_5, 1) AS pm2_5, round(pm10, 1) AS pm10, round(o3, 1) AS o3,
+       round(no2, 1) AS no2, round(so2, 1) AS so2, round(co, 1) AS co,
+       round(naqi, 0) AS naqi_pm25, {category_sql('naqi')} AS category
+FROM ranked WHERE rn = 1
+"""
+
+GOLD_HOURLY_TREND_SQL = f"""
+WITH {OK_CTE}
+SELECT city_slug, city_name, ts_utc, round(pm2_5, 1) AS pm2_5, round(naqi, 0) AS naqi_pm25,
+       {category_sql('naqi')} AS category
+FROM ok WHERE ts_utc >= {REPORT_AS_OF_SQL} - INTERVAL 7 DAY
+"""
+
+GOLD_DAILY_SUMMARY_SQL = f"""
+WITH {OK_CTE}
+SELECT city_slug, city_name, CAST(ts_utc AS DATE) AS day,
+       round(min(naqi), 0) AS naqi_min, {rounded_mean_sql('naqi', 0)} AS naqi_mean,
+       round(max(naqi), 0) AS naqi_max, {rounded_mean_sql('pm2_5', 1)} AS pm2_5_mean,
+       count(*) AS n_readings
+FROM ok GROUP BY city_slug, city_name, CAST(ts_utc AS DATE)
+"""
