@@ -35,7 +35,18 @@ from airstrata.operators.quality import (
     trailing_window,
 )
 from airstrata.operators.runs import island_id, previous
-from airstrata.plans.layers import VERSION_KEYS, VERSION_ORDER
+from airstrata.plans.layers import (
+    BRONZE_MEASUREMENTS_SQL,
+    NEWEST_VERSIONS_SQL,
+    OK_CTE,
+    REPORT_AS_OF_SQL,
+    SILVER_CTE,
+    VERSION_KEYS,
+    VERSION_ORDER,
+    category_sql,
+    naqi_sql,
+    rounded_mean_sql,
+)
 from airstrata.schemas import POLLUTANTS
 
 HOUR_MICROS = 3_600_000_000
@@ -438,3 +449,250 @@ def naqi_via_sql(spark: SparkSession, silver: DataFrame, view: str = "silver_mea
     )
 
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the archive tables stating the same analyses for the reporting
+# instant 2026-12-28 12:00:00; tests compare the DataFrame results with them.
+
+_AS_OF = REPORT_AS_OF_SQL
+_BRONZE = f"bronze AS ({BRONZE_MEASUREMENTS_SQL})"
+_VERSIONS = f"versions AS ({NEWEST_VERSIONS_SQL})"
+_FLAG = (
+    "CASE WHEN pm2_5 < 0 THEN 'NEGATIVE_VALUE' WHEN pm2_5 > 1000 THEN 'IMPLAUSIBLE_HIGH' "
+    "WHEN pm10 IS NOT NULL AND pm2_5 > pm10 THEN 'PM25_EXCEEDS_PM10' ELSE 'OK' END"
+)
+_MONTH = "CAST(date_trunc('month', ts_utc) AS DATE)"
+_LONG = f"""long AS (
+    SELECT city_slug, ts_utc, fetched_at_utc, filename, 'pm2_5' AS pollutant, pm2_5 AS value FROM bronze
+    UNION ALL SELECT city_slug, ts_utc, fetched_at_utc, filename, 'pm10', pm10 FROM bronze
+    UNION ALL SELECT city_slug, ts_utc, fetched_at_utc, filename, 'co', co FROM bronze
+    UNION ALL SELECT city_slug, ts_utc, fetched_at_utc, filename, 'no2', no2 FROM bronze
+    UNION ALL SELECT city_slug, ts_utc, fetched_at_utc, filename, 'so2', so2 FROM bronze
+    UNION ALL SELECT city_slug, ts_utc, fetched_at_utc, filename, 'o3', o3 FROM bronze
+)"""
+
+PERIOD_COMPARISON_SQL = f"""
+WITH {OK_CTE},
+w AS (SELECT city_slug, pm2_5, ts_utc >= TIMESTAMP '2026-11-08 00:00:00' AS in_event FROM ok
+      WHERE ts_utc >= TIMESTAMP '2026-10-25 00:00:00' AND ts_utc < TIMESTAMP '2026-11-15 00:00:00'),
+m AS (SELECT city_slug, avg(CASE WHEN in_event THEN pm2_5 END) AS event_mean,
+             avg(CASE WHEN NOT in_event THEN pm2_5 END) AS baseline_mean
+      FROM w GROUP BY city_slug)
+SELECT city_slug, event_mean, baseline_mean, event_mean - baseline_mean AS diff,
+       CASE WHEN baseline_mean = 0 THEN NULL
+            ELSE (event_mean - baseline_mean) / baseline_mean * 100 END AS pct_change
+FROM m
+"""
+
+TRAILING_CITY_AVERAGE_SQL = f"""
+WITH {SILVER_CTE},
+m AS (SELECT city_name, avg(pm2_5) AS avg_pm25 FROM silver
+      WHERE ts_utc >= {_AS_OF} - INTERVAL 30 DAY GROUP BY city_name)
+SELECT city_name, avg_pm25,
+       CAST(row_number() OVER (ORDER BY avg_pm25 DESC NULLS LAST, city_name) AS INTEGER) AS position
+FROM m
+"""
+
+CITY_STABILITY_SQL = f"""
+WITH {OK_CTE},
+a AS (SELECT CAST(year(ts_utc) AS INTEGER) AS year, city_slug, count(*) AS n_readings,
+             stddev_samp(pm2_5) AS pm25_stddev
+      FROM ok GROUP BY 1, 2)
+SELECT year, city_slug, n_readings, pm25_stddev,
+       CASE WHEN pm25_stddev IS NULL THEN NULL
+            ELSE CAST(rank() OVER (PARTITION BY year, pm25_stddev IS NULL ORDER BY pm25_stddev)
+                      AS INTEGER) END AS stability_rank
+FROM a
+"""
+
+POLLUTANT_CORRELATION_SQL = f"""
+WITH {OK_CTE},
+a AS (SELECT city_slug, count(*) AS n_pairs, corr(pm2_5, o3) AS r FROM ok
+      WHERE pm2_5 IS NOT NULL AND o3 IS NOT NULL GROUP BY city_slug)
+SELECT city_slug, n_pairs,
+       CASE WHEN n_pairs < 2 OR r IS NULL OR isnan(r) THEN NULL
+            ELSE greatest(-1.0, least(1.0, r)) END AS corr
+FROM a
+"""
+
+DIURNAL_PROFILE_SQL = f"""
+WITH {OK_CTE}
+SELECT city_slug, CAST(hour(ts_utc) AS INTEGER) AS hour_of_day, count(*) AS n_readings,
+       avg(pm2_5) AS pm2_5_mean
+FROM ok GROUP BY 1, 2
+"""
+
+ROLLING_24H_PM25_SQL = f"""
+WITH {OK_CTE}
+SELECT city_slug, ts_utc, count(*) OVER w AS n_window, avg(pm2_5) OVER w AS pm2_5_24h
+FROM ok
+WINDOW w AS (PARTITION BY city_slug ORDER BY ts_utc
+             RANGE BETWEEN INTERVAL '86399999999 microseconds' PRECEDING AND CURRENT ROW)
+"""
+
+MONTHLY_CITY_SUMMARY_SQL = f"""
+WITH {OK_CTE}
+SELECT city_slug, {_MONTH} AS month, count(*) AS n_readings,
+       {rounded_mean_sql('pm2_5', 1)} AS pm2_5_mean, {rounded_mean_sql('naqi', 0)} AS naqi_mean,
+       round(max(naqi), 0) AS naqi_max
+FROM ok GROUP BY 1, 2
+"""
+
+CATEGORY_HOURS_MONTHLY_SQL = f"""
+WITH {OK_CTE},
+g AS (SELECT city_slug, {_MONTH} AS month, {category_sql('naqi')} AS category, count(*) AS n_hours
+      FROM ok GROUP BY 1, 2, 3)
+SELECT city_slug, month, category, n_hours,
+       n_hours / sum(n_hours) OVER (PARTITION BY city_slug, month) AS share
+FROM g
+"""
+
+DAILY_CITY_RANK_SQL = f"""
+WITH {OK_CTE},
+d AS (SELECT CAST(ts_utc AS DATE) AS day, city_slug, {rounded_mean_sql('naqi', 0)} AS naqi_mean,
+             avg(naqi) AS m
+      FROM ok GROUP BY 1, 2)
+SELECT day, city_slug, naqi_mean,
+       CAST(rank() OVER (PARTITION BY day ORDER BY m DESC) AS INTEGER) AS day_rank
+FROM d
+"""
+
+STATE_DAILY_SUMMARY_SQL = f"""
+WITH {OK_CTE}
+SELECT state, CAST(ts_utc AS DATE) AS day, count(DISTINCT city_slug) AS n_locations,
+       count(*) AS n_readings, {rounded_mean_sql('pm2_5', 1)} AS pm2_5_mean,
+       round(max(naqi), 0) AS naqi_max
+FROM ok WHERE state IS NOT NULL GROUP BY 1, 2
+"""
+
+PM25_PM10_RATIO_SQL = f"""
+WITH {OK_CTE}
+SELECT city_slug, {_MONTH} AS month, count(*) AS n_readings, avg(pm2_5 / pm10) AS mean_ratio
+FROM ok WHERE pm10 > 0 GROUP BY 1, 2
+"""
+
+POLLUTANT_DAILY_STATS_SQL = f"""
+WITH {OK_CTE},
+l AS (
+    SELECT city_slug, CAST(ts_utc AS DATE) AS day, 'pm2_5' AS pollutant, pm2_5 AS value FROM ok
+    UNION ALL SELECT city_slug, CAST(ts_utc AS DATE), 'pm10', pm10 FROM ok
+    UNION ALL SELECT city_slug, CAST(ts_utc AS DATE), 'co', co FROM ok
+    UNION ALL SELECT city_slug, CAST(ts_utc AS DATE), 'no2', no2 FROM ok
+    UNION ALL SELECT city_slug, CAST(ts_utc AS DATE), 'so2', so2 FROM ok
+    UNION ALL SELECT city_slug, CAST(ts_utc AS DATE), 'o3', o3 FROM ok
+)
+SELECT city_slug, day, pollutant, count(*) AS n_values, min(value) AS min_value,
+       avg(value) AS mean_value, max(value) AS max_value
+FROM l WHERE value IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+WORST_HOURS_TOPK_SQL = f"""
+WITH {OK_CTE},
+r AS (SELECT city_slug, ts_utc, pm2_5, naqi,
+             row_number() OVER (PARTITION BY city_slug ORDER BY pm2_5 DESC, ts_utc) AS position
+      FROM ok)
+SELECT city_slug, CAST(position AS INTEGER) AS position, ts_utc, pm2_5,
+       round(naqi, 0) AS naqi_pm25
+FROM r WHERE position <= 10
+"""
+
+POLLUTION_EPISODES_SQL = f"""
+WITH {OK_CTE},
+b AS (SELECT city_slug, ts_utc, naqi FROM ok WHERE naqi > 200),
+s AS (SELECT *, CASE WHEN lag(ts_utc) OVER (PARTITION BY city_slug ORDER BY ts_utc)
+                          = ts_utc - INTERVAL 1 HOUR THEN 0 ELSE 1 END AS starts
+      FROM b),
+g AS (SELECT *, sum(starts) OVER (PARTITION BY city_slug ORDER BY ts_utc
+                                  ROWS UNBOUNDED PRECEDING) AS episode
+      FROM s)
+SELECT city_slug, min(ts_utc) AS episode_start, max(ts_utc) AS episode_end, count(*) AS n_hours,
+       round(max(naqi), 0) AS peak_naqi
+FROM g GROUP BY city_slug, episode
+"""
+
+HOURLY_COVERAGE_GAPS_SQL = f"""
+WITH {SILVER_CTE},
+p AS (SELECT city_slug, ts_utc, lag(ts_utc) OVER (PARTITION BY city_slug ORDER BY ts_utc) AS prev
+      FROM silver)
+SELECT city_slug, prev + INTERVAL 1 HOUR AS gap_start, ts_utc - INTERVAL 1 HOUR AS gap_end,
+       CAST((epoch_us(ts_utc) - epoch_us(prev)) // 3600000000 - 1 AS BIGINT) AS missing_hours
+FROM p WHERE epoch_us(ts_utc) - epoch_us(prev) > 3600000000
+"""
+
+CITY_DAY_COMPLETENESS_SQL = f"""
+WITH {SILVER_CTE}
+SELECT city_slug, CAST(ts_utc AS DATE) AS day, count(DISTINCT hour(ts_utc)) AS n_hours,
+       min(ts_utc) AS first_hour, max(ts_utc) AS last_hour,
+       count(DISTINCT hour(ts_utc)) = 24 AS complete
+FROM silver GROUP BY 1, 2
+"""
+
+NAQI_SQL_FUNCTIONS_SQL = f"""
+WITH {SILVER_CTE}
+SELECT city_slug, ts_utc, quality_flag, {naqi_sql('pm2_5')} AS naqi,
+       {category_sql(naqi_sql('pm2_5'))} AS category
+FROM silver
+"""
+
+QUALITY_AUDIT_SQL = f"""
+WITH {_VERSIONS}
+SELECT city_slug, {_FLAG} AS quality_flag, count(*) AS n_rows
+FROM versions WHERE ts_utc <= {_AS_OF} GROUP BY 1, 2
+"""
+
+REJECTED_READINGS_SQL = f"""
+WITH {_BRONZE},
+t AS (SELECT filename, city_slug, ts_utc, fetched_at_utc, pm2_5,
+             CASE WHEN ts_utc IS NULL THEN 'MISSING_TIME' WHEN pm2_5 IS NULL THEN 'MISSING_PM25'
+                  WHEN ts_utc > {_AS_OF} THEN 'FUTURE' END AS early
+      FROM bronze),
+c AS (SELECT *, row_number() OVER (PARTITION BY city_slug, ts_utc
+                                   ORDER BY fetched_at_utc DESC, filename DESC) AS rn
+      FROM t WHERE early IS NULL)
+SELECT filename, city_slug, ts_utc, fetched_at_utc, pm2_5, early AS reason
+FROM t WHERE early IS NOT NULL
+UNION ALL
+SELECT filename, city_slug, ts_utc, fetched_at_utc, pm2_5,
+       CASE WHEN rn > 1 THEN 'SUPERSEDED' WHEN pm2_5 < 0 THEN 'NEGATIVE_VALUE'
+            ELSE 'IMPLAUSIBLE_HIGH' END
+FROM c WHERE rn > 1 OR pm2_5 < 0 OR pm2_5 > 1000
+"""
+
+LONG_MEASUREMENTS_SQL = f"""
+WITH {_BRONZE}, {_LONG}
+SELECT * FROM long
+"""
+
+REVISION_AUDIT_SQL = f"""
+WITH {_BRONZE}, {_LONG}
+SELECT city_slug, ts_utc, pollutant, count(DISTINCT filename) AS n_versions,
+       count(DISTINCT value) AS n_values, min(value) AS min_value, max(value) AS max_value,
+       min(fetched_at_utc) AS first_fetched, max(fetched_at_utc) AS last_fetched
+FROM long WHERE ts_utc IS NOT NULL AND value IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(DISTINCT value) >= 2
+"""
+
+REVISION_SUMMARY_SQL = f"""
+WITH {_BRONZE}, {_LONG},
+h AS (SELECT city_slug, pollutant, ts_utc, count(DISTINCT value) >= 2 AS revised FROM long
+      WHERE ts_utc IS NOT NULL AND value IS NOT NULL GROUP BY 1, 2, 3)
+SELECT city_slug, pollutant, count(*) AS n_hours, count(*) FILTER (WHERE revised) AS n_revised_hours,
+       count(*) FILTER (WHERE revised) / count(*) AS revised_share
+FROM h GROUP BY 1, 2
+"""
+
+FETCH_LAG_SQL = f"""
+WITH {_BRONZE},
+l AS (SELECT city_slug, (epoch_us(fetched_at_utc) - epoch_us(ts_utc)) / 3600000000.0 AS lag
+      FROM bronze WHERE ts_utc IS NOT NULL AND pm2_5 IS NOT NULL)
+SELECT city_slug, count(*) AS n_rows, min(lag) AS min_lag_hours, avg(lag) AS mean_lag_hours,
+       max(lag) AS max_lag_hours, count(*) FILTER (WHERE lag < 0) AS n_future
+FROM l GROUP BY 1
+"""
+
+BACKFILL_CONTRIBUTION_SQL = f"""
+WITH {_VERSIONS}
+SELECT city_slug, source, count(*) AS n_hours, max(ts_utc) AS last_hour
+FROM versions WHERE ts_utc <= {_AS_OF} AND pm2_5 >= 0 AND pm2_5 <= 1000 GROUP BY 1, 2
+"""

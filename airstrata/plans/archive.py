@@ -128,3 +128,65 @@ def archive_daily_volume(snapshots: DataFrame) -> DataFrame:
         F.sum("n_time").cast("bigint").alias("n_entries"),
         F.countDistinct("city_slug").alias("n_locations"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the archive tables stating the same audits; tests compare with them.
+
+_FETCHED = "CAST(regexp_replace(fetched_at_utc, '[+-][0-9]{2}:[0-9]{2}$', '') AS TIMESTAMP)"
+_LENS = ("a0", "a1", "a2", "a3", "a4", "a5", "a6")
+
+SNAPSHOT_SHAPE_AUDIT_SQL = f"""
+WITH f AS (SELECT DISTINCT ON (filename) filename, city_slug, payload.hourly AS h FROM air_snapshots),
+l AS (SELECT filename, city_slug, len(h.time) AS a0, len(h.pm10) AS a1, len(h.pm2_5) AS a2,
+             len(h.carbon_monoxide) AS a3, len(h.nitrogen_dioxide) AS a4,
+             len(h.sulphur_dioxide) AS a5, len(h.ozone) AS a6,
+             coalesce(len(list_filter(h.pm2_5, lambda x: x IS NULL)), 0) AS null_pm25
+      FROM f)
+SELECT filename, city_slug, CAST(a0 AS INTEGER) AS time_len,
+       CAST(least({', '.join(_LENS)}) AS INTEGER) AS min_len,
+       CAST(greatest({', '.join(_LENS)}) AS INTEGER) AS max_len,
+       CAST({' + '.join(f'CAST({a} IS NULL AS INTEGER)' for a in _LENS)} AS INTEGER) AS null_arrays,
+       coalesce(least({', '.join(_LENS)}) < greatest({', '.join(_LENS)}), false) AS ragged,
+       coalesce(greatest({', '.join(_LENS)}) = 0, true) AS empty,
+       CAST(null_pm25 AS INTEGER) AS null_pm25
+FROM l
+"""
+
+DUPLICATE_SNAPSHOTS_SQL = f"""
+WITH r AS (SELECT city_slug, {_FETCHED} AS fetched_at_utc, filename,
+                  CAST(struct_pack(filename, city_slug, city_name, state, latitude, longitude,
+                                   fetched_at_utc, source, payload) AS VARCHAR) AS body
+           FROM air_snapshots)
+SELECT city_slug, fetched_at_utc, count(*) AS n_rows, count(DISTINCT filename) AS n_files,
+       count(DISTINCT body) = 1 AS identical
+FROM r GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+CITY_NAME_HISTORY_SQL = f"""
+SELECT city_slug, city_name, min({_FETCHED}) AS first_fetched, max({_FETCHED}) AS last_fetched,
+       count(DISTINCT filename) AS n_snapshots
+FROM air_snapshots GROUP BY 1, 2
+"""
+
+LOCATION_RECONCILIATION_SQL = f"""
+WITH s AS (SELECT city_slug, count(DISTINCT filename) AS n, max({_FETCHED}) AS lf
+           FROM air_snapshots GROUP BY 1),
+l AS (SELECT DISTINCT city_slug FROM air_locations)
+SELECT coalesce(l.city_slug, s.city_slug) AS city_slug, l.city_slug IS NOT NULL AS in_list,
+       coalesce(s.n, 0) AS n_snapshots, s.lf AS last_fetched,
+       CASE WHEN l.city_slug IS NOT NULL AND s.city_slug IS NOT NULL THEN 'OK'
+            WHEN l.city_slug IS NOT NULL THEN 'NEVER_FETCHED' ELSE 'NOT_LISTED' END AS status
+FROM l FULL OUTER JOIN s ON l.city_slug = s.city_slug
+"""
+
+ARCHIVE_DAILY_VOLUME_SQL = """
+WITH f AS (SELECT DISTINCT ON (filename) filename, city_slug,
+                  coalesce(len(payload.hourly.time), 0) AS n
+           FROM air_snapshots)
+SELECT CAST(strptime(substr(regexp_extract(regexp_extract(filename, '[^/]*$'), '[^_]*$'), 1, 8),
+                     '%Y%m%d') AS DATE) AS fetch_date,
+       count(*) AS n_snapshots, CAST(sum(n) AS BIGINT) AS n_entries,
+       count(DISTINCT city_slug) AS n_locations
+FROM f GROUP BY 1
+"""

@@ -17,6 +17,7 @@ from airstrata.functions.numeric import round_half_away
 from airstrata.functions.timeutil import as_of_literal, micros_between, reading_age, shifted_literal
 from airstrata.operators.joins import broadcast_if_small
 from airstrata.operators.ordering import with_position
+from airstrata.plans.layers import GOLD_HOURLY_TREND_SQL, GOLD_LATEST_SQL, REPORT_AS_OF_SQL
 
 UNKNOWN = "Unknown"
 
@@ -141,3 +142,97 @@ def stale_cities(latest: DataFrame, as_of: str | dt.datetime | None = None,
     stale = latest.where(F.col("ts_utc") < shifted_literal(as_of, days=-days))
     hours = F.floor(micros_between("ts_utc", as_of_literal(as_of)) / 3_600_000_000.0)
     return stale.select("city_slug", "ts_utc", hours.cast("bigint").alias("hours_stale"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the archive tables stating the same datasets for the reporting
+# instant 2026-12-28 12:00:00; tests compare the DataFrame results with them.
+
+_LATEST = f"latest AS ({GOLD_LATEST_SQL})"
+_TREND = f"trend AS ({GOLD_HOURLY_TREND_SQL})"
+
+RANK_CITIES_SQL = f"""
+WITH {_LATEST}
+SELECT CAST(row_number() OVER (ORDER BY naqi_pm25 DESC NULLS LAST, city_slug) AS INTEGER)
+           AS position,
+       city_slug, city_name, naqi_pm25, category
+FROM latest
+"""
+
+WORST_CITY_SQL = f"""
+WITH {_LATEST}
+SELECT city_slug, city_name, naqi_pm25, category FROM latest
+ORDER BY naqi_pm25 DESC NULLS LAST, city_slug LIMIT 1
+"""
+
+LAST_UPDATE_SQL = f"""
+WITH {_LATEST}
+SELECT max(ts_utc) AS last_ts FROM latest HAVING max(ts_utc) IS NOT NULL
+"""
+
+CITY_SERIES_SQL = f"""
+WITH {_TREND}
+SELECT city_slug, list({{'ts_utc': ts_utc, 'naqi_pm25': naqi_pm25}} ORDER BY ts_utc) AS series
+FROM trend GROUP BY city_slug
+"""
+
+DISTINCT_CITIES_SQL = f"""
+WITH {_TREND}
+SELECT city_slug, coalesce(first(city_name ORDER BY ts_utc), city_slug) AS label
+FROM trend GROUP BY city_slug
+"""
+
+CITY_CARDS_SQL = f"""
+WITH {_LATEST}, {_TREND},
+series AS (SELECT city_slug, list(naqi_pm25 ORDER BY ts_utc) AS series FROM trend GROUP BY city_slug)
+SELECT l.city_slug, l.city_name, l.ts_utc, l.naqi_pm25, l.category,
+       coalesce(s.series, CAST([] AS DOUBLE[])) AS series
+FROM latest l LEFT JOIN series s ON l.city_slug = s.city_slug
+"""
+
+CATEGORY_COLOUR_SQL = f"""
+WITH {_LATEST}
+SELECT l.city_slug, l.category,
+       coalesce(p.colour, (SELECT colour FROM category_palette WHERE category = 'Unknown'))
+           AS colour
+FROM latest l LEFT JOIN category_palette p ON l.category = p.category
+"""
+
+SPARKLINE_POINTS_SQL = f"""
+WITH {_TREND},
+s AS (
+    SELECT city_slug, ts_utc, naqi_pm25 AS v,
+           row_number() OVER (PARTITION BY city_slug ORDER BY ts_utc) - 1 AS i,
+           count(*) OVER (PARTITION BY city_slug) AS n,
+           min(naqi_pm25) OVER (PARTITION BY city_slug) AS lo,
+           max(naqi_pm25) OVER (PARTITION BY city_slug) AS hi
+    FROM trend
+)
+SELECT city_slug, ts_utc,
+       round(CASE WHEN n = 1 THEN NULL ELSE i / (n - 1) * 100 END, 1) AS x,
+       round(30 - (v - lo) / greatest(hi - lo, 1) * 30, 1) AS y
+FROM s
+"""
+
+READING_AGE_SQL = f"""
+WITH {_LATEST},
+a AS (SELECT city_slug, ts_utc,
+             floor((epoch_us({REPORT_AS_OF_SQL}) - epoch_us(ts_utc)) / 60000000.0 + 0.5) AS m
+      FROM latest),
+b AS (SELECT *, floor(m / 60.0 + 0.5) AS h FROM a)
+SELECT city_slug, ts_utc,
+       CASE WHEN m < 1 THEN 'just now'
+            WHEN m < 60 THEN CAST(CAST(m AS BIGINT) AS VARCHAR) || ' min ago'
+            WHEN h < 24 THEN CAST(CAST(h AS BIGINT) AS VARCHAR) || ' hr ago'
+            ELSE CAST(CAST(floor(h / 24.0 + 0.5) AS BIGINT) AS VARCHAR) || ' d ago' END
+           AS age_label
+FROM b
+"""
+
+STALE_CITIES_SQL = f"""
+WITH {_LATEST}
+SELECT city_slug, ts_utc,
+       CAST(floor((epoch_us({REPORT_AS_OF_SQL}) - epoch_us(ts_utc)) / 3600000000.0) AS BIGINT)
+           AS hours_stale
+FROM latest WHERE ts_utc < {REPORT_AS_OF_SQL} - INTERVAL 7 DAY
+"""

@@ -109,3 +109,47 @@ def failure_streaks(attempts: DataFrame, bucket: str = "hour") -> DataFrame:
         F.max("run_ts").alias("streak_end"),
         F.count(F.lit(1)).alias("n_failed"),
     ).drop("__opener")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the fetch log stating the same analyses; tests compare with them.
+
+_ATTEMPTS = "a AS (SELECT DISTINCT ON (attempt_id) * FROM fetch_attempts)"
+
+FETCH_REQUESTS_SQL = """
+SELECT city_slug, latitude, longitude,
+       'pm10,pm2_5,carbon_monoxide,nitrogen_dioxide,sulphur_dioxide,ozone' AS hourly,
+       2 AS past_days, 0 AS forecast_days, 'UTC' AS timezone
+FROM air_locations
+"""
+
+FETCH_OUTCOMES_SQL = f"""
+WITH {_ATTEMPTS}
+SELECT run_id, min(run_ts) AS run_ts,
+       count(*) FILTER (WHERE status = 'ok') AS n_ok,
+       count(*) FILTER (WHERE status = 'failed') AS n_failed,
+       coalesce(list_sort(list_distinct(list(city_slug) FILTER (WHERE status = 'failed'))),
+                CAST([] AS VARCHAR[])) AS failed_slugs,
+       count(*) FILTER (WHERE status = 'ok') = 0 AS run_failed
+FROM a GROUP BY run_id
+"""
+
+FETCH_SUCCESS_RATE_SQL = f"""
+WITH {_ATTEMPTS}
+SELECT city_slug, CAST(date_trunc('month', run_ts) AS DATE) AS month, count(*) AS n_attempts,
+       count(*) FILTER (WHERE status = 'ok') AS n_ok,
+       count(*) FILTER (WHERE status = 'failed') AS n_failed,
+       count(*) FILTER (WHERE status = 'failed' AND http_status IS NULL) AS n_no_response,
+       count(*) FILTER (WHERE status = 'ok') / count(*) AS success_rate
+FROM a GROUP BY 1, 2
+"""
+
+FETCH_FAILURE_STREAKS_SQL = f"""
+WITH {_ATTEMPTS},
+s AS (SELECT *, sum(CASE WHEN status = 'failed' THEN 0 ELSE 1 END)
+                    OVER (PARTITION BY city_slug ORDER BY run_ts, attempt_id
+                          ROWS UNBOUNDED PRECEDING) AS opener
+      FROM a)
+SELECT city_slug, min(run_ts) AS streak_start, max(run_ts) AS streak_end, count(*) AS n_failed
+FROM s WHERE status = 'failed' GROUP BY city_slug, opener
+"""
