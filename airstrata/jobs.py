@@ -14,8 +14,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airstrata.plans import analysis, archive, dashboard, export, fetchlog, layers
+from airstrata.functions.timeutil import parse_utc
+
+from airstrata.plans import analysis, archive, dashboard, export, fetchlog, layers, refresh
+from airstrata.sources import archive as raw_archive
+from airstrata.streaming import bronze as bronze_stream
+from airstrata.streaming import fetch as fetch_stream
+from airstrata.streaming import silver as silver_stream
+from airstrata.streaming.sources import attempt_stream, snapshot_stream, table_files
 from airstrata.session import scratch_path
 from airstrata.sources.tables import (
     read_fetch_attempts,
@@ -27,6 +35,9 @@ from airstrata.sources.tables import (
 
 REPORT_AS_OF = "2026-12-28 12:00:00"
 
+# Snapshots fetched before this instant form the initial silver of the merge report.
+MERGE_CUTOFF = "2026-12-01 00:00:00"
+
 AsOf = str | dt.datetime | None
 
 
@@ -335,3 +346,110 @@ def fetch_failure_streaks(spark: SparkSession, root: str) -> DataFrame:
 def fetch_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Monthly latency percentiles of successful fetches."""
     return fetchlog.latency_percentiles(read_fetch_attempts(spark, root))
+
+
+# ---------------------------------------------------------------- stored layers
+
+
+def full_refresh(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF,
+                 out: str | None = None) -> DataFrame:
+    """Rebuild and publish every layer from the raw snapshots; row count per layer."""
+    target = out or scratch_path(spark, "refresh")
+    snapshots = spread_input(read_snapshots(spark, root))
+    return refresh.full_refresh(spark, snapshots, target, as_of)
+
+
+def silver_count(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF,
+                 out: str | None = None) -> DataFrame:
+    """Persist silver partitioned by day and count it back from storage."""
+    target = out or scratch_path(spark, "silver")
+    silver = refresh._with_day(silver_rows(spark, root, as_of))
+    refresh.write_layer(silver, target, [refresh.DAY])
+    return refresh.silver_row_count(spark, target)
+
+
+def silver_upsert_batch(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF,
+                        cutoff: str = MERGE_CUTOFF, store: str | None = None) -> DataFrame:
+    """Store silver from snapshots fetched before `cutoff`, merge all later snapshots
+    into it by (location, hour), and return the stored silver."""
+    target = store or scratch_path(spark, "silver-store")
+    snapshots = spread_input(read_snapshots(spark, root))
+    fetched = parse_utc("fetched_at_utc", "fetch time")
+    cut = F.lit(cutoff).cast("timestamp_ntz")
+    before = layers.bronze(snapshots.where(fetched < cut))
+    after = layers.bronze(snapshots.where(~(fetched < cut)))
+    refresh.store_versions(layers.newest_versions(before), target)
+    refresh.upsert_versions(spark, after, target)
+    return refresh.silver_from_store(spark, target, as_of)
+
+
+def write_raw(spark: SparkSession, root: str, archive_path: str | None = None) -> DataFrame:
+    """Pack the snapshots into the raw archive, append them a second time to show that
+    archived files are skipped, and return what the archive holds."""
+    target = archive_path or scratch_path(spark, "raw-archive")
+    snapshots = read_snapshots(spark, root)
+    raw_archive.write_raw(snapshots, target)
+    raw_archive.write_raw(snapshots, target)
+    return raw_archive.archived_files(spark, target)
+
+
+# ---------------------------------------------------------------- streams
+# Each stream reads the archive table's files as a file stream, runs every available
+# micro-batch to completion, and returns what its sink holds afterwards. Running a job
+# again with the same folders resumes from its checkpoint.
+
+
+def _snapshots_stream(spark: SparkSession, root: str) -> DataFrame:
+    return snapshot_stream(spark, table_files(root, "air_snapshots"), max_files_per_trigger=1)
+
+
+def stream_bronze(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Bronze written incrementally by a stream over the archived snapshots."""
+    base = out or scratch_path(spark, "stream-bronze")
+    bronze_stream.run_bronze_stream(_snapshots_stream(spark, root), f"{base}/bronze",
+                                    f"{base}/checkpoint")
+    return bronze_stream.read_bronze(spark, f"{base}/bronze")
+
+
+def stream_silver_upsert(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF,
+                         out: str | None = None) -> DataFrame:
+    """Silver kept current by upserting each micro-batch into the version store."""
+    base = out or scratch_path(spark, "stream-silver")
+    silver_stream.run_silver_stream(spark, _snapshots_stream(spark, root), f"{base}/store",
+                                    f"{base}/checkpoint")
+    return silver_stream.read_stream_silver(spark, f"{base}/store", as_of)
+
+
+def stream_gold_refresh(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF,
+                        out: str | None = None) -> DataFrame:
+    """Daily summary kept current by recomputing only the days each micro-batch touches."""
+    base = out or scratch_path(spark, "stream-gold")
+    silver_stream.run_gold_stream(spark, _snapshots_stream(spark, root), f"{base}/store",
+                                  f"{base}/gold", f"{base}/checkpoint", as_of)
+    return silver_stream.read_gold_daily_summary(spark, f"{base}/gold")
+
+
+def stream_latest_per_city(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF,
+                           out: str | None = None) -> DataFrame:
+    """Newest OK reading per location, maintained as snapshots stream in."""
+    base = out or scratch_path(spark, "stream-latest")
+    silver_stream.run_latest_stream(spark, _snapshots_stream(spark, root), f"{base}/store",
+                                    f"{base}/latest", f"{base}/checkpoint", as_of)
+    return silver_stream.read_gold_latest(spark, f"{base}/latest")
+
+
+def stream_quality_audit(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF,
+                         out: str | None = None) -> DataFrame:
+    """Running per-location, per-flag counts of deduplicated readings."""
+    base = out or scratch_path(spark, "stream-quality")
+    silver_stream.run_quality_stream(spark, _snapshots_stream(spark, root), f"{base}/store",
+                                     f"{base}/audit", f"{base}/checkpoint", as_of)
+    return silver_stream.read_quality_audit(spark, f"{base}/audit")
+
+
+def stream_fetch_outcomes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per-run fetch outcomes maintained as log lines stream in."""
+    base = out or scratch_path(spark, "stream-fetch")
+    lines = attempt_stream(spark, table_files(root, "fetch_attempts"), max_files_per_trigger=1)
+    fetch_stream.run_fetch_outcome_stream(spark, lines, f"{base}/state", f"{base}/checkpoint")
+    return fetch_stream.read_fetch_outcomes(spark, f"{base}/state")

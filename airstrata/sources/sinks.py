@@ -19,6 +19,10 @@ def write_layer(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     With partition columns and `mode='overwrite'`, the session's partition overwrite
     mode decides whether untouched partitions survive; see write_partitions().
     """
+    if partition_by:
+        # One shuffle groups each partition value into few files; AQE splits values
+        # that are too large and merges small ones.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -32,7 +36,8 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> N
     partition has to handle it explicitly.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("compression", "zstd")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -40,6 +45,14 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> N
     )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its Hadoop filesystem (local, HDFS, object stores)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def register_layers(spark: SparkSession, layers: Mapping[str, DataFrame]) -> None:
     """Expose each layer as a temporary SQL view under its name."""
     for name, df in layers.items():
