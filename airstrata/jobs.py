@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.timeutil import parse_utc
 
-from airstrata.plans import analysis, archive, dashboard, export, fetchlog, layers, refresh
+from airstrata.plans import analysis, archive, clustering, dashboard, export, fetchlog, layers, refresh
 from airstrata.sources import archive as raw_archive
 from airstrata.streaming import bronze as bronze_stream
 from airstrata.streaming import fetch as fetch_stream
@@ -247,6 +247,12 @@ def city_day_completeness(spark: SparkSession, root: str, as_of: AsOf = REPORT_A
     return analysis.day_completeness(silver_rows(spark, root, as_of))
 
 
+def city_clusters(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF,
+                  k: int = 4) -> DataFrame:
+    """Locations grouped by k-means over their hour-of-day PM2.5 profiles."""
+    return clustering.city_clusters(silver_rows(spark, root, as_of), k)
+
+
 def naqi_sql_functions(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
     """Index and category of every silver row through the registered SQL functions."""
     return analysis.naqi_via_sql(spark, silver_rows(spark, root, as_of))

@@ -24,10 +24,16 @@ def distinct_attempts(attempts: DataFrame) -> DataFrame:
 
 
 def fetch_requests(locations: DataFrame, variables=REQUEST_VARIABLES, past_days: int = 2,
-                   forecast_days: int = 0, timezone: str = "UTC") -> DataFrame:
-    """One service request per listed location; adding a location is adding a row."""
+                   forecast_days: int = 0, timezone: str = "UTC",
+                   keep_envelope: bool = False) -> DataFrame:
+    """One service request per listed location; adding a location is adding a row.
+
+    With keep_envelope the location's name and state ride along, for the snapshot
+    envelope the fetch job writes.
+    """
+    ids = ["city_slug", "city_name", "state"] if keep_envelope else ["city_slug"]
     return locations.select(
-        "city_slug", "latitude", "longitude",
+        *ids, "latitude", "longitude",
         F.lit(",".join(variables)).alias("hourly"),
         F.lit(past_days).cast("int").alias("past_days"),
         F.lit(forecast_days).cast("int").alias("forecast_days"),
