@@ -20,9 +20,14 @@ _PART = "__part"
 _SEQ = "__seq"
 
 
-def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "position",
-                  start: int = 1) -> DataFrame:
-    """Add `name`: start, start+1, ... following `order` (which should be total)."""
+def positioned(df: DataFrame, order: Sequence[Column | str], name: str = "position",
+               start: int = 1) -> tuple[DataFrame, int]:
+    """Add `name` (start, start+1, ... following `order`, which should be total) and
+    return the row count as well.
+
+    The result keeps the sorted layout: partitions hold consecutive positions, in
+    partition order, ascending within each partition.
+    """
     ensure_checkpoint_dir(df.sparkSession)
     tagged = (
         df.orderBy(*order)
@@ -31,15 +36,24 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos
         .checkpoint(eager=True)
     )
     counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("n"), F.min(_SEQ).alias("first"))
-    # One row per partition: a proven size bound, so broadcasting the offsets is safe.
-    offsets = counts.select(
-        _PART,
-        "first",
-        (F.sum("n").over(Window.orderBy(_PART)) - F.col("n")).alias("offset"),
+    # One row per partition: a proven size bound, so collecting and broadcasting is safe.
+    per_part = counts.orderBy(_PART).collect()
+    offsets, total = [], 0
+    for row in per_part:
+        offsets.append((row[_PART], row["first"], total))
+        total += row["n"]
+    table = df.sparkSession.createDataFrame(
+        offsets, f"{_PART} int, first bigint, offset bigint"
     )
-    joined = tagged.join(F.broadcast(offsets), _PART)
+    joined = tagged.join(F.broadcast(table), _PART)
     position = (F.col("offset") + F.col(_SEQ) - F.col("first") + F.lit(start)).cast("int")
-    return joined.select(*[F.col(c) for c in df.columns], position.alias(name))
+    return joined.select(*[F.col(c) for c in df.columns], position.alias(name)), total
+
+
+def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "position",
+                  start: int = 1) -> DataFrame:
+    """Add `name`: start, start+1, ... following `order` (which should be total)."""
+    return positioned(df, order, name, start)[0]
 
 
 def positions_within(df: DataFrame, partition: Sequence[str], order: Sequence[Column | str],

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.operators.ordering import with_position
+from airstrata.operators.ordering import positioned
 from airstrata.plans.dashboard import rank_order
 from airstrata.sources.sinks import to_json_record, write_json_array
 
@@ -25,36 +25,36 @@ def payload_orders():
     }
 
 
-def payload_records(name: str, table: DataFrame) -> DataFrame:
-    """(payload, position from 0, record) for one gold table in its export order."""
+def payload_records(name: str, table: DataFrame) -> tuple[DataFrame, int]:
+    """(payload, position from 0, record) for one gold table in its export order, with
+    the number of records."""
     record = to_json_record(table.columns).alias("record")
     with_record = table.select(*table.columns, record)
-    ordered = with_position(with_record, payload_orders()[name], start=0)
-    return ordered.select(F.lit(name).alias("payload"), "position", "record")
+    ordered, count = positioned(with_record, payload_orders()[name], start=0)
+    return ordered.select(F.lit(name).alias("payload"), "position", "record"), count
 
 
-def dashboard_records(latest: DataFrame, trend: DataFrame, daily: DataFrame) -> DataFrame:
-    """All three payloads as one DataFrame of records."""
-    parts = [
-        payload_records("latest", latest),
-        payload_records("hourly_trend", trend),
-        payload_records("daily_summary", daily),
-    ]
+def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
 
 
+def dashboard_records(latest: DataFrame, trend: DataFrame, daily: DataFrame) -> DataFrame:
+    """All three payloads as one DataFrame of records."""
+    tables = {"latest": latest, "hourly_trend": trend, "daily_summary": daily}
+    return _union([payload_records(name, t)[0] for name, t in tables.items()])
+
+
 def export_dashboard(latest: DataFrame, trend: DataFrame, daily: DataFrame,
                      out_dir: str) -> DataFrame:
     """Write latest.json, hourly_trend.json and daily_summary.json under out_dir and
     return the exported records."""
     tables = {"latest": latest, "hourly_trend": trend, "daily_summary": daily}
-    records = {name: payload_records(name, t) for name, t in tables.items()}
-    for name, recs in records.items():
-        write_json_array(recs, f"{out_dir.rstrip('/')}/{PAYLOAD_FILES[name]}")
-    out = records["latest"]
-    for name in ("hourly_trend", "daily_summary"):
-        out = out.unionByName(records[name])
-    return out
+    parts = []
+    for name, table in tables.items():
+        records, count = payload_records(name, table)
+        write_json_array(records, f"{out_dir.rstrip('/')}/{PAYLOAD_FILES[name]}", count)
+        parts.append(records)
+    return _union(parts)

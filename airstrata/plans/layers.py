@@ -51,16 +51,16 @@ def bronze(snapshots: DataFrame, pollutants: Mapping[str, str] = POLLUTANT_FIELD
     """Snapshots to typed hourly rows with lineage; no filtering, no deduplication.
 
     Malformed hour or fetch-time text fails the job rather than turning into nulls.
+    The fetch time is parsed once per snapshot, before the rows are multiplied.
     """
-    projected = project_snapshot(snapshots, pollutants)
+    projected = project_snapshot(snapshots, pollutants).withColumn(
+        "fetched_at_utc", parse_utc("fetched_at_utc", "fetch time")
+    )
     keep = [*ENVELOPE_FIELDS, "fetched_at_utc", "source", "filename"]
     rows = explode_hourly(projected, ["ts_text", *pollutants.values()], keep)
-    columns = {
-        "ts_utc": parse_utc("ts_text", "hour"),
-        "fetched_at_utc": parse_utc("fetched_at_utc", "fetch time"),
-    }
     return rows.select(*[
-        columns[c].alias(c) if c in columns else F.col(c) for c in BRONZE_COLUMNS
+        parse_utc("ts_text", "hour").alias(c) if c == "ts_utc" else F.col(c)
+        for c in BRONZE_COLUMNS
     ])
 
 

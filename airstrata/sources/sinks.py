@@ -73,36 +73,31 @@ def to_json_record(columns: Sequence[str]):
     )
 
 
-def write_json_array(records: DataFrame, path: str, record: str = "record",
-                     position: str = "position",
-                     single_file_max: int = SINGLE_FILE_MAX_RECORDS) -> int:
-    """Write records (already JSON text) as one JSON array ordered by `position`.
-
-    Lines are decorated in place: the first opens the array, each ends with a comma
-    except the last, which closes it. The text is range-partitioned on position, so
-    every part holds a contiguous run and part files in name order form the array;
-    payloads up to `single_file_max` records are written as a single part. Returns the
-    number of records written.
+def write_json_array(records: DataFrame, path: str, count: int, start: int = 0,
+                     record: str = "record", position: str = "position",
+                     single_file_max: int = SINGLE_FILE_MAX_RECORDS) -> None:
+    """Write `count` records (JSON text) as one JSON array ordered by `position`.
+
+    `records` must already be laid out in position order: partitions holding
+    consecutive positions, in partition order (as operators.ordering.positioned leaves
+    them). Lines are decorated in place: the first opens the array, each ends with a
+    comma except the last, which closes it. Part files in name order form the array;
+    payloads up to `single_file_max` records are written as a single file.
     """
-    spark = records.sparkSession
-    bounds = records.agg(
-        F.count(F.lit(1)).alias("n"), F.min(position).alias("lo"), F.max(position).alias("hi")
-    ).first()
-    n = bounds["n"]
-    if n == 0:
-        spark.createDataFrame([("[]",)], "value string").coalesce(1).write.mode(
-            "overwrite").text(path)
-        return 0
+    if count == 0:
+        empty = records.sparkSession.createDataFrame([("[]",)], "value string")
+        empty.coalesce(1).write.mode("overwrite").text(path)
+        return
     p = F.col(position)
     line = F.concat(
-        F.when(p == F.lit(bounds["lo"]), F.lit("[")).otherwise(F.lit("")),
+        F.when(p == F.lit(start), F.lit("[")).otherwise(F.lit("")),
         F.col(record),
-        F.when(p == F.lit(bounds["hi"]), F.lit("]")).otherwise(F.lit(",")),
+        F.when(p == F.lit(start + count - 1), F.lit("]")).otherwise(F.lit(",")),
     )
-    parts = 1 if n <= single_file_max else n // single_file_max + 1
-    ordered = records.select(p, line.alias("value")).repartitionByRange(parts, position)
-    ordered.sortWithinPartitions(position).select("value").write.mode("overwrite").text(path)
-    return n
+    lines = records.select(line.alias("value"))
+    if count <= single_file_max:
+        lines = lines.coalesce(1)
+    lines.write.mode("overwrite").text(path)
 
 
 def read_json_array_lines(spark: SparkSession, path: str) -> DataFrame:
