@@ -105,3 +105,13 @@ def assert_same_rows(df, cols, expected, rel=1e-9):
     assert len(left) == len(right), (len(left), len(right))
     bad = [(a, b) for a, b in zip(left, right) if not close(a, b, rel)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
+
+
+def same_multiset(a, b) -> bool:
+    """Whether two DataFrames hold the same rows with the same multiplicities.
+
+    Both sides are pinned with a checkpoint first: exceptAll over some generator plans
+    trips an internal planner error otherwise.
+    """
+    a, b = a.checkpoint(), b.checkpoint()
+    return a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

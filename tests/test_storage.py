@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airstrata import jobs
 from airstrata.plans import layers, refresh
-from tests.conftest import assert_same_rows, data_root, duck_rows
+from tests.conftest import assert_same_rows, data_root, duck_rows, same_multiset
 
 ROOT = "sf0.001"
 
@@ -54,9 +54,7 @@ def test_merge_replay_changes_nothing(spark, scratch):
     refresh.upsert_versions(spark, bronze, store)
     before = refresh.read_versions(spark, store).checkpoint()
     refresh.upsert_versions(spark, bronze, store)
-    after = refresh.read_versions(spark, store)
-    assert after.count() == before.count()
-    assert after.exceptAll(before).count() == 0 and before.exceptAll(after).count() == 0
+    assert same_multiset(before, refresh.read_versions(spark, store))
 
 
 def test_write_raw_stores_each_file_once(spark, scratch):
@@ -68,10 +66,10 @@ def test_write_raw_stores_each_file_once(spark, scratch):
     from airstrata.sources.archive import read_archive
 
     archived = read_archive(spark, f"{scratch}/archive").drop("fetch_date")
-    again = layers.bronze(archived).checkpoint()
+    again = layers.bronze(archived)
     dedup = layers.bronze(spark.read.parquet(f"{root}/air_snapshots.parquet")
-                          .dropDuplicates(["filename"])).checkpoint()
-    assert again.exceptAll(dedup).count() == 0 and dedup.exceptAll(again).count() == 0
+                          .dropDuplicates(["filename"]))
+    assert same_multiset(again, dedup)
 
 
 def test_dashboard_export_records(spark, scratch):
