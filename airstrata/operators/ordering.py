@@ -62,3 +62,24 @@ def positions_within(df: DataFrame, partition: Sequence[str], order: Sequence[Co
     hours of a fixed time span)."""
     w = Window.partitionBy(*partition).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w))
+
+
+def rank_within(df: DataFrame, group: Sequence[str], value: str, descending: bool = False,
+                name: str = "rank") -> DataFrame:
+    """SQL RANK() of `value` within each group, without a window per group.
+
+    rank = 1 + the number of rows of the group strictly better than this one. Rows are
+    range-sorted by (group, value) across all partitions, so a group with many rows is
+    spread over many tasks; the first position of each group and of each run of equal
+    values come from two aggregations. Rows whose value is null get a null rank.
+    """
+    ranked = df.where(F.col(value).isNotNull())
+    direction = F.col(value).desc() if descending else F.col(value).asc()
+    ordered, _ = positioned(ranked, [*[F.col(g).asc() for g in group], direction], "__p", 0)
+    group_first = ordered.groupBy(*group).agg(F.min("__p").alias("__g0"))
+    tie_first = ordered.groupBy(*group, value).agg(F.min("__p").alias("__t0"))
+    out = ordered.join(group_first, list(group)).join(tie_first, [*group, value])
+    rank = (F.col("__t0") - F.col("__g0") + 1).cast("int")
+    with_rank = out.select(*[F.col(c) for c in df.columns], rank.alias(name))
+    unranked = df.where(F.col(value).isNull()).withColumn(name, F.lit(None).cast("int"))
+    return with_rank.unionByName(unranked)

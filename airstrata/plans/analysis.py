@@ -25,7 +25,7 @@ from airstrata.functions.timeutil import (
     utc_day,
 )
 from airstrata.operators.dedupe import latest_version
-from airstrata.operators.ordering import with_position
+from airstrata.operators.ordering import rank_within, with_position
 from airstrata.operators.quality import (
     OK,
     drop_future,
@@ -105,11 +105,8 @@ def stability(silver: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_readings"),
         F.stddev_samp("pm2_5").alias("pm25_stddev"),
     )
-    has_sd = F.col("pm25_stddev").isNotNull()
-    w = Window.partitionBy("year", has_sd).orderBy(F.col("pm25_stddev").asc())
-    rank = F.when(has_sd, F.rank().over(w)).cast("int")
-    return agg.select("year", "city_slug", "n_readings", "pm25_stddev",
-                      rank.alias("stability_rank"))
+    ranked = rank_within(agg, ["year"], "pm25_stddev", descending=False, name="stability_rank")
+    return ranked.select("year", "city_slug", "n_readings", "pm25_stddev", "stability_rank")
 
 
 def correlation(silver: DataFrame, a: str = "pm2_5", b: str = "o3") -> DataFrame:
@@ -181,18 +178,18 @@ def category_hours_monthly(silver: DataFrame) -> DataFrame:
 
 
 def daily_rank(silver: DataFrame) -> DataFrame:
-    """Locations ranked each UTC day by mean hourly index, worst first (ties share)."""
+    """Locations ranked each UTC day by mean hourly index, worst first (ties share).
+
+    The ranking compares exact means, so equal means share a rank on every run.
+    """
     rows = ok_only(silver).select(
         "city_slug", utc_day("ts_utc").alias("day"), naqi_pm25("pm2_5").alias("naqi")
     )
     means = rows.groupBy("day", "city_slug").agg(
         exact_mean("naqi").alias("__mean"), rounded_mean("naqi", 0).alias("naqi_mean")
     )
-    w = Window.partitionBy("day").orderBy(F.col("__mean").desc())
-    return means.select(
-        "day", "city_slug", "naqi_mean",
-        F.rank().over(w).cast("int").alias("day_rank"),
-    )
+    ranked = rank_within(means, ["day"], "__mean", descending=True, name="day_rank")
+    return ranked.select("day", "city_slug", "naqi_mean", "day_rank")
 
 
 def state_daily_summary(silver: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.naqi import naqi_category, naqi_pm25
 from airstrata.functions.numeric import round_half_away, rounded_mean
-from airstrata.functions.timeutil import as_of_literal, parse_utc, utc_day
+from airstrata.functions.timeutil import parse_utc, utc_day
 from airstrata.operators.dedupe import latest_per_key, latest_version
 from airstrata.operators.flatten import explode_hourly, project_snapshot
 from airstrata.operators.quality import (
@@ -140,11 +140,6 @@ def daily_summary(silver_rows: DataFrame) -> DataFrame:
     return agg.select(*DAILY_SUMMARY_COLUMNS)
 
 
-def as_of_column(as_of: str | dt.datetime | None):
-    """The as_of instant as a timestamp_ntz column (exported for callers' filters)."""
-    return as_of_literal(as_of)
-
-
 # ---------------------------------------------------------------- reference SQL
 # The same layers stated in DuckDB SQL over the archive tables (views named after the
 # tables), for the reporting instant 2026-12-28 12:00:00. Tests compare the DataFrame

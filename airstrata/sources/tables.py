@@ -9,32 +9,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstrata.schemas import SNAPSHOT_SCHEMA
+from airstrata.schemas import (
+    ARCHIVED_SNAPSHOT_SCHEMA,
+    FETCH_ATTEMPT_SCHEMA,
+    LOCATION_SCHEMA,
+    PALETTE_SCHEMA,
+    SNAPSHOT_SCHEMA,
+)
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A Parquet table stored as <root>/<name>.parquet (a file or a folder of parts)."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
+    """A Parquet table stored as <root>/<name>.parquet (a file or a folder of parts).
+
+    With a declared schema the read fails on a type change instead of silently
+    carrying it into the layers.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Archived snapshots: one row per fetched file, with its filename."""
-    return read_table(spark, root, "air_snapshots")
+    return read_table(spark, root, "air_snapshots", ARCHIVED_SNAPSHOT_SCHEMA)
 
 
 def read_locations(spark: SparkSession, root: str) -> DataFrame:
     """The list of locations to fetch."""
-    return read_table(spark, root, "air_locations")
+    return read_table(spark, root, "air_locations", LOCATION_SCHEMA)
 
 
 def read_fetch_attempts(spark: SparkSession, root: str) -> DataFrame:
     """The fetch log: one row per (run, location) attempt."""
-    return read_table(spark, root, "fetch_attempts")
+    return read_table(spark, root, "fetch_attempts", FETCH_ATTEMPT_SCHEMA)
 
 
 def read_palette(spark: SparkSession, root: str) -> DataFrame:
     """Display colour per index category."""
-    return read_table(spark, root, "category_palette")
+    return read_table(spark, root, "category_palette", PALETTE_SCHEMA)
 
 
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
