@@ -17,14 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstrata.functions.timeutil import parse_utc
-
-from airstrata.plans import analysis, archive, clustering, dashboard, export, fetchlog, layers, refresh
-from airstrata.sources import archive as raw_archive
-from airstrata.streaming import bronze as bronze_stream
-from airstrata.streaming import fetch as fetch_stream
-from airstrata.streaming import silver as silver_stream
-from airstrata.streaming.sources import attempt_stream, snapshot_stream, table_files
+from airstrata.plans import (
+    analysis,
+    archive,
+    clustering,
+    dashboard,
+    export,
+    fetchlog,
+    layers,
+    refresh,
+)
 from airstrata.session import scratch_path
+from airstrata.sources import archive as raw_archive
 from airstrata.sources.tables import (
     read_fetch_attempts,
     read_locations,
@@ -32,6 +36,10 @@ from airstrata.sources.tables import (
     read_snapshots,
     spread_input,
 )
+from airstrata.streaming import bronze as bronze_stream
+from airstrata.streaming import fetch as fetch_stream
+from airstrata.streaming import silver as silver_stream
+from airstrata.streaming.sources import attempt_stream, snapshot_stream, table_files
 
 REPORT_AS_OF = "2026-12-28 12:00:00"
 

@@ -35,27 +35,35 @@ def diurnal_profiles(silver: DataFrame) -> DataFrame:
 def city_clusters(silver: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 30) -> DataFrame:
     """Cluster locations by their hour-of-day profile.
 
-    Returns city_slug, cluster (0..k-1), n_readings, pm2_5_mean, peak_hour and the
-    distance of the profile to its cluster centre.
+    Returns city_slug, cluster (0..k-1, numbered from the cleanest centre up),
+    n_readings, pm2_5_mean, peak_hour and the distance of the profile to its centre.
+    The profiles are laid out deterministically (hashed by location, sorted within
+    partitions) so that a given seed always gives the same clustering.
     """
     prof = diurnal_profiles(silver)
     n = prof.count()
     if n == 0:
         return prof.select("city_slug", F.lit(None).cast("int").alias("cluster"), "n_readings",
                            "pm2_5_mean", "peak_hour", F.lit(None).cast("double").alias("distance"))
+    parts = prof.sparkSession.sparkContext.defaultParallelism
+    prof = prof.repartition(parts, "city_slug").sortWithinPartitions("city_slug")
     features = VectorAssembler(inputCols=[f"h{h:02d}" for h in HOURS], outputCol="features")
     data = features.transform(prof)
     model = KMeans(k=max(1, min(k, n)), seed=seed, maxIter=max_iter,
-                   featuresCol="features", predictionCol="cluster").fit(data)
+                   featuresCol="features", predictionCol="raw_cluster").fit(data)
+    centres = [list(map(float, c)) for c in model.clusterCenters()]
+    # Number clusters by the level of their centre, cleanest first.
+    order = sorted(range(len(centres)), key=lambda i: (sum(centres[i]), centres[i]))
+    relabel = F.create_map(*[x for new_id, old in enumerate(order)
+                             for x in (F.lit(old), F.lit(new_id))])
     scored = model.transform(data)
-    centres = model.clusterCenters()
-    centre = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres])
+    centre = F.array(*[F.array(*[F.lit(v) for v in c]) for c in centres])
     vec = F.array(*[F.col(f"h{h:02d}") for h in HOURS])
-    chosen = F.element_at(centre, F.col("cluster") + 1)
+    chosen = F.element_at(centre, F.col("raw_cluster") + 1)
     sq = F.aggregate(
         F.zip_with(vec, chosen, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x
     )
     return scored.select(
-        "city_slug", F.col("cluster").cast("int").alias("cluster"), "n_readings",
+        "city_slug", relabel[F.col("raw_cluster")].cast("int").alias("cluster"), "n_readings",
         "pm2_5_mean", "peak_hour", F.sqrt(sq).alias("distance"),
     )

@@ -81,7 +81,9 @@ def full_refresh(spark: SparkSession, snapshots: DataFrame, out: str,
         write_layer(archive_plans.snapshot_shapes(snapshots), f"{out}/snapshot_audit")
         write_layer(rejected_readings(bronze, as_of), f"{out}/quarantine")
 
-    write_layer(_with_day(layers.silver(bronze, as_of)), paths["silver"], [DAY])
+    # Silver has at most one row per bronze row: a known bound for the write.
+    write_layer(_with_day(layers.silver(bronze, as_of)), paths["silver"], [DAY],
+                row_bound=bronze.count())
     silver = spark.read.parquet(paths["silver"])
 
     write_layer(layers.gold_latest(silver), paths["gold_latest"])
@@ -106,9 +108,9 @@ def silver_row_count(spark: SparkSession, silver_path: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental silver
 
 
-def store_versions(versions: DataFrame, path: str) -> None:
+def store_versions(versions: DataFrame, path: str, row_bound: int | None = None) -> None:
     """Write a newest-version store from scratch, partitioned by UTC day."""
-    write_layer(_with_day(versions), path, [DAY])
+    write_layer(_with_day(versions), path, [DAY], row_bound=row_bound)
 
 
 def read_versions(spark: SparkSession, path: str) -> DataFrame:
@@ -126,23 +128,25 @@ def silver_from_store(spark: SparkSession, path: str,
 def upsert_versions(spark: SparkSession, batch_bronze: DataFrame, path: str) -> DataFrame:
     """Merge a batch of bronze rows into the store; returns the touched days.
 
-    The touched days are at most the days of the archive's span, so they are brought
-    to the driver as literals and prune the read of the existing store.
+    The batch's newest versions are computed once and pinned with a reliable
+    checkpoint. The touched days are at most the days of the archive's span, so they
+    are brought to the driver as literals and prune the read of the existing store.
     """
-    incoming = _with_day(layers.newest_versions(batch_bronze))
+    ensure_checkpoint_dir(spark)
+    cols = [*BRONZE_COLUMNS, DAY]
+    incoming = _with_day(layers.newest_versions(batch_bronze)).select(*cols).checkpoint(eager=True)
     days = [r[DAY] for r in incoming.select(DAY).distinct().collect()]
     if not days:
         return spark.createDataFrame([], f"{DAY} date")
-    cols = [*BRONZE_COLUMNS, DAY]
-    merged_input = incoming.select(*cols)
     if path_exists(spark, path):
-        existing = read_versions(spark, path).where(F.col(DAY).isin(days))
-        merged_input = merged_input.unionByName(existing.select(*cols))
-    merged = latest_version(merged_input, layers.VERSION_KEYS, layers.VERSION_ORDER)
-    # Pin the merged rows before overwriting the partitions they were read from.
-    ensure_checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
-    write_partitions(merged, path, [DAY])
+        existing = read_versions(spark, path).where(F.col(DAY).isin(days)).select(*cols)
+        merged = latest_version(incoming.unionByName(existing), layers.VERSION_KEYS,
+                                layers.VERSION_ORDER)
+        # Pin the merged rows before overwriting the partitions they were read from.
+        merged = merged.checkpoint(eager=True)
+    else:
+        merged = incoming
+    write_partitions(merged, path, [DAY], row_bound=merged.count())
     return spark.createDataFrame([(d,) for d in days], f"{DAY} date")
 
 

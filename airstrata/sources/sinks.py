@@ -11,32 +11,51 @@ from pyspark.sql import functions as F
 # ordered parts whose concatenation in name order is the array.
 SINGLE_FILE_MAX_RECORDS = 2_000_000
 
+# Partitioned writes whose row count is known to be at most this are spread by a plain
+# hash of the partition columns; larger or unknown ones are rebalanced by AQE.
+SMALL_WRITE_ROWS = 5_000_000
+
+
+def spread_for_partitioned_write(df: DataFrame, partition_by: Sequence[str],
+                                 row_bound: int | None = None) -> DataFrame:
+    """Group rows by partition value before a partitioned write, one file per value.
+
+    With a known small row count, a hash repartition keeps every core writing (AQE
+    would coalesce small data into a single task that creates every file in turn).
+    Otherwise the rebalance hint lets AQE merge small partition values and split
+    values too large for one task.
+    """
+    if row_bound is not None and row_bound <= SMALL_WRITE_ROWS:
+        tasks = df.sparkSession.sparkContext.defaultParallelism
+        return df.repartition(tasks, *partition_by)
+    return df.hint("rebalance", *partition_by)
+
 
 def write_layer(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
-                mode: str = "overwrite") -> None:
+                mode: str = "overwrite", row_bound: int | None = None) -> None:
     """Write a layer as ZSTD Parquet, optionally partitioned (e.g. silver by day).
 
     With partition columns and `mode='overwrite'`, the session's partition overwrite
     mode decides whether untouched partitions survive; see write_partitions().
+    `row_bound`, when known, is an upper bound on the rows written.
     """
     if partition_by:
-        # One shuffle groups each partition value into few files; AQE splits values
-        # that are too large and merges small ones.
-        df = df.hint("rebalance", *partition_by)
+        df = spread_for_partitioned_write(df, partition_by, row_bound)
     writer = df.write.mode(mode).option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
+                     row_bound: int | None = None) -> None:
     """Replace only the partitions present in df (dynamic partition overwrite).
 
     Partitions with no rows in df are left alone, so a caller that must empty a
     partition has to handle it explicitly.
     """
     (
-        df.hint("rebalance", *partition_by)
+        spread_for_partitioned_write(df, partition_by, row_bound)
         .write.mode("overwrite")
         .option("compression", "zstd")
         .option("partitionOverwriteMode", "dynamic")

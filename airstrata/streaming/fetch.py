@@ -39,7 +39,7 @@ def refresh_outcomes(spark: SparkSession, attempts_path: str, outcomes_path: str
     """Recompute the outcomes of every run of the given run dates."""
     stored = spark.read.parquet(attempts_path).where(F.col(RUN_DATE).isin(dates))
     outcomes = fetch_outcomes(stored.drop(RUN_DATE)).withColumn(RUN_DATE, F.to_date("run_ts"))
-    write_partitions(outcomes, outcomes_path, [RUN_DATE])
+    write_partitions(outcomes, outcomes_path, [RUN_DATE], row_bound=stored.count())
 
 
 def run_fetch_outcome_stream(spark: SparkSession, attempts: DataFrame, state_dir: str,

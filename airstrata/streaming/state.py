@@ -1,15 +1,16 @@
 """Table-backed state shared by the streams: the newest-version store and day rollups.
 
 A rollup is a table partitioned by day that holds, for each day, the rows derived from
-that day's silver rows. Recomputing a touched day rewrites its partition only. A day
-left without rows gets a single tombstone row (all columns null but the day), so the
-partition is still replaced, and readers drop tombstones.
+that day's silver rows. Recomputing a touched day rewrites its partition only. Every
+rewritten day also gets one tombstone row (all columns null but the day), so a day left
+without rows is still replaced by dynamic partition overwrite; readers drop tombstones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,16 +27,15 @@ def touched_versions(spark: SparkSession, store: str, days: DataFrame) -> DataFr
     return read_versions(spark, store).where(F.col(DAY).isin(wanted))
 
 
-def rewrite_days(rows: DataFrame, days: DataFrame, path: str) -> None:
-    """Replace the partitions of `days` in a day-partitioned rollup with `rows`,
-    adding a tombstone for each day that has no rows."""
-    have = rows.select(DAY).distinct()
-    empty_days = days.join(have, DAY, "left_anti")
-    tombstones = empty_days.select(
+def rewrite_days(rows: DataFrame, days: DataFrame, path: str,
+                 row_bound: int | None = None) -> None:
+    """Replace the partitions of `days` in a day-partitioned rollup with `rows`, plus
+    one tombstone per day. `row_bound`, when known, bounds the rows written."""
+    tombstones = days.select(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields if f.name != DAY],
         F.col(DAY),
     )
-    write_partitions(rows.unionByName(tombstones), path, [DAY])
+    write_partitions(rows.unionByName(tombstones), path, [DAY], row_bound=row_bound)
 
 
 def read_rollup(spark: SparkSession, path: str) -> DataFrame | None:
@@ -50,11 +50,18 @@ def roll_days(spark: SparkSession, store: str, days: DataFrame,
     """Recompute each rollup for `days` from the stored versions of those days.
 
     `rollups` maps a rollup table path to a function from versions (bronze columns plus
-    `day`) to that rollup's rows (also with `day`).
+    `day`) to that rollup's rows (also with `day`). The touched versions are read once
+    and kept for all rollups of the micro-batch; a lost cache is recomputed from the
+    store.
     """
-    versions = touched_versions(spark, store, days)
-    for path, build in rollups.items():
-        rewrite_days(build(versions), days, path)
+    versions = touched_versions(spark, store, days).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # A rollup has at most one row per stored version, plus one tombstone per day.
+        bound = versions.count() + days.count()
+        for path, build in rollups.items():
+            rewrite_days(build(versions), days, path, row_bound=bound)
+    finally:
+        versions.unpersist()
 
 
 def upsert_and_roll(spark: SparkSession, batch_bronze: DataFrame, store: str,
