@@ -373,17 +373,29 @@ def to_long(bronze: DataFrame) -> DataFrame:
 
 
 def revision_audit(long: DataFrame) -> DataFrame:
-    """(location, hour, pollutant) values that differ between snapshots."""
+    """(location, hour, pollutant) values that differ between snapshots.
+
+    A key is revised exactly when its minimum and maximum differ, which one combinable
+    aggregation finds. The exact distinct counts (snapshots, values) are then computed
+    only over the rows of revised keys, a small share of all rows; AQE broadcasts the
+    revised keys when they turn out small at run time.
+    """
+    keys = ["city_slug", "ts_utc", "pollutant"]
     rows = long.where(F.col("ts_utc").isNotNull() & F.col("value").isNotNull())
-    agg = rows.groupBy("city_slug", "ts_utc", "pollutant").agg(
-        F.countDistinct("filename").alias("n_versions"),
-        F.countDistinct("value").alias("n_values"),
+    spans = rows.groupBy(*keys).agg(
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.min("fetched_at_utc").alias("first_fetched"),
         F.max("fetched_at_utc").alias("last_fetched"),
+    ).where(F.col("min_value") < F.col("max_value"))
+    revised = rows.join(spans.select(*keys), keys, "left_semi")
+    counts = revised.groupBy(*keys).agg(
+        F.countDistinct("filename").alias("n_versions"),
+        F.countDistinct("value").alias("n_values"),
+    )
+    return spans.join(counts, keys).select(
+        *keys, "n_versions", "n_values", "min_value", "max_value", "first_fetched", "last_fetched"
     )
-    return agg.where(F.col("n_values") >= 2)
 
 
 def revision_summary(long: DataFrame) -> DataFrame:
