@@ -27,7 +27,7 @@ from airstrata.plans import (
     layers,
     refresh,
 )
-from airstrata.session import scratch_path
+from airstrata.session import ensure_checkpoint_dir, scratch_path
 from airstrata.sources import archive as raw_archive
 from airstrata.sources.tables import (
     read_fetch_attempts,
@@ -156,8 +156,13 @@ def stale_cities(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) ->
 
 def dashboard_export(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF,
                      out_dir: str | None = None) -> DataFrame:
-    """Write the three dashboard JSON arrays and return their records."""
-    silver = silver_rows(spark, root, as_of)
+    """Write the three dashboard JSON arrays and return their records.
+
+    The three payloads are written by separate jobs, so silver is pinned once with a
+    reliable checkpoint instead of being rebuilt from the raw rows for each.
+    """
+    ensure_checkpoint_dir(spark)
+    silver = silver_rows(spark, root, as_of).checkpoint(eager=True)
     target = out_dir or scratch_path(spark, "dashboard-export")
     return export.export_dashboard(
         layers.gold_latest(silver), layers.hourly_trend(silver, as_of),

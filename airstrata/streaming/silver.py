@@ -88,6 +88,13 @@ def run_gold_stream(spark: SparkSession, snapshots: DataFrame, store: str, gold_
     )
 
 
+def refresh_increment(spark: SparkSession, snapshots: DataFrame, store: str, gold_dir: str,
+                      as_of: AsOf = None) -> DataFrame:
+    """Batch form of the gold stream: merge a DataFrame of new snapshots into the store
+    and refresh the gold day rollups of the days it touches; returns those days."""
+    return upsert_and_roll(spark, layers.bronze(snapshots), store, gold_rollups(gold_dir, as_of))
+
+
 def advance_as_of(spark: SparkSession, store: str, gold_dir: str, old: AsOf, new: AsOf) -> None:
     """Recompute the day rollups between two reporting instants, for hours that
     become past (or future again) when as_of moves."""

@@ -109,3 +109,56 @@ def test_failure_streaks_do_not_depend_on_bucket_size(spark):
     base = fetchlog.failure_streaks(attempts, "hour")
     for bucket in ("minute", "day", "year"):
         assert same_multiset(base, fetchlog.failure_streaks(attempts, bucket))
+
+
+def test_constant_series_sparkline_and_single_point(spark):
+    from airstrata.plans import dashboard
+
+    trend = spark.createDataFrame(
+        [("a", f"2026-03-01 0{h}:00:00", 42.0) for h in range(4)] + [("b", "2026-03-01 00:00:00", 7.0)],
+        "city_slug string, ts string, naqi_pm25 double",
+    ).select("city_slug", F.col("ts").cast("timestamp_ntz").alias("ts_utc"), "naqi_pm25")
+    pts = {(r.city_slug, r.x, r.y) for r in dashboard.sparkline_points(trend).collect()}
+    assert pts == {("a", 0.0, 30.0), ("a", 33.3, 30.0), ("a", 66.7, 30.0), ("a", 100.0, 30.0),
+                   ("b", None, 30.0)}
+
+
+def test_unlisted_category_gets_unknown_colour(spark):
+    from airstrata.plans import dashboard
+
+    palette = spark.createDataFrame(
+        [("Good", "#00AA00", 1), ("Unknown", "#999999", 7)], "category string, colour string, band_order int")
+    latest = spark.createDataFrame([("a", "Good"), ("b", "Hazardous"), ("c", "good")],
+                                   "city_slug string, category string")
+    got = {r.city_slug: r.colour for r in dashboard.category_colour(latest, palette).collect()}
+    assert got == {"a": "#00AA00", "b": "#999999", "c": "#999999"}
+
+
+def test_run_fails_only_when_every_location_fails(spark, tmp_path):
+    import json as _json
+
+    from airstrata.plans.fetch_run import fetch_run
+
+    locations = spark.createDataFrame(
+        [(f"loc-{i}", f"Loc {i}", None, float(i), float(i)) for i in range(6)],
+        "city_slug string, city_name string, state string, latitude double, longitude double")
+
+    def one_works(params):
+        # A made-up service for the test: only the location at latitude 0 answers.
+        if params["latitude"] != 0.0:
+            return None, None, "timed out"
+        hourly = {"time": ["2026-03-01T00:00"], "pm10": [2.0], "pm2_5": [1.0],
+                  "carbon_monoxide": [1.0], "nitrogen_dioxide": [1.0],
+                  "sulphur_dioxide": [1.0], "ozone": [1.0]}
+        return 200, _json.dumps({"hourly": hourly}), None
+
+    def none_work(params):
+        return 503, None, "HTTP 503"
+
+    results, outcome = fetch_run(locations, one_works, str(tmp_path / "a"), partitions=3)
+    o = outcome.first()
+    assert (o.n_ok, o.n_failed, o.run_failed) == (1, 5, False)
+    assert o.failed_slugs == [f"loc-{i}" for i in range(1, 6)]
+    assert results.where("status = 'ok' AND n_hours = 1").count() == 1
+    _, outcome = fetch_run(locations, none_work, str(tmp_path / "b"), partitions=3)
+    assert outcome.first().run_failed is True
