@@ -32,8 +32,3 @@ def latest_version(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def latest_per_key(df: DataFrame, key: str, time_col: str) -> DataFrame:
     """One row per `key`: its row with the greatest `time_col` (unique per key)."""
     return latest_version(df, [key], [time_col])
-
-
-def greatest_row(cols: Sequence[str]) -> Column:
-    """Aggregate picking the row greatest in `cols`, returned as a struct."""
-    return F.max(F.struct(*[F.col(c) for c in cols]))

@@ -56,14 +56,6 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos
     return positioned(df, order, name, start)[0]
 
 
-def positions_within(df: DataFrame, partition: Sequence[str], order: Sequence[Column | str],
-                     name: str = "position") -> DataFrame:
-    """Positions from 1 within each group of a bounded size (for example one location's
-    hours of a fixed time span)."""
-    w = Window.partitionBy(*partition).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w))
-
-
 def rank_within(df: DataFrame, group: Sequence[str], value: str, descending: bool = False,
                 name: str = "rank") -> DataFrame:
     """SQL RANK() of `value` within each group, without a window per group.

@@ -117,8 +117,3 @@ def write_json_array(records: DataFrame, path: str, count: int, start: int = 0,
     if count <= single_file_max:
         lines = lines.coalesce(1)
     lines.write.mode("overwrite").text(path)
-
-
-def read_json_array_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The written array's text lines, for inspection."""
-    return spark.read.text(path)

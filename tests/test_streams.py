@@ -130,3 +130,15 @@ def test_fetch_outcome_stream_counts_repeated_lines_once(spark, folders):
     fetch_stream.run_fetch_outcome_stream(spark, lines, base, str(folders / "ckpt"))
     cols, expected = duck_rows(root, fetchlog.FETCH_OUTCOMES_SQL)
     assert_same_rows(fetch_stream.read_fetch_outcomes(spark, base), cols, expected)
+
+
+def test_moving_as_of_refreshes_the_days_between(spark, tmp_path):
+    root = data_root() / "odd"
+    snaps = spark.read.parquet(str(root / "air_snapshots.parquet"))
+    store, gold = str(tmp_path / "store"), str(tmp_path / "gold")
+    silver_stream.refresh_increment(spark, snaps, store, gold, "2026-12-20 06:00:00")
+    silver_stream.advance_as_of(spark, store, gold, "2026-12-20 06:00:00", AS_OF)
+    cols, expected = duck_rows(root, layers.GOLD_DAILY_SUMMARY_SQL)
+    assert_same_rows(silver_stream.read_gold_daily_summary(spark, gold), cols, expected)
+    cols, expected = duck_rows(root, layers.GOLD_LATEST_SQL)
+    assert_same_rows(silver_stream.read_gold_latest(spark, gold), cols, expected)
