@@ -328,21 +328,19 @@ def rejected_readings(bronze: DataFrame, as_of: str | dt.datetime | None) -> Dat
     Rows without time, PM2.5 or in the future are rejected where they stand. The rest
     are matched to the kept version of their (location, hour): other versions are
     SUPERSEDED, as are all but one identical copy of the kept version, and a kept
-    version outside the plausible range is rejected by its flag.
+    version outside the plausible range is rejected by its flag. Bronze is read twice:
+    once for the kept versions (reduced map-side), once for the rows themselves; a hot
+    hour is split by AQE's skew-join handling rather than sorted in one task.
     """
     cols = ["filename", "city_slug", "ts_utc", "fetched_at_utc", "pm2_5"]
-    rows = bronze.select(*cols)
     ts, pm = F.col("ts_utc"), F.col("pm2_5")
     early = (
         F.when(ts.isNull(), F.lit(MISSING_TIME))
         .when(pm.isNull(), F.lit(MISSING_PM25))
         .when(ts > as_of_literal(as_of), F.lit(FUTURE))
     )
-    tagged = rows.withColumn("reason", early)
-    first_cut = tagged.where(F.col("reason").isNotNull())
-    candidates = tagged.where(F.col("reason").isNull()).drop("reason")
-
     # The kept version per key, reduced map-side before the shuffle.
+    candidates = drop_future(drop_missing(bronze.select(*cols)), as_of)
     winners = candidates.groupBy(*VERSION_KEYS).agg(
         F.max(F.struct(*VERSION_ORDER)).alias("__win")
     )
@@ -350,20 +348,22 @@ def rejected_readings(bronze: DataFrame, as_of: str | dt.datetime | None) -> Dat
     copy = Window.partitionBy("city_slug", "ts_utc", "fetched_at_utc", "filename").orderBy(
         "fetched_at_utc"
     )
-    numbered = candidates.withColumn("__copy", F.row_number().over(copy))
-    joined = numbered.join(winners, list(VERSION_KEYS))
+    rows = bronze.select(*cols).withColumn("__early", early).withColumn(
+        "__copy", F.row_number().over(copy)
+    )
+    joined = rows.join(winners, list(VERSION_KEYS), "left")
     is_kept = (
         (F.col("fetched_at_utc") == F.col("__win.fetched_at_utc"))
         & (F.col("filename") == F.col("__win.filename"))
         & (F.col("__copy") == 1)
     )
-    reason = (
+    reason = F.coalesce(
+        F.col("__early"),
         F.when(~is_kept, F.lit(SUPERSEDED))
         .when(pm < 0, F.lit("NEGATIVE_VALUE"))
-        .when(pm > 1000, F.lit("IMPLAUSIBLE_HIGH"))
+        .when(pm > 1000, F.lit("IMPLAUSIBLE_HIGH")),
     )
-    second_cut = joined.select(*cols, reason.alias("reason")).where(F.col("reason").isNotNull())
-    return first_cut.unionByName(second_cut)
+    return joined.select(*cols, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def to_long(bronze: DataFrame) -> DataFrame:
