@@ -382,7 +382,7 @@ def silver_count(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF,
                  out: str | None = None) -> DataFrame:
     """Persist silver partitioned by day and count it back from storage."""
     target = out or scratch_path(spark, "silver")
-    silver = refresh._with_day(silver_rows(spark, root, as_of))
+    silver = refresh.with_day(silver_rows(spark, root, as_of))
     refresh.write_layer(silver, target, [refresh.DAY])
     return refresh.silver_row_count(spark, target)
 

@@ -53,7 +53,8 @@ VIEW_NAMES = {
 }
 
 
-def _with_day(df: DataFrame) -> DataFrame:
+def with_day(df: DataFrame) -> DataFrame:
+    """Add the UTC day of ts_utc as the `day` partition column."""
     return df.withColumn(DAY, utc_day("ts_utc"))
 
 
@@ -82,7 +83,7 @@ def full_refresh(spark: SparkSession, snapshots: DataFrame, out: str,
         write_layer(rejected_readings(bronze, as_of), f"{out}/quarantine")
 
     # Silver has at most one row per bronze row: a known bound for the write.
-    write_layer(_with_day(layers.silver(bronze, as_of)), paths["silver"], [DAY],
+    write_layer(with_day(layers.silver(bronze, as_of)), paths["silver"], [DAY],
                 row_bound=bronze.count())
     silver = spark.read.parquet(paths["silver"])
 
@@ -110,7 +111,7 @@ def silver_row_count(spark: SparkSession, silver_path: str) -> DataFrame:
 
 def store_versions(versions: DataFrame, path: str, row_bound: int | None = None) -> None:
     """Write a newest-version store from scratch, partitioned by UTC day."""
-    write_layer(_with_day(versions), path, [DAY], row_bound=row_bound)
+    write_layer(with_day(versions), path, [DAY], row_bound=row_bound)
 
 
 def read_versions(spark: SparkSession, path: str) -> DataFrame:
@@ -134,7 +135,7 @@ def upsert_versions(spark: SparkSession, batch_bronze: DataFrame, path: str) ->
     """
     ensure_checkpoint_dir(spark)
     cols = [*BRONZE_COLUMNS, DAY]
-    incoming = _with_day(layers.newest_versions(batch_bronze)).select(*cols).checkpoint(eager=True)
+    incoming = with_day(layers.newest_versions(batch_bronze)).select(*cols).checkpoint(eager=True)
     days = [r[DAY] for r in incoming.select(DAY).distinct().collect()]
     if not days:
         return spark.createDataFrame([], f"{DAY} date")

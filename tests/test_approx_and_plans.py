@@ -102,7 +102,7 @@ def test_silver_plan_has_one_keyed_shuffle_with_partial_aggregation(spark):
 def test_trend_reads_only_recent_day_partitions(spark, tmp_path):
     root = str(data_root() / "sf0.001")
     path = str(tmp_path / "silver")
-    refresh.write_layer(refresh._with_day(jobs.silver_rows(spark, root)), path, ["day"])
+    refresh.write_layer(refresh.with_day(jobs.silver_rows(spark, root)), path, ["day"])
     trend = layers.hourly_trend(refresh.trend_days(spark.read.parquet(path), AS_OF), AS_OF)
     plan = _plan(trend)
     assert "PartitionFilters: [isnotnull(day" in plan and "2026-12-21" in plan
