@@ -204,6 +204,11 @@ def rolling_24h_pm25(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF)
     return analysis.rolling_mean_24h(silver_rows(spark, root, as_of))
 
 
+def naqi_24h(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+    """Index of the trailing 24-hour PM2.5 mean at every OK reading."""
+    return analysis.naqi_24h(silver_rows(spark, root, as_of))
+
+
 def monthly_city_summary(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
     """Monthly PM2.5 and index summary per location."""
     return analysis.monthly_summary(silver_rows(spark, root, as_of))

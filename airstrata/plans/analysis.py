@@ -148,6 +148,21 @@ def rolling_mean_24h(silver: DataFrame) -> DataFrame:
     )
 
 
+def naqi_24h(silver: DataFrame) -> DataFrame:
+    """The PM2.5 index of the trailing 24-hour mean at every OK reading.
+
+    The national index is defined on 24-hour averages, while the dashboard shows the
+    index of each hourly value; this gives both views on one scale. n_window says how
+    many hourly readings the mean rests on (missing hours shrink the window).
+    """
+    rolled = rolling_mean_24h(silver)
+    index = naqi_pm25("pm2_5_24h")
+    return rolled.select(
+        "city_slug", "ts_utc", "n_window", "pm2_5_24h",
+        index.alias("naqi_24h"), naqi_category(index).alias("category"),
+    )
+
+
 # ---------------------------------------------------------------- index rollups
 
 
@@ -539,6 +554,17 @@ WINDOW w AS (PARTITION BY city_slug ORDER BY ts_utc
              RANGE BETWEEN INTERVAL '86399999999 microseconds' PRECEDING AND CURRENT ROW)
 """
 
+NAQI_24H_SQL = f"""
+WITH {OK_CTE},
+r AS (SELECT city_slug, ts_utc, count(*) OVER w AS n_window, avg(pm2_5) OVER w AS pm2_5_24h
+      FROM ok
+      WINDOW w AS (PARTITION BY city_slug ORDER BY ts_utc
+                   RANGE BETWEEN INTERVAL '86399999999 microseconds' PRECEDING AND CURRENT ROW))
+SELECT city_slug, ts_utc, n_window, pm2_5_24h, {naqi_sql('pm2_5_24h')} AS naqi_24h,
+       {category_sql(naqi_sql('pm2_5_24h'))} AS category
+FROM r
+"""
+
 MONTHLY_CITY_SUMMARY_SQL = f"""
 WITH {OK_CTE}
 SELECT city_slug, {_MONTH} AS month, count(*) AS n_readings,

@@ -26,6 +26,7 @@ CASES = [
     (jobs.pollutant_correlation, analysis.POLLUTANT_CORRELATION_SQL),
     (jobs.diurnal_profile, analysis.DIURNAL_PROFILE_SQL),
     (jobs.rolling_24h_pm25, analysis.ROLLING_24H_PM25_SQL),
+    (jobs.naqi_24h, analysis.NAQI_24H_SQL),
     (jobs.monthly_city_summary, analysis.MONTHLY_CITY_SUMMARY_SQL),
     (jobs.category_hours_monthly, analysis.CATEGORY_HOURS_MONTHLY_SQL),
     (jobs.daily_city_rank, analysis.DAILY_CITY_RANK_SQL),
