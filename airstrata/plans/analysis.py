@@ -27,7 +27,6 @@ from airstrata.functions.timeutil import (
 from airstrata.operators.dedupe import latest_version
 from airstrata.operators.ordering import rank_within, with_position
 from airstrata.operators.quality import (
-    OK,
     drop_future,
     drop_missing,
     ok_only,
