@@ -11,7 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstrata.llm import bpe_codec, exact_dedup, source_mixing, token_counts, warc
+from airstrata.llm import (
+    bpe_codec,
+    exact_dedup,
+    jaccard_join,
+    language_id,
+    license_scan,
+    source_mixing,
+    token_counts,
+    vector_search,
+    warc,
+)
 from airstrata.session import scratch_path
 
 
@@ -75,3 +85,30 @@ def archive_pages(spark: SparkSession, folder: str, out: str | None = None) -> D
         .alias("payload_digest"),
         "record_type",
         F.regexp_extract("refers_to", r"(-?\d+)$", 1).cast("long").alias("refers_to"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k largest inner products of every hundredth embedding with all others."""
+    vector = vector_search.whole_components(F.col("embedding"), 1024)
+    vectors = _table(spark, folder, "embeddings").select(
+        F.col("vec_id").cast("long").alias("id"), vector.alias("vector"))
+    return vector_search.top_inner_products(vectors, vectors.where("id % 100 = 0"), k)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, learned from the labels of three quarters of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    models = language_id.learn_languages(docs.where(~F.col("held_out")))
+    return language_id.identify_languages(docs.drop("lang"), models).select(
+        "doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in all documents, with family, probability and template check."""
+    return license_scan.scan_licences(_table(spark, folder, "documents")).drop("notice")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by a shingle similarity of 0.75 or more."""
+    return jaccard_join.near_duplicate_groups(_table(spark, folder, "documents"))
