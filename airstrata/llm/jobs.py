@@ -17,6 +17,7 @@ from airstrata.llm import (
     jaccard_join,
     language_id,
     license_scan,
+    line_dedup,
     source_mixing,
     token_counts,
     vector_search,
@@ -112,3 +113,9 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by a shingle similarity of 0.75 or more."""
     return jaccard_join.near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without lines that repeat an earlier one, but for one edit."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs).select("doc_id", "n_lines", "n_dropped", "text")
