@@ -36,7 +36,7 @@ BANDS, BAND_HASHES = 10, 3
 FREQUENT_ELEMENTS = 1 << 17
 #: Hashed ids kept to leave out documents without partners before texts are moved; bounded.
 ID_BUCKETS = 1 << 18
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 19
 PRIME = np.uint64(0x100000001B3)
 MIXER = np.uint64(0xFF51AFD7ED558CCD)
 

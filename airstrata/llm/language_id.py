@@ -22,7 +22,7 @@ SYMBOL_BITS = 16
 DISCOUNT = 0.75
 UNKNOWN = "und"
 MIXER = np.uint64(0x9E3779B97F4A7C15)  # 2^64 over the golden ratio, odd: a one-to-one hash
-CHUNK_CHARS = 1 << 20
+CHUNK_CHARS = 1 << 18
 #: Texts longer than this many symbols stray as little from the mean as texts of this length.
 STEADY_SYMBOLS = 400
 

@@ -23,18 +23,24 @@ ENTRY_BUCKETS = 1 << 20
 BLANKS = " \t\r\x0b\x0c"
 
 
-def _segments(line: Column, count: int) -> Column:
-    """For each length and segment: a hash of the rest of the line, and the segment itself."""
+def _segments(line: Column, count: int, whole: bool) -> Column:
+    """For each length and segment: a hash of the rest of the line; with `whole`, a struct of
+    this entry and the segment itself."""
     length, entries = F.char_length(line), []
     for longer in range(MAX_EDITS + 1):  # how much longer than its partner the line may be
         own = length - longer
         for number in range(count):
             start = F.floor(own * number / count).cast("int")
             stop = F.floor(own * (number + 1) / count).cast("int") + longer
-            rest = F.xxhash64(own, F.lit(number), F.substring(line, F.lit(1), start),
-                              F.substring(line, stop + 1, length))
-            entries.append(F.struct(rest.alias("entry"), F.substring(
-                line, start + 1, stop - start).alias("segment")))
+            around = []
+            if number > 0:
+                around.append(F.substring(line, F.lit(1), start))
+            if number < count - 1:
+                around.append(F.substring(line, stop + 1, length))
+            entry = F.xxhash64(own, F.lit(number), *around)
+            segment = F.substring(line, start + 1, stop - start)
+            entries.append(F.struct(entry.alias("entry"), segment.alias("segment"))
+                           if whole else entry)
     return F.array(*entries)
 
 
@@ -53,7 +59,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     path = scratch_path(docs.sparkSession, "lines")
     hashes = [F.xxhash64("content").alias("h1"), F.xxhash64("content", F.lit(1)).alias("h2")]
     long_enough = F.char_length("content") >= MIN_CHARS
-    coarse = F.transform(_segments(F.col("content"), COARSE), lambda part: part["entry"])
+    coarse = _segments(F.col("content"), COARSE, whole=False)
     _lines(docs).select("id", "place", *hashes, F.when(long_enough, coarse).alias("entries")) \
         .write.parquet(path)
     lines = docs.sparkSession.read.parquet(path)
@@ -69,7 +75,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     order = F.struct("id", "place")
     alike = texts.groupBy("h1", "h2").agg(
         F.min(order).alias("first"), F.first("content").alias("content")).select(
-        "h1", "h2", "first", F.inline(_segments(F.col("content"), FINE)))
+        "h1", "h2", "first", F.inline(_segments(F.col("content"), FINE, whole=True)))
     path = scratch_path(docs.sparkSession, "segments")
     alike.write.parquet(path)
     alike = docs.sparkSession.read.parquet(path)
