@@ -50,6 +50,12 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(29)
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Distinct values, ascending; for short arrays this is faster than numpy's own."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])]
+
+
 class Shingler:
     """Sets of word shingles as sorted 64-bit hashes, computed for many texts at once."""
 
@@ -92,7 +98,7 @@ class Shingler:
             shingles = _mixed(shingles * PRIME + words[place: place + room])
         for start, stop in zip(bounds[:-1], bounds[1:]):
             if stop - start >= WORDS:
-                yield np.unique(shingles[start: stop - WORDS + 1])
+                yield _distinct(shingles[start: stop - WORDS + 1])
             elif stop > start:  # too short for a shingle: all words are one
                 whole = np.array([stop - start], np.uint64)
                 for word in words[start:stop]:
@@ -233,7 +239,7 @@ def _pairs_of_lists(rows: pd.DataFrame) -> pd.DataFrame:
         for row, end in zip(range(start, stop - 1), ends):
             others = slice(row + 1, end)
             # Nothing before the first shared element is shared, so this bounds the overlap there;
-            # at later shared elements it is lower, and the pair has been seen.
+            # at later shared elements it is lower, so no pair is found there only.
             room = np.minimum(n[others] - at[others], n[row] - at[row])
             derived = np.minimum(shared[others], shared[row]) + np.minimum(
                 beside[others], beside[row])
