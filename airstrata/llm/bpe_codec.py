@@ -20,6 +20,8 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airstrata.llm.batches import limit_text_batches
+
 #: How a text is split into pieces before merging, as the vocabulary's publishers state it.
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -147,6 +149,7 @@ def encode_texts(docs: DataFrame, tokens: list[bytes], text_col: str = "text",
     A null or empty text has no tokens: an empty string and 0. Existing columns with these
     names are replaced; all other columns and every row, repeated or not, are kept.
     """
+    limit_text_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokens)  # a vocabulary: bounded
 
     @F.pandas_udf("string")
@@ -163,6 +166,7 @@ def encode_texts(docs: DataFrame, tokens: list[bytes], text_col: str = "text",
 
 def decode_ids(encoded: DataFrame, tokens: list[bytes], ids_col: str = "token_ids") -> DataFrame:
     """Add decoded (binary): the bytes that each row's ids stand for; none for null or ''."""
+    limit_text_batches(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(tokens)
 
     @F.pandas_udf("binary")

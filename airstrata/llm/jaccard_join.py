@@ -6,8 +6,8 @@ work far below all pairs of a list:
 
 * Positions. Lists are ordered by set size; a set skips the blocks of partners whose size, or
   whose place of the shared element, leaves too little room for the overlap needed.
-* Similar sets. Sets that agree in a band of minimum hashes are compared with the first of
-  them, their leader. Links found so make groups, within which nothing is compared again. The
+* Similar sets. Of the first sets in bands of equal minimum hashes, each set is compared with
+  the one it shares most bands with, its leader. Links found so make groups, within which nothing is compared again. The
   answers for two followers of one leader derive from its own: they share at most what both
   have in common with the leader and the fewer of the elements each has beside it. They are
   compared only if that can reach the threshold.
@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airstrata.llm.batches import limit_text_batches
 from airstrata.llm.components import connected_components
 from airstrata.session import ensure_checkpoint_dir
 
@@ -35,8 +36,9 @@ BANDS, BAND_HASHES = 10, 3
 #: the result, so it may be cut to its most frequent entries; that bounds its broadcast.
 FREQUENT_ELEMENTS = 1 << 17
 #: Hashed ids kept to leave out documents without partners before texts are moved; bounded.
-ID_BUCKETS = 1 << 18
+ID_BUCKETS = 1 << 20
 CHUNK_BYTES = 1 << 19
+COUNTED_ELEMENTS = 1 << 22  # elements of neighbouring texts that are counted together
 PRIME = np.uint64(0x100000001B3)
 MIXER = np.uint64(0xFF51AFD7ED558CCD)
 
@@ -116,7 +118,7 @@ def _needed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def describe_sets(docs: DataFrame) -> DataFrame:
     """Per (id, text) row: size, digest of the set, and a key for each band of minimum hashes.
 
-    Each batch adds a row with a null id for the elements that several of its sets hold.
+    Rows with a null id list the elements that several of some COUNTED_ELEMENTS hold in common.
     """
     factors = np.random.default_rng(11).integers(0, 2**63, BANDS * BAND_HASHES, np.uint64) * 2 + 1
 
@@ -127,20 +129,30 @@ def describe_sets(docs: DataFrame) -> DataFrame:
             key = _mixed(key * PRIME + column)
         return key.view(np.int64)
 
+    def common(held: list[np.ndarray]) -> tuple:
+        elements, counts = np.unique(np.concatenate(held), return_counts=True)
+        often = counts > 3
+        return None, None, None, None, elements[often].view(np.int64), counts[often]
+
+    def framed(rows: list[tuple]) -> pd.DataFrame:
+        frame = pd.DataFrame(rows, columns=["id", "n", "digest", "bands", "common", "counts"])
+        return frame.astype({"id": "Int64", "n": "Int64"})
+
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingler = Shingler()
+        shingler, held, size = Shingler(), [], 0
         for batch in batches:
-            rows, held = [], []
+            rows = []
             for number, elements in zip(batch["id"], shingler.sets(batch["text"].tolist())):
                 digest = hashlib.blake2b(elements.tobytes(), digest_size=16).hexdigest()
                 keys = bands(elements) if len(elements) else None
                 rows.append((number, len(elements), digest, keys, None, None))
                 held.append(elements)
-            elements, counts = np.unique(np.concatenate(held or [[]]), return_counts=True)
-            common = counts > 3
-            rows.append((None, None, None, None, elements[common].view(np.int64), counts[common]))
-            frame = pd.DataFrame(rows, columns=["id", "n", "digest", "bands", "common", "counts"])
-            yield frame.astype({"id": "Int64", "n": "Int64"})
+                size += len(elements)
+                if size >= COUNTED_ELEMENTS:
+                    rows.append(common(held))
+                    held, size = [], 0
+            yield framed(rows)
+        yield framed([common(held)] if held else [])
 
     return docs.mapInPandas(describe, "id long, n long, digest string, bands array<long>, "
                                       "common array<long>, counts array<long>")
@@ -264,6 +276,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id",
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
+    limit_text_batches(spark)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     described = describe_sets(docs).checkpoint()
     sets = described.where("id is not null").select("id", "n", "digest", "bands")
@@ -280,15 +293,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id",
     # Sets that agree in a band are compared with the smallest of them.
     banded = distinct.select("id", F.explode("bands").alias("band"))
     leaders = banded.groupBy("band").agg(F.min("id").alias("b"), F.count(F.lit(1)).alias("size"))
-    alike = banded.join(leaders.where("size > 1"), "band").where("id <> b").select(
-        F.col("id").alias("a"), "b").distinct().checkpoint()
+    alike = banded.join(leaders.where("size > 1"), "band").where("id <> b").groupBy(
+        F.col("id").alias("a"), "b").agg(F.count(F.lit(1)).alias("bands"))
+    alike = alike.groupBy("a").agg(F.max_by("b", F.struct("bands", -F.col("b"))).alias("b"))
+    alike = alike.checkpoint()
     compared = overlaps(alike, docs).checkpoint()
     links = compared.where(LINKED).select("a", "b")
     groups = connected_components(links).withColumnRenamed("node", "id")
 
     # The prefix index finds all other links; only sets in different groups are compared.
     followed = compared.where("2 * common >= n_a").groupBy(F.col("a").alias("id")).agg(
-        F.min("b").alias("leader"), F.min_by("common", "b").alias("shared"))
+        F.min("b").alias("leader"), F.min("common").alias("shared"))
     open_sets = distinct.select("id", "n").join(groups, "id", "left").join(
         followed, "id", "left").select(
         "id", "n", F.coalesce("component", "id").alias("linked"),

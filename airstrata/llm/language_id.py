@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airstrata.llm.batches import limit_text_batches
+
 ORDER = 4
 SYMBOL_BITS = 16
 DISCOUNT = 0.75
@@ -202,6 +204,7 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     Each language learns from about `sample` rows and is calibrated on about a fifth as many
     others, both chosen by a hash of the id. Returns None when there is nothing to learn from.
     """
+    limit_text_batches(labelled.sparkSession)
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
         F.col(text_col).alias("text"), F.col(lang_col).alias("lang"),
         F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 30)).alias("draw"))
@@ -248,6 +251,7 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
 
 
 def _predictions(docs: DataFrame, models: LanguageModels, text: Column) -> DataFrame:
+    limit_text_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(models)  # bounded by the training sample
 
     @F.pandas_udf(PREDICTED)

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airstrata.llm.batches import limit_text_batches
+
 ORDINARY, UNKNOWN = "ordinary", "unknown"
 
 #: Names under which each licence family is granted in one-line notices.
@@ -172,6 +174,7 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ordinary paragraphs for training. Texts without notices, null and empty ones give no rows;
     repeated rows give repeated results.
     """
+    limit_text_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(
         F.col("text").isNotNull())
     share = min(1.0, sample / max(1, rows.count()))

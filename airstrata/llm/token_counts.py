@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from airstrata.llm.batches import limit_text_batches
 from airstrata.llm.bpe_codec import in_ascii
 
 #: A word, number or symbol run as the vocabulary's pattern splits it, with the white space
@@ -157,6 +158,7 @@ def count_prefixes(docs: DataFrame, tokenizer_json: str, text_col: str = "text")
     text; strings of special tokens inside it count as that token. A null text counts as
     empty: no steps, 0 tokens. Every row and all other columns are kept.
     """
+    limit_text_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)  # a vocabulary: bounded
 
     @F.pandas_udf("prefix_steps binary, n_tokens long")
