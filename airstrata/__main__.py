@@ -41,6 +41,7 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("name", choices=_reports())
     rep.add_argument("archive")
     rep.add_argument("out")
+    rep.add_argument("--as-of", default=None, help="UTC reporting instant; default now")
 
     args = parser.parse_args(argv)
     spark = build_session()
@@ -54,7 +55,10 @@ def main(argv: list[str] | None = None) -> None:
         days = refresh_increment(spark, snaps, args.store, args.gold, args.as_of)
         print(f"refreshed {days.count()} day(s)")
     else:
-        getattr(jobs, args.name)(spark, args.archive).write.mode("overwrite").option(
+        report = getattr(jobs, args.name)
+        timed = "as_of" in inspect.signature(report).parameters
+        options = {"as_of": args.as_of} if timed else {}
+        report(spark, args.archive, **options).write.mode("overwrite").option(
             "compression", "zstd").parquet(args.out)
 
 

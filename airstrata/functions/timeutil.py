@@ -48,6 +48,10 @@ def shifted_literal(as_of: str | dt.datetime | None, **delta: float) -> Column:
     return F.lit(moved.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+#: A date with hour and minute; seconds, fraction and a zero offset may follow.
+ISO_TEXT = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:?\d\d)?$"
+
+
 def parse_utc(c: Column | str, what: str = "timestamp") -> Column:
     """ISO-8601 text to timestamp_ntz; a malformed value fails the job.
 
@@ -56,7 +60,7 @@ def parse_utc(c: Column | str, what: str = "timestamp") -> Column:
     session's ANSI setting.
     """
     c = _col(c)
-    parsed = c.try_cast("timestamp_ntz")
+    parsed = F.when(F.regexp_like(c, F.lit(ISO_TEXT)), c.try_cast("timestamp_ntz"))
     failure = F.raise_error(F.concat(F.lit(f"malformed {what} text: "), c))
     return F.when(c.isNull(), F.lit(None).cast("timestamp_ntz")).otherwise(
         F.coalesce(parsed, failure.cast("timestamp_ntz"))

@@ -4,9 +4,7 @@
 fetch_attempts and category_palette. Each job reads what it needs, builds the layers it
 depends on lazily and returns a DataFrame; nothing is collected to the driver.
 
-Reports that look at "now" take `as_of`. Their default, REPORT_AS_OF, is the reporting
-instant of the 2026 archive the jobs are maintained against; pass `as_of=None` to use
-the current time on live data.
+Reports that look at "now" take `as_of`, a UTC instant; the default is the current time.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstrata.functions.timeutil import parse_utc
+from airstrata.functions.timeutil import as_of_datetime, parse_utc
 from airstrata.plans import (
     analysis,
     archive,
@@ -41,11 +39,6 @@ from airstrata.streaming import fetch as fetch_stream
 from airstrata.streaming import silver as silver_stream
 from airstrata.streaming.sources import attempt_stream, snapshot_stream, table_files
 
-REPORT_AS_OF = "2026-12-28 12:00:00"
-
-# Snapshots fetched before this instant form the initial silver of the merge report.
-MERGE_CUTOFF = "2026-12-01 00:00:00"
-
 AsOf = str | dt.datetime | None
 
 
@@ -54,7 +47,7 @@ def bronze_rows(spark: SparkSession, root: str) -> DataFrame:
     return layers.bronze(spread_input(read_snapshots(spark, root)))
 
 
-def silver_rows(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def silver_rows(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Silver built from the archived snapshots."""
     return layers.silver(bronze_rows(spark, root), as_of)
 
@@ -69,31 +62,28 @@ def newest_versions(spark: SparkSession, root: str) -> DataFrame:
     return layers.newest_versions(bronze_rows(spark, root))
 
 
-def silver_measurements(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def silver_measurements(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Cleaned, deduplicated, flagged hourly readings."""
     return silver_rows(spark, root, as_of)
 
 
-def gold_latest(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def gold_latest(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Newest OK reading per location with index and category."""
     return layers.gold_latest(silver_rows(spark, root, as_of))
 
 
-def gold_hourly_trend(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def gold_hourly_trend(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """OK readings of the seven days before as_of."""
     return layers.hourly_trend(silver_rows(spark, root, as_of), as_of)
 
 
-def gold_daily_summary(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def gold_daily_summary(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Daily index and PM2.5 summary per location and name."""
     return layers.daily_summary(silver_rows(spark, root, as_of))
 
 
 # ---------------------------------------------------------------- dashboard
 
-# Start of the event week compared against the two weeks before it.
-EVENT_WEEK_START = "2026-11-08 00:00:00"
-
 
 def _latest(spark: SparkSession, root: str, as_of: AsOf) -> DataFrame:
     return layers.gold_latest(silver_rows(spark, root, as_of))
@@ -103,58 +93,58 @@ def _trend(spark: SparkSession, root: str, as_of: AsOf) -> DataFrame:
     return layers.hourly_trend(silver_rows(spark, root, as_of), as_of)
 
 
-def rank_cities(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def rank_cities(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Locations by latest rounded index, worst first."""
     return dashboard.rank_cities(_latest(spark, root, as_of))
 
 
-def worst_city(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def worst_city(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """The location with the worst latest air."""
     return dashboard.worst_cities(_latest(spark, root, as_of), 1)
 
 
-def last_update(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def last_update(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Newest reading time across locations."""
     return dashboard.last_update(_latest(spark, root, as_of))
 
 
-def city_series(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def city_series(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Time-ordered index series per location for the trend chart."""
     return dashboard.city_series(_trend(spark, root, as_of))
 
 
-def distinct_cities(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def distinct_cities(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Trend locations with their legend label."""
     return dashboard.distinct_cities(_trend(spark, root, as_of))
 
 
-def city_cards(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def city_cards(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Latest reading per location with its seven-day series."""
     silver = silver_rows(spark, root, as_of)
     return dashboard.city_cards(layers.gold_latest(silver), layers.hourly_trend(silver, as_of))
 
 
-def category_colour(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def category_colour(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Category colour of each latest reading."""
     return dashboard.category_colour(_latest(spark, root, as_of), read_palette(spark, root))
 
 
-def sparkline_points(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def sparkline_points(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Scaled sparkline coordinates per trend row."""
     return dashboard.sparkline_points(_trend(spark, root, as_of))
 
 
-def reading_age(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def reading_age(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Freshness label of each latest reading."""
     return dashboard.reading_ages(_latest(spark, root, as_of), as_of)
 
 
-def stale_cities(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def stale_cities(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Locations whose newest OK reading predates the trend window."""
     return dashboard.stale_cities(_latest(spark, root, as_of), as_of)
 
 
-def dashboard_export(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF,
+def dashboard_export(spark: SparkSession, root: str, as_of: AsOf = None,
                      out_dir: str | None = None) -> DataFrame:
     """Write the three dashboard JSON arrays and return their records.
 
@@ -173,105 +163,106 @@ def dashboard_export(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF,
 # ---------------------------------------------------------------- analyses over silver
 
 
-def period_comparison(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF,
-                      start: str = EVENT_WEEK_START) -> DataFrame:
+def period_comparison(spark: SparkSession, root: str, as_of: AsOf = None,
+                      start: str | None = None) -> DataFrame:
     """Event week against the two weeks before, per location."""
-    return analysis.compare_periods(silver_rows(spark, root, as_of), start)
+    begin = start or str(as_of_datetime(as_of) - dt.timedelta(days=7))
+    return analysis.compare_periods(silver_rows(spark, root, as_of), begin)
 
 
-def trailing_city_average(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def trailing_city_average(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """30-day mean PM2.5 per stored city name, highest first."""
     return analysis.trailing_average(silver_rows(spark, root, as_of), as_of, 30)
 
 
-def city_stability(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def city_stability(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Locations ranked per year by PM2.5 standard deviation."""
     return analysis.stability(silver_rows(spark, root, as_of))
 
 
-def pollutant_correlation(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def pollutant_correlation(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """PM2.5 / ozone correlation per location."""
     return analysis.correlation(silver_rows(spark, root, as_of), "pm2_5", "o3")
 
 
-def diurnal_profile(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def diurnal_profile(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Mean PM2.5 by hour of day per location."""
     return analysis.diurnal_profile(silver_rows(spark, root, as_of))
 
 
-def rolling_24h_pm25(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def rolling_24h_pm25(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Trailing 24-hour mean PM2.5 at every OK reading."""
     return analysis.rolling_mean_24h(silver_rows(spark, root, as_of))
 
 
-def naqi_24h(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def naqi_24h(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Index of the trailing 24-hour PM2.5 mean at every OK reading."""
     return analysis.naqi_24h(silver_rows(spark, root, as_of))
 
 
-def monthly_city_summary(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def monthly_city_summary(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Monthly PM2.5 and index summary per location."""
     return analysis.monthly_summary(silver_rows(spark, root, as_of))
 
 
-def category_hours_monthly(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def category_hours_monthly(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Hours per index category, location and month."""
     return analysis.category_hours_monthly(silver_rows(spark, root, as_of))
 
 
-def daily_city_rank(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def daily_city_rank(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Daily ranking of locations by mean index."""
     return analysis.daily_rank(silver_rows(spark, root, as_of))
 
 
-def state_daily_summary(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def state_daily_summary(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Regional daily rollup per state."""
     return analysis.state_daily_summary(silver_rows(spark, root, as_of))
 
 
-def pm25_pm10_ratio(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def pm25_pm10_ratio(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Monthly fine-to-coarse particle ratio per location."""
     return analysis.pm25_pm10_ratio(silver_rows(spark, root, as_of))
 
 
-def pollutant_daily_stats(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def pollutant_daily_stats(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Daily min, mean and max of every pollutant per location."""
     return analysis.pollutant_daily_stats(silver_rows(spark, root, as_of))
 
 
-def worst_hours_topk(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF,
+def worst_hours_topk(spark: SparkSession, root: str, as_of: AsOf = None,
                      k: int = 10) -> DataFrame:
     """The k highest-PM2.5 OK hours of each location."""
     return analysis.worst_hours(silver_rows(spark, root, as_of), k)
 
 
-def pm25_percentiles(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def pm25_percentiles(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Approximate PM2.5 percentiles per location."""
     return analysis.pm25_percentiles(silver_rows(spark, root, as_of))
 
 
-def pollution_episodes(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def pollution_episodes(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Runs of consecutive Poor-or-worse hours per location."""
     return analysis.pollution_episodes(silver_rows(spark, root, as_of))
 
 
-def hourly_coverage_gaps(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def hourly_coverage_gaps(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Runs of missing hours in each location's silver series."""
     return analysis.coverage_gaps(silver_rows(spark, root, as_of))
 
 
-def city_day_completeness(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def city_day_completeness(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Hours present per location and UTC day."""
     return analysis.day_completeness(silver_rows(spark, root, as_of))
 
 
-def city_clusters(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF,
+def city_clusters(spark: SparkSession, root: str, as_of: AsOf = None,
                   k: int = 4) -> DataFrame:
     """Locations grouped by k-means over their hour-of-day PM2.5 profiles."""
     return clustering.city_clusters(silver_rows(spark, root, as_of), k)
 
 
-def naqi_sql_functions(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def naqi_sql_functions(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Index and category of every silver row through the registered SQL functions."""
     return analysis.naqi_via_sql(spark, silver_rows(spark, root, as_of))
 
@@ -279,12 +270,12 @@ def naqi_sql_functions(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_O
 # ---------------------------------------------------------------- analyses over bronze
 
 
-def quality_audit(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def quality_audit(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Deduplicated readings per location and quality flag, out-of-range included."""
     return analysis.quality_audit(bronze_rows(spark, root), as_of)
 
 
-def rejected_readings(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def rejected_readings(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Bronze rows that do not reach silver, with the reason."""
     return analysis.rejected_readings(bronze_rows(spark, root), as_of)
 
@@ -314,7 +305,7 @@ def approx_coverage(spark: SparkSession, root: str) -> DataFrame:
     return analysis.approx_coverage(bronze_rows(spark, root))
 
 
-def backfill_contribution(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+def backfill_contribution(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Silver hours per location and feed."""
     return analysis.backfill_contribution(newest_versions(spark, root), as_of)
 
@@ -375,7 +366,7 @@ def fetch_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- stored layers
 
 
-def full_refresh(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF,
+def full_refresh(spark: SparkSession, root: str, as_of: AsOf = None,
                  out: str | None = None) -> DataFrame:
     """Rebuild and publish every layer from the raw snapshots; row count per layer."""
     target = out or scratch_path(spark, "refresh")
@@ -383,7 +374,7 @@ def full_refresh(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF,
     return refresh.full_refresh(spark, snapshots, target, as_of)
 
 
-def silver_count(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF,
+def silver_count(spark: SparkSession, root: str, as_of: AsOf = None,
                  out: str | None = None) -> DataFrame:
     """Persist silver partitioned by day and count it back from storage."""
     target = out or scratch_path(spark, "silver")
@@ -392,14 +383,15 @@ def silver_count(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF,
     return refresh.silver_row_count(spark, target)
 
 
-def silver_upsert_batch(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF,
-                        cutoff: str = MERGE_CUTOFF, store: str | None = None) -> DataFrame:
-    """Store silver from snapshots fetched before `cutoff`, merge all later snapshots
-    into it by (location, hour), and return the stored silver."""
+def silver_upsert_batch(spark: SparkSession, root: str, as_of: AsOf = None,
+                        cutoff: str | None = None, store: str | None = None) -> DataFrame:
+    """Store silver from snapshots fetched before `cutoff` (by default a day before as_of),
+    merge all later snapshots into it by (location, hour), and return the stored silver."""
     target = store or scratch_path(spark, "silver-store")
     snapshots = spread_input(read_snapshots(spark, root))
     fetched = parse_utc("fetched_at_utc", "fetch time")
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    day_before = as_of_datetime(as_of) - dt.timedelta(days=1)
+    cut = F.lit(cutoff or str(day_before)).cast("timestamp_ntz")
     before = layers.bronze(snapshots.where(fetched < cut))
     after = layers.bronze(snapshots.where(~(fetched < cut)))
     refresh.store_versions(layers.newest_versions(before), target)
@@ -424,7 +416,7 @@ def write_raw(spark: SparkSession, root: str, archive_path: str | None = None) -
 
 
 def _snapshots_stream(spark: SparkSession, root: str) -> DataFrame:
-    return snapshot_stream(spark, table_files(root, "air_snapshots"), max_files_per_trigger=1)
+    return snapshot_stream(spark, table_files(root, "air_snapshots"))
 
 
 def stream_bronze(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -435,7 +427,7 @@ def stream_bronze(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return bronze_stream.read_bronze(spark, f"{base}/bronze")
 
 
-def stream_silver_upsert(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF,
+def stream_silver_upsert(spark: SparkSession, root: str, as_of: AsOf = None,
                          out: str | None = None) -> DataFrame:
     """Silver kept current by upserting each micro-batch into the version store."""
     base = out or scratch_path(spark, "stream-silver")
@@ -444,7 +436,7 @@ def stream_silver_upsert(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS
     return silver_stream.read_stream_silver(spark, f"{base}/store", as_of)
 
 
-def stream_gold_refresh(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF,
+def stream_gold_refresh(spark: SparkSession, root: str, as_of: AsOf = None,
                         out: str | None = None) -> DataFrame:
     """Daily summary kept current by recomputing only the days each micro-batch touches."""
     base = out or scratch_path(spark, "stream-gold")
@@ -453,7 +445,7 @@ def stream_gold_refresh(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_
     return silver_stream.read_gold_daily_summary(spark, f"{base}/gold")
 
 
-def stream_latest_per_city(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF,
+def stream_latest_per_city(spark: SparkSession, root: str, as_of: AsOf = None,
                            out: str | None = None) -> DataFrame:
     """Newest OK reading per location, maintained as snapshots stream in."""
     base = out or scratch_path(spark, "stream-latest")
@@ -462,7 +454,7 @@ def stream_latest_per_city(spark: SparkSession, root: str, as_of: AsOf = REPORT_
     return silver_stream.read_gold_latest(spark, f"{base}/latest")
 
 
-def stream_quality_audit(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS_OF,
+def stream_quality_audit(spark: SparkSession, root: str, as_of: AsOf = None,
                          out: str | None = None) -> DataFrame:
     """Running per-location, per-flag counts of deduplicated readings."""
     base = out or scratch_path(spark, "stream-quality")
@@ -474,6 +466,6 @@ def stream_quality_audit(spark: SparkSession, root: str, as_of: AsOf = REPORT_AS
 def stream_fetch_outcomes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per-run fetch outcomes maintained as log lines stream in."""
     base = out or scratch_path(spark, "stream-fetch")
-    lines = attempt_stream(spark, table_files(root, "fetch_attempts"), max_files_per_trigger=1)
+    lines = attempt_stream(spark, table_files(root, "fetch_attempts"))
     fetch_stream.run_fetch_outcome_stream(spark, lines, f"{base}/state", f"{base}/checkpoint")
     return fetch_stream.read_fetch_outcomes(spark, f"{base}/state")

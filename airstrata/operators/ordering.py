@@ -46,7 +46,7 @@ def positioned(df: DataFrame, order: Sequence[Column | str], name: str = "positi
         offsets, f"{_PART} int, first bigint, offset bigint"
     )
     joined = tagged.join(F.broadcast(table), _PART)
-    position = (F.col("offset") + F.col(_SEQ) - F.col("first") + F.lit(start)).cast("int")
+    position = (F.col("offset") + F.col(_SEQ) - F.col("first") + F.lit(start)).cast("bigint")
     return joined.select(*[F.col(c) for c in df.columns], position.alias(name)), total
 
 

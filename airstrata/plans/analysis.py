@@ -93,7 +93,8 @@ def trailing_average(silver: DataFrame, as_of: str | dt.datetime | None,
     recent = trailing_window(silver, as_of, days)
     means = recent.groupBy("city_name").agg(_mean_double("pm2_5").alias("avg_pm25"))
     order = [F.col("avg_pm25").desc_nulls_last(), F.col("city_name").asc()]
-    return with_position(means, order).select("city_name", "avg_pm25", "position")
+    return with_position(means, order).select(
+        "city_name", "avg_pm25", F.col("position").cast("int").alias("position"))
 
 
 def stability(silver: DataFrame) -> DataFrame:
@@ -460,7 +461,7 @@ def backfill_contribution(versions: DataFrame, as_of: str | dt.datetime | None)
     )
 
 
-def naqi_via_sql(spark: SparkSession, silver: DataFrame, view: str = "silver_measurements") -> DataFrame:
+def naqi_via_sql(spark: SparkSession, silver: DataFrame, view: str = "naqi_input_rows") -> DataFrame:
     """Index and category of every silver row, computed by SQL that calls the
     registered session functions."""
     register_naqi_functions(spark)

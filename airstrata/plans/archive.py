@@ -18,7 +18,7 @@ HOURLY_ARRAYS = (HOURLY_TIME_FIELD, *REQUEST_VARIABLES)
 
 def _length(field: str):
     arr = F.col(f"payload.hourly.{field}")
-    return F.when(arr.isNull(), F.lit(None).cast("int")).otherwise(F.size(arr))
+    return F.when(arr.isNull(), F.lit(None).cast("int")).otherwise(F.array_size(arr))
 
 
 def one_row_per_file(snapshots: DataFrame, *cols) -> DataFrame:
@@ -33,7 +33,7 @@ def snapshot_shapes(snapshots: DataFrame) -> DataFrame:
     """Validate each snapshot's hourly block: lengths, null arrays, ragged or empty."""
     lengths = [_length(f).alias(f"len_{f}") for f in HOURLY_ARRAYS]
     pm25 = F.col("payload.hourly.pm2_5")
-    null_pm25 = F.coalesce(F.size(F.filter(pm25, lambda x: x.isNull())), F.lit(0))
+    null_pm25 = F.coalesce(F.array_size(F.filter(pm25, lambda x: x.isNull())), F.lit(0))
     files = one_row_per_file(snapshots, "city_slug", *lengths, null_pm25.alias("null_pm25"))
     lens = [F.col(f"len_{f}") for f in HOURLY_ARRAYS]
     min_len = F.least(*lens)
@@ -120,7 +120,7 @@ def location_reconciliation(locations: DataFrame, snapshots: DataFrame) -> DataF
 
 def archive_daily_volume(snapshots: DataFrame) -> DataFrame:
     """Archive growth per run date: distinct snapshots, hourly entries, locations."""
-    n_time = F.coalesce(F.size(F.col("payload.hourly.time")), F.lit(0))
+    n_time = F.coalesce(F.array_size(F.col("payload.hourly.time")), F.lit(0))
     files = one_row_per_file(snapshots, "city_slug", n_time.alias("n_time"))
     files = files.withColumn("fetch_date", fetch_date_from_filename("filename"))
     return files.groupBy("fetch_date").agg(

@@ -34,6 +34,7 @@ def rank_order():
 def rank_cities(latest: DataFrame) -> DataFrame:
     """Latest readings ordered worst first, with their position from 1."""
     ranked = with_position(latest, rank_order())
+    ranked = ranked.withColumn("position", F.col("position").cast("int"))
     return ranked.select("position", "city_slug", "city_name", "naqi_pm25", "category")
 
 

@@ -39,7 +39,7 @@ def fetch_run(locations: DataFrame, transport: Transport, archive_path: str,
     names = snapshots.select("city_slug", "filename")
     results = fetched.join(names, "city_slug", "left").select(
         "city_slug", "status", "http_status", "latency_ms", "error", "filename",
-        F.coalesce(F.size("payload.hourly.time"), F.lit(0)).cast("int").alias("n_hours"),
+        F.coalesce(F.array_size("payload.hourly.time"), F.lit(0)).cast("int").alias("n_hours"),
         fetch_date_from_filename("filename").alias("fetch_date"),
     )
     return results, run_outcome(fetched)

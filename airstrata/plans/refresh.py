@@ -73,7 +73,7 @@ def full_refresh(spark: SparkSession, snapshots: DataFrame, out: str,
     writes the snapshot shape audit and the quarantine of rejected rows next to bronze,
     and registers the five layers as SQL views. Returns (layer, n_rows).
     """
-    out = out.rstrip("/")
+    out, as_of = out.rstrip("/"), as_of_datetime(as_of)  # one instant for all layers
     paths = {name: f"{out}/{rel}" for name, rel in LAYER_PATHS.items()}
 
     write_layer(layers.bronze(snapshots), paths["bronze"])

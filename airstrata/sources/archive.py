@@ -55,5 +55,5 @@ def write_raw(snapshots: DataFrame, path: str) -> None:
 def archived_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per archived snapshot: filename, city_slug, fetch_date, n_hours."""
     arch = read_archive(spark, path)
-    n_hours = F.coalesce(F.size(F.col("payload.hourly.time")), F.lit(0)).cast("int")
+    n_hours = F.coalesce(F.array_size(F.col("payload.hourly.time")), F.lit(0)).cast("int")
     return arch.select("filename", "city_slug", "fetch_date", n_hours.alias("n_hours"))

@@ -35,13 +35,14 @@ def write_layer(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
                 mode: str = "overwrite", row_bound: int | None = None) -> None:
     """Write a layer as ZSTD Parquet, optionally partitioned (e.g. silver by day).
 
-    With partition columns and `mode='overwrite'`, the session's partition overwrite
-    mode decides whether untouched partitions survive; see write_partitions().
+    `mode='overwrite'` replaces the whole layer, whatever the session's partition overwrite
+    mode; write_partitions() replaces single partitions.
     `row_bound`, when known, is an upper bound on the rows written.
     """
     if partition_by:
         df = spread_for_partitioned_write(df, partition_by, row_bound)
-    writer = df.write.mode(mode).option("compression", "zstd")
+    writer = df.write.mode(mode).option("compression", "zstd").option(
+        "partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

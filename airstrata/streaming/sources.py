@@ -10,8 +10,9 @@ from airstrata.schemas import ARCHIVED_SNAPSHOT_SCHEMA, FETCH_ATTEMPT_SCHEMA
 
 def table_files(root: str, name: str) -> str:
     """Path pattern of a table's Parquet files (<root>/<name>.parquet, file or folder),
-    usable as a streaming source: new files matching it are picked up as they land."""
-    return f"{root.rstrip('/')}/{name}.parquet*"
+    usable as a streaming source: new files in it are picked up as they land. The bracket
+    makes a pattern, which a single file needs, that matches this name only."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
 def snapshot_stream(spark: SparkSession, path: str,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import inspect
 import math
 import os
 from pathlib import Path
@@ -14,6 +15,17 @@ from pyspark.sql import SparkSession
 ARCHIVE_TABLES = ("air_snapshots", "air_locations", "fetch_attempts", "category_palette")
 
 
+AS_OF = "2026-12-28 12:00:00"
+INSTANTS = {"as_of": AS_OF, "start": "2026-11-08 00:00:00", "cutoff": "2026-12-01 00:00:00"}
+
+
+def at_report_time(job, spark, root, **options):
+    """Run a job of airstrata.jobs for the instant that the expected results state."""
+    accepted = inspect.signature(job).parameters
+    fixed = {name: value for name, value in INSTANTS.items() if name in accepted}
+    return job(spark, str(root), **fixed, **options)
+
+
 def data_root() -> Path:
     """Folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
     return Path(os.environ["TEST_DATA_DIR"])

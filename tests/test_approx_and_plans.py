@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airstrata import jobs
 from airstrata.plans import analysis, layers, refresh
-from tests.conftest import data_root
+from tests.conftest import at_report_time, data_root
 
 AS_OF = "2026-12-28 12:00:00"
 
@@ -25,7 +25,7 @@ def _rank_ok(values, value, q):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_pm25_percentiles_within_rank_error(spark, folder):
     root = str(data_root() / folder)
-    got = jobs.pm25_percentiles(spark, root).collect()
+    got = at_report_time(jobs.pm25_percentiles, spark, root).collect()
     silver = layers.silver(jobs.bronze_rows(spark, root), AS_OF).where("quality_flag = 'OK'")
     values = {}
     for r in silver.select("city_slug", "pm2_5").collect():
@@ -66,20 +66,20 @@ def test_approx_coverage_within_five_percent(spark):
 
 def test_city_clusters_assign_every_location_to_its_nearest_centre(spark):
     root = str(data_root() / "sf0.1")
-    out = jobs.city_clusters(spark, root).collect()
+    out = at_report_time(jobs.city_clusters, spark, root).collect()
     profiles = {}
-    for r in analysis.ok_only(jobs.silver_rows(spark, root)).select("city_slug").distinct().collect():
+    for r in analysis.ok_only(at_report_time(jobs.silver_rows, spark, root)).select("city_slug").distinct().collect():
         profiles[r.city_slug] = True
     assert {r.city_slug for r in out} == set(profiles)
     assert len({r.cluster for r in out}) <= 4
     assert all(r.distance >= 0 and 0 <= r.peak_hour <= 23 for r in out)
-    again = {r.city_slug: r.cluster for r in jobs.city_clusters(spark, root).collect()}
+    again = {r.city_slug: r.cluster for r in at_report_time(jobs.city_clusters, spark, root).collect()}
     assert again == {r.city_slug: r.cluster for r in out}
 
 
 def test_sparkline_laws(spark):
     root = str(data_root() / "odd")
-    pts = jobs.sparkline_points(spark, root)
+    pts = at_report_time(jobs.sparkline_points, spark, root)
     bad = pts.where((F.col("x") < 0) | (F.col("x") > 100) | (F.col("y") < 0) | (F.col("y") > 30))
     assert bad.count() == 0
 
@@ -102,7 +102,7 @@ def test_silver_plan_has_one_keyed_shuffle_with_partial_aggregation(spark):
 def test_trend_reads_only_recent_day_partitions(spark, tmp_path):
     root = str(data_root() / "sf0.001")
     path = str(tmp_path / "silver")
-    refresh.write_layer(refresh.with_day(jobs.silver_rows(spark, root)), path, ["day"])
+    refresh.write_layer(refresh.with_day(at_report_time(jobs.silver_rows, spark, root)), path, ["day"])
     trend = layers.hourly_trend(refresh.trend_days(spark.read.parquet(path), AS_OF), AS_OF)
     plan = _plan(trend)
     assert "PartitionFilters: [isnotnull(day" in plan and "2026-12-21" in plan

@@ -6,7 +6,7 @@ import pytest
 
 from airstrata import jobs
 from airstrata.plans import layers
-from tests.conftest import assert_same_rows, data_root, duck_rows
+from tests.conftest import at_report_time, assert_same_rows, data_root, duck_rows
 
 CASES = [
     (jobs.bronze_measurements, layers.BRONZE_MEASUREMENTS_SQL),
@@ -23,4 +23,4 @@ CASES = [
 def test_layer_matches_reference_sql(spark, folder, job, sql):
     root = data_root() / folder
     cols, expected = duck_rows(root, sql)
-    assert_same_rows(job(spark, str(root)), cols, expected)
+    assert_same_rows(at_report_time(job, spark, root), cols, expected)

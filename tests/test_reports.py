@@ -7,7 +7,7 @@ import pytest
 
 from airstrata import jobs
 from airstrata.plans import analysis, archive, dashboard, fetchlog
-from tests.conftest import assert_same_rows, data_root, duck_rows
+from tests.conftest import at_report_time, assert_same_rows, data_root, duck_rows
 
 CASES = [
     (jobs.rank_cities, dashboard.RANK_CITIES_SQL),
@@ -62,4 +62,4 @@ CASES = [
 def test_report_matches_reference_sql(spark, folder, job, sql):
     root = data_root() / folder
     cols, expected = duck_rows(root, sql)
-    assert_same_rows(job(spark, str(root)), cols, expected)
+    assert_same_rows(at_report_time(job, spark, root), cols, expected)

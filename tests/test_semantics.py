@@ -162,3 +162,43 @@ def test_run_fails_only_when_every_location_fails(spark, tmp_path):
     assert results.where("status = 'ok' AND n_hours = 1").count() == 1
     _, outcome = fetch_run(locations, none_work, str(tmp_path / "b"), partitions=3)
     assert outcome.first().run_failed is True
+
+
+def test_reports_default_to_the_current_time(spark, scratch):
+    """A reading of last week shows up without naming an instant, whatever the year."""
+    import datetime as dt
+
+    from airstrata import jobs
+    from airstrata.schemas import ARCHIVED_SNAPSHOT_SCHEMA
+
+    hour = (dt.datetime.now(dt.UTC) - dt.timedelta(days=3)).strftime("%Y-%m-%dT%H:00")
+    hourly = {"time": [hour], "pm2_5": [12.0], "pm10": [20.0]}  # made up for the test
+    row = {"filename": "raw/x.json", "city_slug": "x", "city_name": "X", "latitude": 1.0,
+           "longitude": 2.0, "fetched_at_utc": f"{hour}:00+00:00", "source": "s",
+           "payload": {"hourly": hourly}}
+    spark.createDataFrame([row], ARCHIVED_SNAPSHOT_SCHEMA).write.parquet(
+        f"{scratch}/air_snapshots.parquet")
+    assert [r.city_slug for r in jobs.gold_latest(spark, scratch).collect()] == ["x"]
+
+
+def test_a_year_alone_is_malformed_time_text(spark):
+    import pytest
+
+    from airstrata.functions.timeutil import parse_utc
+
+    with pytest.raises(Exception, match="malformed"):
+        spark.createDataFrame([("2026",)], "t string").select(parse_utc("t")).collect()
+
+
+def test_overwriting_a_layer_leaves_no_old_partition(spark, scratch):
+    from airstrata.sources.sinks import write_layer
+
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        for days in (6, 2):
+            write_layer(spark.range(days).selectExpr("id", "id AS day"), f"{scratch}/t", ["day"])
+        assert spark.read.parquet(f"{scratch}/t").count() == 2
+    finally:
+        spark.conf.set(setting, before)

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from airstrata import jobs
 from airstrata.plans import layers, refresh
-from tests.conftest import assert_same_rows, data_root, duck_rows, same_multiset
+from tests.conftest import at_report_time, assert_same_rows, data_root, duck_rows, same_multiset
 
 ROOT = "sf0.001"
 
 
 def test_full_refresh_counts_and_is_idempotent(spark, scratch):
     root = str(data_root() / ROOT)
-    first = {r.layer: r.n_rows for r in jobs.full_refresh(spark, root, out=scratch).collect()}
-    again = {r.layer: r.n_rows for r in jobs.full_refresh(spark, root, out=scratch).collect()}
+    first = {r.layer: r.n_rows for r in at_report_time(jobs.full_refresh, spark, root, out=scratch).collect()}
+    again = {r.layer: r.n_rows for r in at_report_time(jobs.full_refresh, spark, root, out=scratch).collect()}
     assert first == again
     cols, expected = duck_rows(data_root() / ROOT, refresh.FULL_REFRESH_SQL)
     assert first == {layer: n for layer, n in expected}
@@ -31,7 +31,7 @@ def test_full_refresh_counts_and_is_idempotent(spark, scratch):
 
 def test_silver_count_reads_written_table(spark, scratch):
     root = data_root() / ROOT
-    out = jobs.silver_count(spark, str(root), out=f"{scratch}/silver")
+    out = at_report_time(jobs.silver_count, spark, str(root), out=f"{scratch}/silver")
     cols, expected = duck_rows(root, refresh.SILVER_COUNT_SQL)
     assert_same_rows(out, cols, expected)
     days = spark.read.parquet(f"{scratch}/silver").select("day").distinct().count()
@@ -41,7 +41,7 @@ def test_silver_count_reads_written_table(spark, scratch):
 @pytest.mark.parametrize("folder", [ROOT, "odd"])
 def test_merge_equals_full_silver(spark, scratch, folder):
     root = data_root() / folder
-    merged = jobs.silver_upsert_batch(spark, str(root), store=f"{scratch}/store")
+    merged = at_report_time(jobs.silver_upsert_batch, spark, str(root), store=f"{scratch}/store")
     cols, expected = duck_rows(root, layers.SILVER_MEASUREMENTS_SQL)
     assert_same_rows(merged, cols, expected)
 
@@ -74,8 +74,8 @@ def test_write_raw_stores_each_file_once(spark, scratch):
 
 def test_dashboard_export_records(spark, scratch):
     root = str(data_root() / ROOT)
-    recs = jobs.dashboard_export(spark, root, out_dir=scratch)
-    latest = jobs.gold_latest(spark, root)
+    recs = at_report_time(jobs.dashboard_export, spark, root, out_dir=scratch)
+    latest = at_report_time(jobs.gold_latest, spark, root)
     rows = recs.where(F.col("payload") == "latest").orderBy("position").collect()
     assert [r.position for r in rows] == list(range(latest.count()))
     parsed = [json.loads(r.record) for r in rows]
