@@ -13,6 +13,7 @@ import base64
 import re
 import struct
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pandas as pd
 import regex
@@ -27,7 +28,7 @@ SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 #: Pieces remembered by a Python worker; beyond it the memory is emptied, results don't change.
-REMEMBERED_PIECES = 250_000
+REMEMBERED_PIECES = 500_000
 #: Byte b is written as the character with this number plus b: letters that stand for themselves.
 BYTE_OFFSET = 0x100
 BYTE_CHARS = {b: BYTE_OFFSET + b for b in range(256)}
@@ -136,6 +137,12 @@ def encoder(tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> Callable[[str
     return encode
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(tokens: tuple[bytes, ...], pattern: str) -> Callable[[str | None], str]:
+    """A Python worker's encoder: the pieces it has learned serve its later tasks too."""
+    return encoder(list(tokens), pattern)
+
+
 def decoder(tokens: list[bytes]) -> Callable[[str | None], bytes]:
     """The inverse: from ids written as decimals to the bytes they stand for."""
     by_id = {str(rank): token for rank, token in enumerate(tokens)}
@@ -154,7 +161,7 @@ def encode_texts(docs: DataFrame, tokens: list[bytes], text_col: str = "text",
 
     @F.pandas_udf("string")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        ids_of = encoder(shared.value, pattern)
+        ids_of = worker_encoder(tuple(shared.value), pattern)
         for texts in batches:
             yield pd.Series([ids_of(text) for text in texts], dtype=object)
 

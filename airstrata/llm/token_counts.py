@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,7 @@ STRETCH_PATTERN = (
 #: A word or number after at most one blank: a single piece, whatever is cut off its end.
 PLAIN_STRETCH = regex.compile(r" ?(?:\p{L}+|\p{N}+)")
 #: Entries remembered by a Python worker; beyond it a memory is emptied, results don't change.
-REMEMBERED = 500_000
+REMEMBERED = 600_000
 
 
 def byte_characters() -> dict[int, str]:
@@ -150,6 +151,12 @@ class PrefixCounter(dict):
                 + np.diff(counts).astype(np.int8).tobytes() + self.steps(after))
 
 
+@lru_cache(maxsize=1)
+def worker_counter(tokenizer_json: str) -> PrefixCounter:
+    """A Python worker's counter: what it has learned serves the worker's later tasks too."""
+    return PrefixCounter(tokenizer_json)
+
+
 def count_prefixes(docs: DataFrame, tokenizer_json: str, text_col: str = "text") -> DataFrame:
     """Add prefix_steps (binary, one signed byte per character) and n_tokens for whole texts.
 
@@ -163,7 +170,7 @@ def count_prefixes(docs: DataFrame, tokenizer_json: str, text_col: str = "text")
 
     @F.pandas_udf("prefix_steps binary, n_tokens long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        counter = PrefixCounter(shared.value)
+        counter = worker_counter(shared.value)
         for texts in batches:
             steps = [counter.steps(text) if text else b"" for text in texts]
             totals = [int(np.frombuffer(s, np.int8).sum(dtype=np.int64)) for s in steps]
