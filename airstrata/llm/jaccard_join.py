@@ -6,8 +6,8 @@ work far below all pairs of a list:
 
 * Positions. Lists are ordered by set size; a set skips the blocks of partners whose size, or
   whose place of the shared element, leaves too little room for the overlap needed.
-* Similar sets. Of the first sets in bands of equal minimum hashes, each set is compared with
-  the one it shares most bands with, its leader. Links found so make groups, within which nothing is compared again. The
+* Similar sets. Sets that agree in a band of minimum hashes are compared with the first of
+  them; the first that a set resembles is its leader. Links found so make groups, within which nothing is compared again. The
   answers for two followers of one leader derive from its own: they share at most what both
   have in common with the leader and the fewer of the elements each has beside it. They are
   compared only if that can reach the threshold.
@@ -293,17 +293,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id",
     # Sets that agree in a band are compared with the smallest of them.
     banded = distinct.select("id", F.explode("bands").alias("band"))
     leaders = banded.groupBy("band").agg(F.min("id").alias("b"), F.count(F.lit(1)).alias("size"))
-    alike = banded.join(leaders.where("size > 1"), "band").where("id <> b").groupBy(
-        F.col("id").alias("a"), "b").agg(F.count(F.lit(1)).alias("bands"))
-    alike = alike.groupBy("a").agg(F.max_by("b", F.struct("bands", -F.col("b"))).alias("b"))
-    alike = alike.checkpoint()
+    alike = banded.join(leaders.where("size > 1"), "band").where("id <> b").select(
+        F.col("id").alias("a"), "b").distinct().checkpoint()
     compared = overlaps(alike, docs).checkpoint()
     links = compared.where(LINKED).select("a", "b")
     groups = connected_components(links).withColumnRenamed("node", "id")
 
     # The prefix index finds all other links; only sets in different groups are compared.
     followed = compared.where("2 * common >= n_a").groupBy(F.col("a").alias("id")).agg(
-        F.min("b").alias("leader"), F.min("common").alias("shared"))
+        F.min("b").alias("leader"), F.min_by("common", "b").alias("shared"))
     open_sets = distinct.select("id", "n").join(groups, "id", "left").join(
         followed, "id", "left").select(
         "id", "n", F.coalesce("component", "id").alias("linked"),
