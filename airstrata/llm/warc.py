@@ -22,13 +22,17 @@ BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 def sha1_base32(data: Column) -> Column:
     """SHA-1 in upper-case base32: 40 hex digits are 8 groups of 20 bits, 4 letters each."""
-    digits, letters = F.sha1(data), []
-    for group in range(8):
-        bits = F.conv(F.substring(digits, 5 * group + 1, 5), 16, 10).cast("int")
-        for shift in (15, 10, 5, 0):
-            place = F.shiftright(bits, shift).bitwiseAND(31) + 1
-            letters.append(F.substring(F.lit(BASE32), place, F.lit(1)))
-    return F.concat(*letters)
+    def letters(digits: Column) -> Column:
+        found = []
+        for group in range(8):
+            bits = F.conv(F.substring(digits, 5 * group + 1, 5), 16, 10).cast("int")
+            for shift in (15, 10, 5, 0):
+                place = F.shiftright(bits, shift).bitwiseAND(31) + 1
+                found.append(F.substring(F.lit(BASE32), place, F.lit(1)))
+        return F.concat(*found)
+
+    # Bound to a name by a one-element array, or each letter would hash the data again.
+    return F.transform(F.array(F.sha1(data)), letters)[0]
 
 
 def write_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url",
