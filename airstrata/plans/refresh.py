@@ -6,10 +6,10 @@ Keeping out-of-range winners is what lets a later merge stay correct: a newest v
 outside [0, 1000] must keep hiding older versions that arrive after it, and an hour that
 is in the future today becomes valid once as_of passes it.
 
-An upsert reads only the day partitions its batch touches, merges them with the batch
-by (location, hour) with the newest fetch winning, and rewrites only those partitions.
-Every touched day keeps at least the batch's own rows, so dynamic partition overwrite
-replaces all of them; replaying a batch changes nothing.
+An upsert appends its batch's newest versions to the days they belong to, and readers take
+the newest of the stored versions of each hour. Nothing stored is deleted or replaced, so a
+merge that is interrupted loses no hour, and replaying it changes no result.
+compact_versions() writes the newest versions alone into a new folder.
 """
 
 from __future__ import annotations
@@ -27,12 +27,7 @@ from airstrata.plans.analysis import rejected_readings
 from airstrata.plans.export import export_dashboard
 from airstrata.schemas import BRONZE_COLUMNS
 from airstrata.session import ensure_checkpoint_dir
-from airstrata.sources.sinks import (
-    path_exists,
-    register_layers,
-    write_layer,
-    write_partitions,
-)
+from airstrata.sources.sinks import register_layers, write_layer
 
 DAY = "day"
 
@@ -115,8 +110,18 @@ def store_versions(versions: DataFrame, path: str, row_bound: int | None = None)
 
 
 def read_versions(spark: SparkSession, path: str) -> DataFrame:
-    """The stored newest versions (bronze columns plus the day partition)."""
-    return spark.read.parquet(path)
+    """The newest stored version of each (location, hour): bronze columns plus the day.
+
+    The day follows from the hour; as one of the keys it lets filters on it prune the scan.
+    """
+    return latest_version(spark.read.parquet(path), [*layers.VERSION_KEYS, DAY],
+                          layers.VERSION_ORDER)
+
+
+def compact_versions(spark: SparkSession, path: str, target: str) -> None:
+    """Write a store's newest versions to `target`, a new folder, leaving out those that later
+    merges replaced. The old store stays as it is."""
+    write_layer(read_versions(spark, path), target, [DAY], mode="error")
 
 
 def silver_from_store(spark: SparkSession, path: str,
@@ -129,26 +134,13 @@ def silver_from_store(spark: SparkSession, path: str,
 def upsert_versions(spark: SparkSession, batch_bronze: DataFrame, path: str) -> DataFrame:
     """Merge a batch of bronze rows into the store; returns the touched days.
 
-    The batch's newest versions are computed once and pinned with a reliable
-    checkpoint. The touched days are at most the days of the archive's span, so they
-    are brought to the driver as literals and prune the read of the existing store.
+    The batch's newest versions are computed once and pinned with a reliable checkpoint.
     """
     ensure_checkpoint_dir(spark)
-    cols = [*BRONZE_COLUMNS, DAY]
-    incoming = with_day(layers.newest_versions(batch_bronze)).select(*cols).checkpoint(eager=True)
-    days = [r[DAY] for r in incoming.select(DAY).distinct().collect()]
-    if not days:
-        return spark.createDataFrame([], f"{DAY} date")
-    if path_exists(spark, path):
-        existing = read_versions(spark, path).where(F.col(DAY).isin(days)).select(*cols)
-        merged = latest_version(incoming.unionByName(existing), layers.VERSION_KEYS,
-                                layers.VERSION_ORDER)
-        # Pin the merged rows before overwriting the partitions they were read from.
-        merged = merged.checkpoint(eager=True)
-    else:
-        merged = incoming
-    write_partitions(merged, path, [DAY], row_bound=merged.count())
-    return spark.createDataFrame([(d,) for d in days], f"{DAY} date")
+    incoming = with_day(layers.newest_versions(batch_bronze)).select(*BRONZE_COLUMNS, DAY)
+    incoming = incoming.checkpoint(eager=True)
+    write_layer(incoming, path, [DAY], mode="append", row_bound=incoming.count())
+    return incoming.select(DAY).distinct()
 
 
 # ---------------------------------------------------------------- reference SQL

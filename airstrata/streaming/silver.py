@@ -18,7 +18,13 @@ from airstrata.functions.timeutil import as_of_datetime, as_of_literal
 from airstrata.operators.dedupe import latest_version
 from airstrata.operators.quality import ok_only, quality_flag
 from airstrata.plans import layers
-from airstrata.plans.refresh import DAY, silver_from_store, trend_days, upsert_versions
+from airstrata.plans.refresh import (
+    DAY,
+    read_versions,
+    silver_from_store,
+    trend_days,
+    upsert_versions,
+)
 from airstrata.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
 from airstrata.streaming.sources import run_available
 from airstrata.streaming.state import read_rollup, roll_days, upsert_and_roll
@@ -120,7 +126,7 @@ def read_gold_trend(spark: SparkSession, store: str, as_of: AsOf = None,
                     days: float = 7) -> DataFrame:
     """The trend for as_of, read from the store with partition pruning; always current
     even when only as_of has moved."""
-    versions = trend_days(spark.read.parquet(store), as_of, days)
+    versions = trend_days(read_versions(spark, store), as_of, days)
     silver = layers.silver_from_versions(versions.select(*BRONZE_COLUMNS), as_of)
     return layers.hourly_trend(silver, as_of, days)
 

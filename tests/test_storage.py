@@ -57,6 +57,39 @@ def test_merge_replay_changes_nothing(spark, scratch):
     assert same_multiset(before, refresh.read_versions(spark, store))
 
 
+def test_interrupted_merge_loses_nothing(spark, tmp_path):
+    store = tmp_path / "store"
+    bronze = layers.bronze(spark.read.parquet(f"{data_root()}/odd/air_snapshots.parquet"))
+    cut = bronze.agg(F.percentile_approx("fetched_at_utc", 0.5)).first()[0]
+    early = bronze.where(F.col("fetched_at_utc") < F.lit(cut))
+    late = bronze.where(F.col("fetched_at_utc") >= F.lit(cut))
+    refresh.upsert_versions(spark, early, str(store))
+    files = {f: f.read_bytes() for f in store.rglob("*.parquet")}
+    hours = refresh.read_versions(spark, str(store)).select(*layers.VERSION_KEYS).checkpoint()
+
+    # A merge that stopped midway has placed the files of some days only.
+    refresh.upsert_versions(spark, late.where("day(ts_utc) % 2 = 0"), str(store))
+    assert files and all(f.read_bytes() == content for f, content in files.items())
+    left = refresh.read_versions(spark, str(store)).select(*layers.VERSION_KEYS)
+    assert hours.join(left, list(layers.VERSION_KEYS), "left_anti").count() == 0
+
+    refresh.upsert_versions(spark, late, str(store))
+    whole = refresh.with_day(layers.newest_versions(bronze)).checkpoint()
+    assert same_multiset(refresh.read_versions(spark, str(store)).select(*whole.columns), whole)
+    refresh.compact_versions(spark, str(store), str(tmp_path / "compact"))
+    compact = spark.read.parquet(str(tmp_path / "compact")).select(*whole.columns)
+    assert same_multiset(compact, whole)
+
+
+def test_day_filters_prune_the_version_store(spark, tmp_path):
+    store = str(tmp_path / "store")
+    bronze = layers.bronze(spark.read.parquet(f"{data_root()}/odd/air_snapshots.parquet"))
+    refresh.upsert_versions(spark, bronze, store)
+    one_day = refresh.read_versions(spark, store).where("day = DATE'2026-09-12'")
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "day" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_write_raw_stores_each_file_once(spark, scratch):
     root = data_root() / "odd"
     out = jobs.write_raw(spark, str(root), archive_path=f"{scratch}/archive")
