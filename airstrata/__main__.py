@@ -1,5 +1,7 @@
 """Command line: python -m airstrata <command> ...
 
+  fetch        request the last two days of every listed location and archive the replies;
+               exits with 1 only if every location failed
   refresh      rebuild every layer and the dashboard export from an archive folder
   increment    merge snapshots from an archive folder into a version store and refresh
                the gold day rollups of the days they touch
@@ -11,8 +13,20 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import DataFrame, SparkSession
+
 from airstrata import jobs
+from airstrata.plans.fetch_run import fetch_run
+from airstrata.plans.refresh import full_refresh
 from airstrata.session import build_session
+from airstrata.sources.archive import read_archive
+from airstrata.sources.fetch import Transport, http_transport
+from airstrata.sources.tables import read_locations, read_raw_json, read_snapshots, spread_input
+from airstrata.streaming.silver import refresh_increment
+
+# How snapshots are stored: the air_snapshots table of a folder, the packed archive that
+# `fetch` writes, or one JSON file per snapshot.
+SNAPSHOT_READERS = {"table": read_snapshots, "packed": read_archive, "json": read_raw_json}
 
 
 def _reports() -> list[str]:
@@ -22,10 +36,20 @@ def _reports() -> list[str]:
     )
 
 
-def main(argv: list[str] | None = None) -> None:
+def _snapshots(spark: SparkSession, folder: str, form: str) -> DataFrame:
+    return spread_input(SNAPSHOT_READERS[form](spark, folder).drop("fetch_date"))
+
+
+def main(argv: list[str] | None = None, transport: Transport | None = None) -> int:
+    """Run one command and return its exit code. `transport` replaces HTTP for `fetch`."""
     parser = argparse.ArgumentParser(prog="python -m airstrata")
     sub = parser.add_subparsers(dest="command", required=True)
 
+    fetch = sub.add_parser("fetch", help="fetch every listed location into a packed archive")
+    fetch.add_argument("locations", help="folder with the air_locations table")
+    fetch.add_argument("archive")
+    fetch.add_argument("--url", required=True, help="address of the air-quality service")
+
     refresh = sub.add_parser("refresh", help="rebuild every layer from the raw snapshots")
     refresh.add_argument("archive")
     refresh.add_argument("out")
@@ -37,6 +61,10 @@ def main(argv: list[str] | None = None) -> None:
     inc.add_argument("gold")
     inc.add_argument("--as-of", default=None)
 
+    for command in (refresh, inc):
+        command.add_argument("--snapshots", choices=SNAPSHOT_READERS, default="table",
+                             help="how the archive stores its snapshots")
+
     rep = sub.add_parser("report", help="run one report and write it as Parquet")
     rep.add_argument("name", choices=_reports())
     rep.add_argument("archive")
@@ -45,13 +73,17 @@ def main(argv: list[str] | None = None) -> None:
 
     args = parser.parse_args(argv)
     spark = build_session()
+    if args.command == "fetch":
+        _, outcome = fetch_run(read_locations(spark, args.locations),
+                               transport or http_transport(args.url), args.archive)
+        run = outcome.first()
+        print(f"fetched {run.n_ok} location(s), {run.n_failed} failed")
+        return int(run.run_failed)
     if args.command == "refresh":
-        jobs.full_refresh(spark, args.archive, as_of=args.as_of, out=args.out).show()
+        snaps = _snapshots(spark, args.archive, args.snapshots)
+        full_refresh(spark, snaps, args.out, args.as_of).show()
     elif args.command == "increment":
-        from airstrata.sources.tables import read_snapshots, spread_input
-        from airstrata.streaming.silver import refresh_increment
-
-        snaps = spread_input(read_snapshots(spark, args.archive))
+        snaps = _snapshots(spark, args.archive, args.snapshots)
         days = refresh_increment(spark, snaps, args.store, args.gold, args.as_of)
         print(f"refreshed {days.count()} day(s)")
     else:
@@ -60,7 +92,8 @@ def main(argv: list[str] | None = None) -> None:
         options = {"as_of": args.as_of} if timed else {}
         report(spark, args.archive, **options).write.mode("overwrite").option(
             "compression", "zstd").parquet(args.out)
+    return 0
 
 
 if __name__ == "__main__":
-    main()
+    raise SystemExit(main())
