@@ -28,7 +28,7 @@ SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 #: Pieces remembered by a Python worker; beyond it the memory is emptied, results don't change.
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 1 << 16
 #: Byte b is written as the character with this number plus b: letters that stand for themselves.
 BYTE_OFFSET = 0x100
 BYTE_CHARS = {b: BYTE_OFFSET + b for b in range(256)}
