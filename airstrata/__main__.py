@@ -21,7 +21,7 @@ from airstrata.plans.refresh import full_refresh
 from airstrata.session import build_session
 from airstrata.sources.archive import read_archive
 from airstrata.sources.fetch import Transport, http_transport
-from airstrata.sources.tables import read_locations, read_raw_json, read_snapshots, spread_input
+from airstrata.sources.tables import read_locations, read_raw_json, read_snapshots
 from airstrata.streaming.silver import refresh_increment
 
 # How snapshots are stored: the air_snapshots table of a folder, the packed archive that
@@ -37,7 +37,7 @@ def _reports() -> list[str]:
 
 
 def _snapshots(spark: SparkSession, folder: str, form: str) -> DataFrame:
-    return spread_input(SNAPSHOT_READERS[form](spark, folder).drop("fetch_date"))
+    return SNAPSHOT_READERS[form](spark, folder).drop("fetch_date")
 
 
 def main(argv: list[str] | None = None, transport: Transport | None = None) -> int:

@@ -49,6 +49,35 @@ def naqi_pm25(c: Column | str) -> Column:
     )
 
 
+# Upper bounds of the first five bands of each pollutant's sub-index, in µg/m³.
+BAND_BOUNDS: dict[str, tuple[int, int, int, int, int]] = {
+    "pm2_5": (30, 60, 90, 120, 250),
+    "pm10": (50, 100, 250, 350, 430),
+    "no2": (40, 80, 180, 280, 400),
+    "so2": (40, 80, 380, 800, 1600),
+    "co": (1000, 2000, 10000, 17000, 34000),
+    "o3": (50, 100, 168, 208, 748),
+}
+
+
+def sub_index(pollutant: str) -> Column:
+    """Unrounded sub-index of a pollutant's column by its own bands; null stays null.
+
+    The last band levels off where that of PM2.5 does.
+    """
+    v = F.col(pollutant).cast("double")
+    a, b, c, d, e = BAND_BOUNDS[pollutant]
+    above = F.least((v - e) * 100.0 / (e - d), F.lit(25000.0 / 130))
+    return (
+        F.when(v <= a, v * 50.0 / a)
+        .when(v <= b, 50 + (v - a) * 50.0 / (b - a))
+        .when(v <= c, 100 + (v - b) * 100.0 / (c - b))
+        .when(v <= d, 200 + (v - c) * 100.0 / (d - c))
+        .when(v <= e, 300 + (v - d) * 100.0 / (e - d))
+        .when(v.isNotNull(), 400 + above)
+    )
+
+
 def naqi_category(index: Column | str) -> Column:
     """Category of an unrounded index; a null index reads Unknown."""
     i = F.col(index) if isinstance(index, str) else index

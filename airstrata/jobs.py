@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstrata.functions.timeutil import as_of_datetime, parse_utc
+from airstrata.operators.quality import SPIKE, isolated_spike
 from airstrata.plans import (
     analysis,
     archive,
@@ -23,16 +24,17 @@ from airstrata.plans import (
     export,
     fetchlog,
     layers,
+    outlook,
     refresh,
 )
 from airstrata.session import ensure_checkpoint_dir, scratch_path
 from airstrata.sources import archive as raw_archive
+from airstrata.sources.sinks import write_layer
 from airstrata.sources.tables import (
     read_fetch_attempts,
     read_locations,
     read_palette,
     read_snapshots,
-    spread_input,
 )
 from airstrata.streaming import bronze as bronze_stream
 from airstrata.streaming import fetch as fetch_stream
@@ -44,7 +46,7 @@ AsOf = str | dt.datetime | None
 
 def bronze_rows(spark: SparkSession, root: str) -> DataFrame:
     """Bronze built from the archived snapshots."""
-    return layers.bronze(spread_input(read_snapshots(spark, root)))
+    return layers.bronze(read_snapshots(spark, root))
 
 
 def silver_rows(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
@@ -52,9 +54,16 @@ def silver_rows(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame
     return layers.silver(bronze_rows(spark, root), as_of)
 
 
-def bronze_measurements(spark: SparkSession, root: str) -> DataFrame:
-    """Typed hourly rows of every snapshot, every version and copy kept."""
-    return bronze_rows(spark, root)
+def _stored(df: DataFrame, name: str, out: str | None, partition_by: str | None = None) -> DataFrame:
+    """Write a table as ZSTD Parquet to `out`, by default a new folder, and read it back."""
+    path = out or scratch_path(df.sparkSession, name)
+    write_layer(df, path, [partition_by] if partition_by else None)
+    return df.sparkSession.read.parquet(path)
+
+
+def bronze_measurements(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Typed hourly rows of every snapshot, every version and copy kept, as stored in `out`."""
+    return _stored(bronze_rows(spark, root), "bronze", out)
 
 
 def newest_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -62,24 +71,36 @@ def newest_versions(spark: SparkSession, root: str) -> DataFrame:
     return layers.newest_versions(bronze_rows(spark, root))
 
 
-def silver_measurements(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
-    """Cleaned, deduplicated, flagged hourly readings."""
-    return silver_rows(spark, root, as_of)
+def silver_measurements(spark: SparkSession, root: str, as_of: AsOf = None,
+                        out: str | None = None) -> DataFrame:
+    """Cleaned, deduplicated, flagged hourly readings, stored in `out` by UTC day."""
+    silver = refresh.with_day(silver_rows(spark, root, as_of))
+    return _stored(silver, "silver", out, refresh.DAY).drop(refresh.DAY)
 
 
-def gold_latest(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
-    """Newest OK reading per location with index and category."""
-    return layers.gold_latest(silver_rows(spark, root, as_of))
+def gold_latest(spark: SparkSession, root: str, as_of: AsOf = None,
+                out: str | None = None) -> DataFrame:
+    """Newest OK reading per location with index and category, as stored in `out`."""
+    return _stored(_latest(spark, root, as_of), "gold-latest", out)
 
 
-def gold_hourly_trend(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
-    """OK readings of the seven days before as_of."""
-    return layers.hourly_trend(silver_rows(spark, root, as_of), as_of)
+def gold_hourly_trend(spark: SparkSession, root: str, as_of: AsOf = None,
+                      out: str | None = None) -> DataFrame:
+    """OK readings of the seven days before as_of, as stored in `out`."""
+    return _stored(_trend(spark, root, as_of), "gold-hourly-trend", out)
+
 
+def gold_daily_summary(spark: SparkSession, root: str, as_of: AsOf = None,
+                       out: str | None = None) -> DataFrame:
+    """Daily index and PM2.5 summary per location and name, as stored in `out`."""
+    return _stored(layers.daily_summary(silver_rows(spark, root, as_of)), "gold-daily-summary", out)
 
-def gold_daily_summary(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
-    """Daily index and PM2.5 summary per location and name."""
-    return layers.daily_summary(silver_rows(spark, root, as_of))
+
+def spike_flags(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    """Silver's flags with isolated one-hour PM2.5 spikes marked as well."""
+    rules = {SPIKE: isolated_spike()}
+    return layers.silver(bronze_rows(spark, root), as_of, rules).select(
+        "city_slug", "ts_utc", "pm2_5", "quality_flag")
 
 
 # ---------------------------------------------------------------- dashboard
@@ -256,6 +277,17 @@ def city_day_completeness(spark: SparkSession, root: str, as_of: AsOf = None) ->
     return analysis.day_completeness(silver_rows(spark, root, as_of))
 
 
+def overall_naqi(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    """Index over all six pollutants per OK reading, with the pollutant responsible."""
+    return outlook.overall_index(silver_rows(spark, root, as_of))
+
+
+def pm25_forecast(spark: SparkSession, root: str, as_of: AsOf = None,
+                  start: str | None = None) -> DataFrame:
+    """Hourly PM2.5 expected in the week from `start`, by default as_of."""
+    return outlook.forecast_week(silver_rows(spark, root, as_of), start or as_of)
+
+
 def city_clusters(spark: SparkSession, root: str, as_of: AsOf = None,
                   k: int = 4) -> DataFrame:
     """Locations grouped by k-means over their hour-of-day PM2.5 profiles."""
@@ -275,9 +307,15 @@ def quality_audit(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFra
     return analysis.quality_audit(bronze_rows(spark, root), as_of)
 
 
-def rejected_readings(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
-    """Bronze rows that do not reach silver, with the reason."""
-    return analysis.rejected_readings(bronze_rows(spark, root), as_of)
+def rejected_readings(spark: SparkSession, root: str, as_of: AsOf = None,
+                      out: str | None = None) -> DataFrame:
+    """Bronze rows that do not reach silver, with the reason, as quarantined in `out`."""
+    return _stored(analysis.rejected_readings(bronze_rows(spark, root), as_of), "quarantine", out)
+
+
+def restated_days(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    """Daily PM2.5 as first published against today's figure."""
+    return outlook.restated_days(bronze_rows(spark, root), as_of)
 
 
 def long_measurements(spark: SparkSession, root: str) -> DataFrame:
@@ -313,9 +351,9 @@ def backfill_contribution(spark: SparkSession, root: str, as_of: AsOf = None) ->
 # ---------------------------------------------------------------- archive and fetch log
 
 
-def snapshot_shape_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Shape checks of each raw snapshot's hourly block."""
-    return archive.snapshot_shapes(read_snapshots(spark, root))
+def snapshot_shape_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Shape checks of each raw snapshot's hourly block, as stored in `out`."""
+    return _stored(archive.snapshot_shapes(read_snapshots(spark, root)), "snapshot-audit", out)
 
 
 def duplicate_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -343,6 +381,11 @@ def fetch_requests(spark: SparkSession, root: str) -> DataFrame:
     return fetchlog.fetch_requests(read_locations(spark, root))
 
 
+def backfill_requests(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    """Requests that fill the hours missing from the archive, for listed locations."""
+    return outlook.backfill_requests(read_locations(spark, root), bronze_rows(spark, root), as_of)
+
+
 def fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Outcome of every fetch run."""
     return fetchlog.fetch_outcomes(read_fetch_attempts(spark, root))
@@ -370,7 +413,7 @@ def full_refresh(spark: SparkSession, root: str, as_of: AsOf = None,
                  out: str | None = None) -> DataFrame:
     """Rebuild and publish every layer from the raw snapshots; row count per layer."""
     target = out or scratch_path(spark, "refresh")
-    snapshots = spread_input(read_snapshots(spark, root))
+    snapshots = read_snapshots(spark, root)
     return refresh.full_refresh(spark, snapshots, target, as_of)
 
 
@@ -388,7 +431,7 @@ def silver_upsert_batch(spark: SparkSession, root: str, as_of: AsOf = None,
     """Store silver from snapshots fetched before `cutoff` (by default a day before as_of),
     merge all later snapshots into it by (location, hour), and return the stored silver."""
     target = store or scratch_path(spark, "silver-store")
-    snapshots = spread_input(read_snapshots(spark, root))
+    snapshots = read_snapshots(spark, root)
     fetched = parse_utc("fetched_at_utc", "fetch time")
     day_before = as_of_datetime(as_of) - dt.timedelta(days=1)
     cut = F.lit(cutoff or str(day_before)).cast("timestamp_ntz")

@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions.naqi import naqi_category, naqi_pm25
@@ -32,10 +32,8 @@ from airstrata.operators.quality import (
     trailing_window,
 )
 from airstrata.schemas import (
-    BRONZE_COLUMNS,
     DAILY_SUMMARY_COLUMNS,
     ENVELOPE_FIELDS,
-    GOLD_LATEST_COLUMNS,
     GOLD_POLLUTANT_ORDER,
     HOURLY_TREND_COLUMNS,
     POLLUTANT_FIELDS,
@@ -50,6 +48,8 @@ VERSION_ORDER = ("fetched_at_utc", "filename")
 def bronze(snapshots: DataFrame, pollutants: Mapping[str, str] = POLLUTANT_FIELDS) -> DataFrame:
     """Snapshots to typed hourly rows with lineage; no filtering, no deduplication.
 
+    `pollutants` maps the payload's hourly fields to column names; added entries are carried on
+    into silver and the latest readings.
     Malformed hour or fetch-time text fails the job rather than turning into nulls.
     The fetch time is parsed once per snapshot, before the rows are multiplied.
     """
@@ -58,10 +58,8 @@ def bronze(snapshots: DataFrame, pollutants: Mapping[str, str] = POLLUTANT_FIELD
     )
     keep = [*ENVELOPE_FIELDS, "fetched_at_utc", "source", "filename"]
     rows = explode_hourly(projected, ["ts_text", *pollutants.values()], keep)
-    return rows.select(*[
-        parse_utc("ts_text", "hour").alias(c) if c == "ts_utc" else F.col(c)
-        for c in BRONZE_COLUMNS
-    ])
+    return rows.select(*ENVELOPE_FIELDS, parse_utc("ts_text", "hour").alias("ts_utc"),
+                       *pollutants.values(), "fetched_at_utc", "source", "filename")
 
 
 def newest_versions(bronze_rows: DataFrame) -> DataFrame:
@@ -74,21 +72,25 @@ def newest_versions(bronze_rows: DataFrame) -> DataFrame:
     return latest_version(candidates, VERSION_KEYS, VERSION_ORDER)
 
 
-def silver_from_versions(versions: DataFrame, as_of: str | dt.datetime | None) -> DataFrame:
+def silver_from_versions(versions: DataFrame, as_of: str | dt.datetime | None,
+                         added_rules: Mapping[str, Column] | None = None) -> DataFrame:
     """Silver rows from newest versions: hours up to as_of, PM2.5 in range, flagged."""
-    kept = plausible_range(drop_future(versions, as_of))
-    return kept.withColumn("quality_flag", quality_flag()).select(*SILVER_COLUMNS)
+    kept = plausible_range(drop_future(versions, as_of)).drop("source", "filename", "day")
+    return kept.withColumn("quality_flag", quality_flag(added_rules=added_rules))
 
 
-def silver(bronze_rows: DataFrame, as_of: str | dt.datetime | None = None) -> DataFrame:
+def silver(bronze_rows: DataFrame, as_of: str | dt.datetime | None = None,
+           added_rules: Mapping[str, Column] | None = None) -> DataFrame:
     """Clean, deduplicate and flag: the newest version per (location, hour).
 
+    `added_rules` maps further quality flags to conditions on silver rows. Rows so flagged stay
+    in silver; gold tables take OK rows only.
     The as_of filter is on a grouping key, so Catalyst applies it before the shuffle.
     as_of None means now.
     """
     candidates = drop_future(drop_missing(bronze_rows), as_of)
     versions = latest_version(candidates, VERSION_KEYS, VERSION_ORDER)
-    return silver_from_versions(versions, as_of)
+    return silver_from_versions(versions, as_of, added_rules)
 
 
 def with_index(df: DataFrame) -> DataFrame:
@@ -98,14 +100,15 @@ def with_index(df: DataFrame) -> DataFrame:
 
 def gold_latest(silver_rows: DataFrame) -> DataFrame:
     """Newest OK reading per location however old: rounded pollutants, index, category."""
-    latest = latest_per_key(ok_only(silver_rows).drop("quality_flag"), "city_slug", "ts_utc")
+    latest = latest_per_key(ok_only(silver_rows).drop("quality_flag", "day"), "city_slug", "ts_utc")
     index = naqi_pm25("pm2_5")
-    out = {p: round_half_away(p, 1) for p in GOLD_POLLUTANT_ORDER}
-    out["naqi_pm25"] = round_half_away(index, 0)
-    out["category"] = naqi_category(index)
-    return latest.select(*[
-        out[c].alias(c) if c in out else F.col(c) for c in GOLD_LATEST_COLUMNS
-    ])
+    added = [c for c in latest.columns if c not in SILVER_COLUMNS]
+    return latest.select(
+        *ENVELOPE_FIELDS, "ts_utc",
+        *[round_half_away(p, 1).alias(p) for p in (*GOLD_POLLUTANT_ORDER, *added)],
+        round_half_away(index, 0).alias("naqi_pm25"),
+        naqi_category(index).alias("category"),
+    )
 
 
 def hourly_trend(silver_rows: DataFrame, as_of: str | dt.datetime | None = None,

@@ -77,9 +77,7 @@ def full_refresh(spark: SparkSession, snapshots: DataFrame, out: str,
         write_layer(archive_plans.snapshot_shapes(snapshots), f"{out}/snapshot_audit")
         write_layer(rejected_readings(bronze, as_of), f"{out}/quarantine")
 
-    # Silver has at most one row per bronze row: a known bound for the write.
-    write_layer(with_day(layers.silver(bronze, as_of)), paths["silver"], [DAY],
-                row_bound=bronze.count())
+    write_layer(with_day(layers.silver(bronze, as_of)), paths["silver"], [DAY])
     silver = spark.read.parquet(paths["silver"])
 
     write_layer(layers.gold_latest(silver), paths["gold_latest"])
@@ -104,9 +102,9 @@ def silver_row_count(spark: SparkSession, silver_path: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental silver
 
 
-def store_versions(versions: DataFrame, path: str, row_bound: int | None = None) -> None:
+def store_versions(versions: DataFrame, path: str) -> None:
     """Write a newest-version store from scratch, partitioned by UTC day."""
-    write_layer(with_day(versions), path, [DAY], row_bound=row_bound)
+    write_layer(with_day(versions), path, [DAY])
 
 
 def read_versions(spark: SparkSession, path: str) -> DataFrame:
@@ -139,7 +137,7 @@ def upsert_versions(spark: SparkSession, batch_bronze: DataFrame, path: str) ->
     ensure_checkpoint_dir(spark)
     incoming = with_day(layers.newest_versions(batch_bronze)).select(*BRONZE_COLUMNS, DAY)
     incoming = incoming.checkpoint(eager=True)
-    write_layer(incoming, path, [DAY], mode="append", row_bound=incoming.count())
+    write_layer(incoming, path, [DAY], mode="append")
     return incoming.select(DAY).distinct()
 
 

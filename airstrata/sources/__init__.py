@@ -8,7 +8,6 @@ from airstrata.sources.tables import (
     read_raw_json,
     read_snapshots,
     read_table,
-    spread_input,
 )
 
 __all__ = [
@@ -19,5 +18,4 @@ __all__ = [
     "read_raw_json",
     "read_snapshots",
     "read_table",
-    "spread_input",
 ]

@@ -2,45 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# JSON payloads up to this many records are written as one file; larger ones as
-# ordered parts whose concatenation in name order is the array.
-SINGLE_FILE_MAX_RECORDS = 2_000_000
-
-# Partitioned writes whose row count is known to be at most this are spread by a plain
-# hash of the partition columns; larger or unknown ones are rebalanced by AQE.
-SMALL_WRITE_ROWS = 5_000_000
-
-
-def spread_for_partitioned_write(df: DataFrame, partition_by: Sequence[str],
-                                 row_bound: int | None = None) -> DataFrame:
-    """Group rows by partition value before a partitioned write, one file per value.
-
-    With a known small row count, a hash repartition keeps every core writing (AQE
-    would coalesce small data into a single task that creates every file in turn).
-    Otherwise the rebalance hint lets AQE merge small partition values and split
-    values too large for one task.
-    """
-    if row_bound is not None and row_bound <= SMALL_WRITE_ROWS:
-        tasks = df.sparkSession.sparkContext.defaultParallelism
-        return df.repartition(tasks, *partition_by)
-    return df.hint("rebalance", *partition_by)
-
-
 def write_layer(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
-                mode: str = "overwrite", row_bound: int | None = None) -> None:
+                mode: str = "overwrite") -> None:
     """Write a layer as ZSTD Parquet, optionally partitioned (e.g. silver by day).
 
+    Rows are first brought together by partition value, so that a value gets few files; values
+    too large for one task are split.
     `mode='overwrite'` replaces the whole layer, whatever the session's partition overwrite
     mode; write_partitions() replaces single partitions.
-    `row_bound`, when known, is an upper bound on the rows written.
     """
     if partition_by:
-        df = spread_for_partitioned_write(df, partition_by, row_bound)
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).option("compression", "zstd").option(
         "partitionOverwriteMode", "static")
     if partition_by:
@@ -48,15 +26,14 @@ def write_layer(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     writer.parquet(path)
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
-                     row_bound: int | None = None) -> None:
+def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions present in df (dynamic partition overwrite).
 
     Partitions with no rows in df are left alone, so a caller that must empty a
     partition has to handle it explicitly.
     """
     (
-        spread_for_partitioned_write(df, partition_by, row_bound)
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("compression", "zstd")
         .option("partitionOverwriteMode", "dynamic")
@@ -94,27 +71,37 @@ def to_json_record(columns: Sequence[str]):
 
 
 def write_json_array(records: DataFrame, path: str, count: int, start: int = 0,
-                     record: str = "record", position: str = "position",
-                     single_file_max: int = SINGLE_FILE_MAX_RECORDS) -> None:
-    """Write `count` records (JSON text) as one JSON array ordered by `position`.
+                     record: str = "record", position: str = "position") -> None:
+    """Write `count` records (JSON text) as one file holding one JSON array.
 
     `records` must already be laid out in position order: partitions holding
     consecutive positions, in partition order (as operators.ordering.positioned leaves
-    them). Lines are decorated in place: the first opens the array, each ends with a
-    comma except the last, which closes it. Part files in name order form the array;
-    payloads up to `single_file_max` records are written as a single file.
+    them). A file has one writer, which streams the partitions one after the other; its memory
+    does not grow with their number. The file replaces an earlier one when it is complete.
     """
     if count == 0:
-        empty = records.sparkSession.createDataFrame([("[]",)], "value string")
-        empty.coalesce(1).write.mode("overwrite").text(path)
-        return
-    p = F.col(position)
-    line = F.concat(
-        F.when(p == F.lit(start), F.lit("[")).otherwise(F.lit("")),
-        F.col(record),
-        F.when(p == F.lit(start + count - 1), F.lit("]")).otherwise(F.lit(",")),
-    )
-    lines = records.select(line.alias("value"))
-    if count <= single_file_max:
-        lines = lines.coalesce(1)
-    lines.write.mode("overwrite").text(path)
+        lines = records.sparkSession.createDataFrame([("[]",)], "value string")
+    else:
+        p = F.col(position)
+        lines = records.select(F.concat(
+            F.when(p == F.lit(start), F.lit("[")).otherwise(F.lit("")),
+            F.col(record),
+            F.when(p == F.lit(start + count - 1), F.lit("]")).otherwise(F.lit(",")),
+        ).alias("value"))
+    parts = f"{path}.{uuid.uuid4().hex}"
+    lines.coalesce(1).write.text(parts)
+    _move_only_part(records.sparkSession, parts, path)
+
+
+def _move_only_part(spark: SparkSession, folder: str, path: str) -> None:
+    """Rename the one part file of a folder just written to `path`; remove the folder."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop = jvm.org.apache.hadoop.fs
+    source = hadoop.Path(folder)
+    part, = source.getFileSystem(conf).globStatus(hadoop.Path(f"{folder}/part-*"))
+    options = getattr(hadoop, "Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(options, 1)
+    overwrite[0] = options.OVERWRITE
+    files = hadoop.FileContext.getFileContext(source.getFileSystem(conf).getUri(), conf)
+    files.rename(part.getPath(), hadoop.Path(path), overwrite)
+    source.getFileSystem(conf).delete(source, True)

@@ -70,18 +70,3 @@ def read_raw_json(spark: SparkSession, path: str, multiline: bool = True) -> Dat
         .json(path)
     )
     return df.select(F.col("_metadata.file_path").alias("filename"), *SNAPSHOT_SCHEMA.fieldNames())
-
-
-def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A large archive already arrives in thousands of splits and is left alone. A table
-    stored as one big row group arrives as a single split; snapshot rows expand 48 to
-    2,208 times when flattened, so redistributing the few compact input rows first is
-    far cheaper than running the whole expansion in one task.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

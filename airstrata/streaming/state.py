@@ -27,15 +27,14 @@ def touched_versions(spark: SparkSession, store: str, days: DataFrame) -> DataFr
     return read_versions(spark, store).where(F.col(DAY).isin(wanted))
 
 
-def rewrite_days(rows: DataFrame, days: DataFrame, path: str,
-                 row_bound: int | None = None) -> None:
+def rewrite_days(rows: DataFrame, days: DataFrame, path: str) -> None:
     """Replace the partitions of `days` in a day-partitioned rollup with `rows`, plus
-    one tombstone per day. `row_bound`, when known, bounds the rows written."""
+    one tombstone per day."""
     tombstones = days.select(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields if f.name != DAY],
         F.col(DAY),
     )
-    write_partitions(rows.unionByName(tombstones), path, [DAY], row_bound=row_bound)
+    write_partitions(rows.unionByName(tombstones), path, [DAY])
 
 
 def read_rollup(spark: SparkSession, path: str) -> DataFrame | None:
@@ -56,10 +55,8 @@ def roll_days(spark: SparkSession, store: str, days: DataFrame,
     """
     versions = touched_versions(spark, store, days).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # A rollup has at most one row per stored version, plus one tombstone per day.
-        bound = versions.count() + days.count()
         for path, build in rollups.items():
-            rewrite_days(build(versions), days, path, row_bound=bound)
+            rewrite_days(build(versions), days, path)
     finally:
         versions.unpersist()
 
