@@ -8,17 +8,25 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+def by_partition_value(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring rows together by partition value, so that a value gets one file.
+
+    The number of tasks is the session's shuffle partitions at every size: creating the files
+    takes longer than moving small rows, so small data should not end up in one task.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, *partition_by)
+
+
 def write_layer(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
                 mode: str = "overwrite") -> None:
     """Write a layer as ZSTD Parquet, optionally partitioned (e.g. silver by day).
 
-    Rows are first brought together by partition value, so that a value gets few files; values
-    too large for one task are split.
     `mode='overwrite'` replaces the whole layer, whatever the session's partition overwrite
     mode; write_partitions() replaces single partitions.
     """
     if partition_by:
-        df = df.hint("rebalance", *partition_by)
+        df = by_partition_value(df, partition_by)
     writer = df.write.mode(mode).option("compression", "zstd").option(
         "partitionOverwriteMode", "static")
     if partition_by:
@@ -33,7 +41,7 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> N
     partition has to handle it explicitly.
     """
     (
-        df.hint("rebalance", *partition_by)
+        by_partition_value(df, partition_by)
         .write.mode("overwrite")
         .option("compression", "zstd")
         .option("partitionOverwriteMode", "dynamic")
