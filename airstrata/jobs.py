@@ -27,6 +27,7 @@ from airstrata.plans import (
     outlook,
     refresh,
 )
+from airstrata.schemas import POLLUTANT_FIELDS
 from airstrata.session import ensure_checkpoint_dir, scratch_path
 from airstrata.sources import archive as raw_archive
 from airstrata.sources.sinks import write_layer
@@ -54,6 +55,16 @@ def silver_rows(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame
     return layers.silver(bronze_rows(spark, root), as_of)
 
 
+def pm25_rows(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    """Silver with PM2.5 and PM10 only, for reports that need no other pollutant.
+
+    The other hourly arrays are not read, and choosing the newest versions moves fewer columns.
+    """
+    particles = {field: name for field, name in POLLUTANT_FIELDS.items() if name in ("pm2_5", "pm10")}
+    bronze = layers.bronze(read_snapshots(spark, root), particles)
+    return layers.silver(bronze.drop("state", "latitude", "longitude", "source"), as_of)
+
+
 def _stored(df: DataFrame, name: str, out: str | None, partition_by: str | None = None) -> DataFrame:
     """Write a table as ZSTD Parquet to `out`, by default a new folder, and read it back."""
     path = out or scratch_path(df.sparkSession, name)
@@ -93,7 +104,7 @@ def gold_hourly_trend(spark: SparkSession, root: str, as_of: AsOf = None,
 def gold_daily_summary(spark: SparkSession, root: str, as_of: AsOf = None,
                        out: str | None = None) -> DataFrame:
     """Daily index and PM2.5 summary per location and name, as stored in `out`."""
-    return _stored(layers.daily_summary(silver_rows(spark, root, as_of)), "gold-daily-summary", out)
+    return _stored(layers.daily_summary(pm25_rows(spark, root, as_of)), "gold-daily-summary", out)
 
 
 def spike_flags(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
@@ -111,7 +122,7 @@ def _latest(spark: SparkSession, root: str, as_of: AsOf) -> DataFrame:
 
 
 def _trend(spark: SparkSession, root: str, as_of: AsOf) -> DataFrame:
-    return layers.hourly_trend(silver_rows(spark, root, as_of), as_of)
+    return layers.hourly_trend(pm25_rows(spark, root, as_of), as_of)
 
 
 def rank_cities(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
@@ -188,17 +199,17 @@ def period_comparison(spark: SparkSession, root: str, as_of: AsOf = None,
                       start: str | None = None) -> DataFrame:
     """Event week against the two weeks before, per location."""
     begin = start or str(as_of_datetime(as_of) - dt.timedelta(days=7))
-    return analysis.compare_periods(silver_rows(spark, root, as_of), begin)
+    return analysis.compare_periods(pm25_rows(spark, root, as_of), begin)
 
 
 def trailing_city_average(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """30-day mean PM2.5 per stored city name, highest first."""
-    return analysis.trailing_average(silver_rows(spark, root, as_of), as_of, 30)
+    return analysis.trailing_average(pm25_rows(spark, root, as_of), as_of, 30)
 
 
 def city_stability(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Locations ranked per year by PM2.5 standard deviation."""
-    return analysis.stability(silver_rows(spark, root, as_of))
+    return analysis.stability(pm25_rows(spark, root, as_of))
 
 
 def pollutant_correlation(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
@@ -208,32 +219,32 @@ def pollutant_correlation(spark: SparkSession, root: str, as_of: AsOf = None) ->
 
 def diurnal_profile(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Mean PM2.5 by hour of day per location."""
-    return analysis.diurnal_profile(silver_rows(spark, root, as_of))
+    return analysis.diurnal_profile(pm25_rows(spark, root, as_of))
 
 
 def rolling_24h_pm25(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Trailing 24-hour mean PM2.5 at every OK reading."""
-    return analysis.rolling_mean_24h(silver_rows(spark, root, as_of))
+    return analysis.rolling_mean_24h(pm25_rows(spark, root, as_of))
 
 
 def naqi_24h(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Index of the trailing 24-hour PM2.5 mean at every OK reading."""
-    return analysis.naqi_24h(silver_rows(spark, root, as_of))
+    return analysis.naqi_24h(pm25_rows(spark, root, as_of))
 
 
 def monthly_city_summary(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Monthly PM2.5 and index summary per location."""
-    return analysis.monthly_summary(silver_rows(spark, root, as_of))
+    return analysis.monthly_summary(pm25_rows(spark, root, as_of))
 
 
 def category_hours_monthly(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Hours per index category, location and month."""
-    return analysis.category_hours_monthly(silver_rows(spark, root, as_of))
+    return analysis.category_hours_monthly(pm25_rows(spark, root, as_of))
 
 
 def daily_city_rank(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Daily ranking of locations by mean index."""
-    return analysis.daily_rank(silver_rows(spark, root, as_of))
+    return analysis.daily_rank(pm25_rows(spark, root, as_of))
 
 
 def state_daily_summary(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
@@ -254,27 +265,27 @@ def pollutant_daily_stats(spark: SparkSession, root: str, as_of: AsOf = None) ->
 def worst_hours_topk(spark: SparkSession, root: str, as_of: AsOf = None,
                      k: int = 10) -> DataFrame:
     """The k highest-PM2.5 OK hours of each location."""
-    return analysis.worst_hours(silver_rows(spark, root, as_of), k)
+    return analysis.worst_hours(pm25_rows(spark, root, as_of), k)
 
 
 def pm25_percentiles(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Approximate PM2.5 percentiles per location."""
-    return analysis.pm25_percentiles(silver_rows(spark, root, as_of))
+    return analysis.pm25_percentiles(pm25_rows(spark, root, as_of))
 
 
 def pollution_episodes(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Runs of consecutive Poor-or-worse hours per location."""
-    return analysis.pollution_episodes(silver_rows(spark, root, as_of))
+    return analysis.pollution_episodes(pm25_rows(spark, root, as_of))
 
 
 def hourly_coverage_gaps(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Runs of missing hours in each location's silver series."""
-    return analysis.coverage_gaps(silver_rows(spark, root, as_of))
+    return analysis.coverage_gaps(pm25_rows(spark, root, as_of))
 
 
 def city_day_completeness(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Hours present per location and UTC day."""
-    return analysis.day_completeness(silver_rows(spark, root, as_of))
+    return analysis.day_completeness(pm25_rows(spark, root, as_of))
 
 
 def overall_naqi(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
@@ -285,7 +296,7 @@ def overall_naqi(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFram
 def pm25_forecast(spark: SparkSession, root: str, as_of: AsOf = None,
                   start: str | None = None) -> DataFrame:
     """Hourly PM2.5 expected in the week from `start`, by default as_of."""
-    return outlook.forecast_week(silver_rows(spark, root, as_of), start or as_of)
+    return outlook.forecast_week(pm25_rows(spark, root, as_of), start or as_of)
 
 
 def city_clusters(spark: SparkSession, root: str, as_of: AsOf = None,

@@ -100,3 +100,11 @@ def test_forecast_covers_the_week_and_beats_last_weeks_values(spark, folder):
         JOIN ok_readings e ON e.city_slug = r.city_slug AND e.ts_utc = r.ts_utc - INTERVAL 168 HOURS
     """).first()
     assert new is None or new <= old
+
+
+def test_pm25_reports_read_and_shuffle_only_particles(spark):
+    report = jobs.diurnal_profile(spark, str(data_root() / "odd"), AS_OF)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "pm2_5" in plan
+    for unused in ("ozone", "carbon_monoxide", "latitude", "state"):
+        assert unused not in plan.split("ReadSchema")[-1].split("\n")[0]
