@@ -77,7 +77,7 @@ def archive_pages(spark: SparkSession, folder: str, out: str | None = None) -> D
     warc.write_pages(_table(spark, folder, "pages"), path)
     records = warc.read_records(spark, path)
     response = F.col("record_type") == "response"
-    page = F.regexp_extract("record_id", r"(-?\d+)$", 1).cast("long")
+    page = F.regexp_extract("record_id", r"(-?\d+)$", 1).try_cast("long")  # none: a null id
     return records.select(
         page.alias("page_id"),
         F.when(response, F.octet_length("payload")).otherwise(F.col("http_length"))

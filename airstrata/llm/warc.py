@@ -41,24 +41,27 @@ def write_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col: s
 
     Of pages with equal payloads, the one with the largest id is a response; the others are
     revisits that refer to it and carry no payload, only its length and digest. A null html is
-    an empty payload, a null url an empty one. Repeated rows with the largest id are all
-    responses. An empty table writes no records.
+    an empty payload, a null url an empty one. A null id gives the record ID `urn:page:` with
+    nothing after it, and counts as smaller than all others. Repeated rows with the largest id
+    are all responses. An empty table writes no records.
     """
     payload = F.coalesce(F.col(html_col), F.lit(""))
     url = F.regexp_replace(F.coalesce(F.col(url_col), F.lit("")), r"\s", "%20")
     rows = pages.select(F.col(id_col).cast("long").alias("id"), url.alias("url"),
                         payload.alias("payload"), sha1_base32(payload).alias("digest"))
     first = rows.groupBy("digest").agg(F.max("id").alias("response"))
-    rows = rows.join(first, "digest").withColumn("revisit", F.col("id") != F.col("response"))
+    rows = rows.join(first, "digest").withColumn(
+        "revisit", ~F.col("id").eqNullSafe(F.col("response")))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
                           "Content-Length: "), F.octet_length("payload"), F.lit(END))
     block = F.concat(http, F.when(F.col("revisit"), "").otherwise(F.col("payload")))
     refers = F.concat(F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/"
                             "identical-payload-digest\r\nWARC-Refers-To: <urn:page:"),
-                      F.col("response"), F.lit(">\r\n"))
+                      F.col("response"), F.lit(">\r\n"))  # a revisit's response has an id
     record = F.concat(
         F.lit(f"{MAGIC}WARC-Type: "), F.when(F.col("revisit"), "revisit").otherwise("response"),
-        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.col("id"), F.lit(">\r\nWARC-Target-URI: "),
+        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("id").cast("string"), F.lit("")),
+        F.lit(">\r\nWARC-Target-URI: "),
         F.col("url"), F.lit(f"\r\nWARC-Date: {written_at}\r\nWARC-Payload-Digest: sha1:"),
         F.col("digest"), F.lit("\r\n"), F.when(F.col("revisit"), refers).otherwise(""),
         F.lit("Content-Type: application/http; msgtype=response\r\nContent-Length: "),

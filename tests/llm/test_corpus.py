@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from airstrata.llm import language_id, license_scan, source_mixing, vector_search, warc
+from airstrata.llm import jobs, language_id, license_scan, source_mixing, vector_search, warc
 
 
 def test_largest_products_match_brute_force(spark):
@@ -91,3 +91,13 @@ def test_archives_give_back_payloads_that_hold_version_lines(spark, scratch):
         assert record.refers_to == (f"urn:page:{number + 1}" if revisit else None)
     warc.write_pages(pages.limit(0), f"{scratch}/none")
     assert warc.read_records(spark, f"{scratch}/none").count() == 0
+
+
+def test_pages_without_an_id_keep_their_records_and_those_behind_them(spark, scratch):
+    rows = [(None, "u", "first"), (1, "u", "a"), (None, "u", "a"), (2, "u", "b"), (None, "u", "first")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1).write.parquet(
+        f"{scratch}/pages.parquet")
+    found = jobs.archive_pages(spark, scratch, f"{scratch}/w").collect()
+    assert sorted((r.page_id or 0, r.payload_bytes, r.record_type, r.refers_to) for r in found) == [
+        (0, 1, "revisit", 1), (0, 5, "response", None), (0, 5, "response", None),
+        (1, 1, "response", None), (2, 1, "response", None)]
