@@ -1,6 +1,7 @@
 """Licence notices in texts, found by a trained paragraph classifier.
 
-Paragraphs are lines. A multinomial logistic regression over word pairs and single words
+Paragraphs are lines; long ones are scored in overlapping windows, so that the words around a
+notice don't outweigh it. A multinomial logistic regression over word pairs and single words
 tells licence families, notices of unknown licences and ordinary text apart. It is trained
 here on notices put together from templates and on a bounded sample of ordinary paragraphs.
 The family's probability must pass a threshold set on notices left out of training; a match
@@ -64,6 +65,10 @@ LOOKALIKES = ["The driving license was renewed under the old rules in version tw
               "Seats are reserved for the general and the foundation",
               "They released the second version of the song to the public",
               "A person may use this form or any other form of notice"]
+#: Words of licences, whose surroundings are looked at on their own. MIT isn't one: it is German
+#: for "with", and notices that name it hold another of these.
+CUE_WORDS = {"license", "licence", "licensed", "licenced", "spdx", "copyright", "bsd", "gpl",
+             "lgpl", "agpl", "mpl", "apache", "gnu", "mozilla"}
 WORD = re.compile(r"[a-z0-9]+").findall
 PASS_SHARE = 0.98  # of left-out notices that the threshold lets through
 
@@ -82,6 +87,28 @@ def terms(paragraph: str) -> set[str]:
     return {*words, *map(" ".join, zip(words, words[1:]))}
 
 
+#: Words two neighbouring windows share, so that one of them holds each notice whole; and the
+#: words of a window. Notices of a few words are also looked at with NEAR words on either side.
+OVERLAP = max(len(WORD(text.lower())) for _, text in notices())
+WINDOW = OVERLAP + 12
+NEAR = 6
+
+
+def windows(paragraph: str) -> list[tuple[int, str]]:
+    """First word and text of each window: the whole of a short paragraph, and the surroundings
+    of words of licences."""
+    places = [word.span() for word in re.finditer("[A-Za-z0-9]+", paragraph)]
+    last = len(places) - WINDOW
+    found = [(0, paragraph)] if last <= 0 else [
+        (first, paragraph[places[first][0]: places[first + WINDOW - 1][1]])
+        for first in [*range(0, last, WINDOW - OVERLAP), last]]
+    for number, (start, stop) in enumerate(places if len(places) > 2 * NEAR else []):
+        if paragraph[start:stop].lower() in CUE_WORDS:
+            first, end = max(0, number - NEAR), min(len(places), number + NEAR + 1)
+            found.append((first, paragraph[places[first][0]: places[end - 1][1]]))
+    return found
+
+
 @dataclass
 class LicenceModel:
     """Sparse weights per term and class, the threshold, and the terms of each template."""
@@ -115,6 +142,23 @@ class LicenceModel:
                     default=0.0)
         return family, float(chances[best]), close, family != UNKNOWN and close >= 0.8
 
+    def find(self, paragraph: str) -> list[tuple[str, str, float, float, bool]]:
+        """Text and classification of each notice, from the window that shows it best.
+
+        Windows that share words show the same notice, unless both are confirmed as different
+        families.
+        """
+        if terms(paragraph).isdisjoint(self.cues):
+            return []
+        hits = [(first, text, *notice) for first, text in windows(paragraph)
+                if (notice := self.classify(text))]
+        best: list[tuple] = []
+        for hit in sorted(hits, key=lambda hit: (hit[5], hit[2] != UNKNOWN, hit[3]), reverse=True):
+            if not any(abs(hit[0] - other[0]) < WINDOW
+                       and not (hit[5] and other[5] and hit[2] != other[2]) for other in best):
+                best.append(hit)
+        return [hit[1:] for hit in sorted(best, key=lambda hit: hit[0])]
+
     @property
     def cues(self) -> set[str]:
         """Word pairs of notices: without any of them a paragraph is ordinary."""
@@ -129,11 +173,12 @@ def train(ordinary: list[str], steps: int = 300, seed: int = 7) -> LicenceModel:
     fixed = notices()
     around = [WORD(text.lower()) for text in ordinary if text] or [["text"]]
     samples = []
-    for family, text in fixed * 3:  # also with words missing, or inside an ordinary paragraph
+    for family, text in fixed * 6:  # also with words missing, or inside an ordinary paragraph
         words = [w for w in WORD(text.lower()) if rng.random() > 0.05]
-        other = around[rng.integers(len(around))][: rng.integers(0, 12)]
-        samples.append((family, " ".join([*words, *other])))
-    samples += fixed + [(ORDINARY, " ".join(words)) for words in around]
+        other = around[rng.integers(len(around))][: rng.integers(0, max(12, WINDOW - len(words)))]
+        before = rng.integers(0, len(other) + 1)
+        samples.append((family, " ".join([*other[:before], *words, *other[before:]])))
+    samples += fixed + [(ORDINARY, " ".join(words[:WINDOW])) for words in around]
     samples += [(ORDINARY, text) for text in LOOKALIKES] * 5
     held = rng.random(len(samples)) < 0.2
     classes = sorted({family for family, _ in samples})
@@ -168,7 +213,8 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                   sample: int = 2000) -> DataFrame:
     """Every licence notice in every paragraph (line) of whole texts.
 
-    Returns a row per notice: the id, paragraph (from 0), notice (the line), family
+    Returns a row per notice: the id, paragraph (from 0), notice (the line, or
+    the window of it that shows the notice best), family
     ('unknown' for licences outside the known families), probability, template_share (of the
     closest template's terms) and confirmed. About `sample` rows, by a hash of the id, give the
     ordinary paragraphs for training. Texts without notices, null and empty ones give no rows;
@@ -186,12 +232,12 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         train([text for text in ordinary if not cue.search(text)]))
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        classify = shared.value.classify
+        find = shared.value.find
         for batch in batches:
-            found = [(doc, number, paragraph, *notice)
+            found = [(doc, number, *notice)
                      for doc, text in zip(batch["id"], batch["text"])
                      for number, paragraph in enumerate(text.split("\n"))
-                     if (notice := classify(paragraph))]
+                     for notice in find(paragraph)]
             yield pd.DataFrame(found, columns=columns)
 
     columns = ["id", "paragraph", "notice", "family", "probability", "template_share", "confirmed"]

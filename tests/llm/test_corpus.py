@@ -53,6 +53,17 @@ def test_licence_notices_are_found_and_ordinary_text_is_not(spark):
     assert found == {(0, 1): ("MIT", True), (3, 0): ("Apache", True), (5, 0): ("unknown", False)}
 
 
+def test_licence_notices_are_found_inside_long_lines(spark):
+    around = " ".join(f"word{i} of the story" for i in range(100))  # made up, 400 words
+    names = {"MIT": "Released under the MIT License.", "GPL": "Licensed under the GNU GPL version 3 or later."}
+    texts = [f"{around} {text} {around}" for text in names.values()] + [f"{around} {around}"]
+    texts.append(f"{names['MIT']} {around} {names['GPL']}")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = license_scan.scan_licences(docs).collect()
+    assert sorted((r.doc_id, r.family) for r in found) == [(0, "MIT"), (1, "GPL"), (3, "GPL"), (3, "MIT")]
+    assert all(names[r.family].rstrip(".") in r.notice for r in found)
+
+
 def test_mix_meets_targets_within_the_smallest_documents(spark):
     rng = random.Random(4)
     rows = [(i, "w " * rng.randint(0, 60), rng.choice(["a", "a", "a", "b", None, "é"])) for i in range(600)]
