@@ -55,6 +55,19 @@ PASSAGES = {
 GRANTS = ["{}", "Licensed under {}", "Licensed under the {}", "Released under the {}",
           "This work is licensed under the {}", "This work is licensed under a {}",
           "Distributed under the terms of the {}", "Available under {}"]
+#: Identifiers of the families in the headers of source files.
+IDENTIFIERS = {
+    "Apache": ["Apache-2.0"],
+    "BSD": ["BSD-3-Clause", "BSD-2-Clause"],
+    "CC-BY": ["CC-BY-4.0", "CC-BY-SA-4.0"],
+    "CC-BY-NC": ["CC-BY-NC-4.0", "CC-BY-NC-SA-4.0"],
+    "GPL": ["GPL-3.0-only", "GPL-3.0-or-later", "GPL-2.0-only", "GPL-2.0-or-later",
+            "LGPL-2.1-or-later", "AGPL-3.0-only"],
+    "MIT": ["MIT"],
+    "MPL": ["MPL-2.0"],
+    UNKNOWN: ["Zandor-1.0", "Quill-2.0-only", "LicenseRef-Velmar", "XPL-3.1-or-later"],
+}
+HEADERS = ["SPDX-License-Identifier: {}", "License: {}"]
 #: Invented names stand for licences that the families don't cover.
 UNCOVERED = ["Zandor License", "Open Quill Licence 1.0", "Harbour Public License, version 2",
              "XPL 3.1", "Community Source License", "Velmar Attribution Terms"]
@@ -64,9 +77,10 @@ LOOKALIKES = ["The driving license was renewed under the old rules in version tw
               "The terms of the contract and the conditions of the work are fair",
               "Seats are reserved for the general and the foundation",
               "They released the second version of the song to the public",
-              "A person may use this form or any other form of notice"]
-#: Words of licences, whose surroundings are looked at on their own. MIT isn't one: it is German
-#: for "with", and notices that name it hold another of these.
+              "A person may use this form or any other form of notice",
+              "Er kam mit dem Zug und ging mit ihr nach Hause"]
+#: Single words that make a paragraph worth classifying. MIT isn't one: it is German for "with",
+#: and notices that name it hold another of these.
 CUE_WORDS = {"license", "licence", "licensed", "licenced", "spdx", "copyright", "bsd", "gpl",
              "lgpl", "agpl", "mpl", "apache", "gnu", "mozilla"}
 WORD = re.compile(r"[a-z0-9]+").findall
@@ -78,7 +92,10 @@ def notices() -> list[tuple[str, str]]:
     names = NAMES | {UNKNOWN: UNCOVERED}
     granted = [(family, grant.format(name)) for family, own in names.items()
                for name in own for grant in GRANTS[family == UNKNOWN:]]
-    return granted + [(family, text) for family, texts in PASSAGES.items() for text in texts]
+    headers = [(family, header.format(name)) for family, own in IDENTIFIERS.items()
+               for name in own for header in HEADERS]
+    return granted + headers + [
+        (family, text) for family, texts in PASSAGES.items() for text in texts]
 
 
 def terms(paragraph: str) -> set[str]:
@@ -161,9 +178,10 @@ class LicenceModel:
 
     @property
     def cues(self) -> set[str]:
-        """Word pairs of notices: without any of them a paragraph is ordinary."""
+        """Word pairs of notices and words of licences: without any a paragraph is ordinary."""
         if not hasattr(self, "_cues"):
-            self._cues = {pair for _, text in notices() for pair in terms(text) if " " in pair}
+            self._cues = CUE_WORDS | {
+                pair for _, text in notices() for pair in terms(text) if " " in pair}
         return self._cues
 
 
@@ -199,6 +217,9 @@ def train(ordinary: list[str], steps: int = 300, seed: int = 7) -> LicenceModel:
         weights -= 30 * (kept.T @ error + 1e-5 * weights)
         bias -= 3 * error.sum(axis=0)
     templates = {family: [terms(name) for name in names] for family, names in NAMES.items()}
+    for family in NAMES:
+        templates[family] += [terms(header.format(name)) for name in IDENTIFIERS[family]
+                              for header in HEADERS]
     for family, texts in PASSAGES.items():
         templates.setdefault(family, []).extend(terms(text) for text in texts)
     model = LicenceModel(classes, place, weights, bias, 0.0, templates)
@@ -227,7 +248,7 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     drawn = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share * (1 << 30))
     line = F.element_at(F.split("text", "\n"), 1)
     ordinary = [row[0] for row in drawn.select(F.substring(line, 1, 400)).collect()]
-    cue = re.compile(r"licen[cs]|copyright|reserved|permi|redistrib|CC BY|GPL|MPL|XPL", re.I)
+    cue = re.compile(r"licen[cs]|copyright|reserved|permi|redistrib|CC BY|GPL|MPL|XPL|SPDX", re.I)
     shared = docs.sparkSession.sparkContext.broadcast(
         train([text for text in ordinary if not cue.search(text)]))
 

@@ -64,6 +64,14 @@ def test_licence_notices_are_found_inside_long_lines(spark):
     assert all(names[r.family].rstrip(".") in r.notice for r in found)
 
 
+def test_licence_identifiers_of_source_files_are_found(spark):
+    texts = ["SPDX-License-Identifier: MIT", "License: MIT", "SPDX-License-Identifier: GPL-3.0-only",
+             "Sie kam mit.", "mit der Bahn"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.family, r.confirmed) for r in license_scan.scan_licences(docs).collect()}
+    assert found == {0: ("MIT", True), 1: ("MIT", True), 2: ("GPL", True)}
+
+
 def test_mix_meets_targets_within_the_smallest_documents(spark):
     rng = random.Random(4)
     rows = [(i, "w " * rng.randint(0, 60), rng.choice(["a", "a", "a", "b", None, "é"])) for i in range(600)]
