@@ -24,8 +24,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Returns one row per input row: the id, keep_id (the row that stays: most code points in
     the original text, then smallest id), group_size, kept, text_sha256 (of the text without
     white space). A null text counts as empty, and all empty texts form one group. Repeated
-    rows with one id count as copies of each other and are all marked like that id. An empty
-    table gives an empty result; other columns are ignored.
+    rows with one id count as copies of each other and are all marked like that id; null ids
+    are one such id, which comes after all others. An empty table gives an empty result; other
+    columns are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -38,9 +39,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(salts)))
     )
     keys = ["head", "hash", "salt"]
-    ordered = Window.partitionBy(*keys).orderBy("content", F.desc("points"), "id")
+    ordered = Window.partitionBy(*keys).orderBy("content", F.desc("points"), F.asc_nulls_last("id"))
     before = F.lag("content").over(ordered)
-    first_id = F.when(before.isNull() | (before != F.col("content")), F.col("id"))
+    # Pieces are named by a struct, which isn't null where the id is.
+    first_id = F.when(before.isNull() | (before != F.col("content")),
+                      F.struct(F.col("id").isNull().alias("unnamed"), "id"))
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # One row per document without its text: which piece (run of equal neighbours) it is in.
     placed = (
@@ -53,10 +56,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     pieces = placed.groupBy("piece", "text_sha256").agg(
         F.count(F.lit(1)).alias("size"), F.max("points").alias("points"))
     groups = pieces.groupBy("text_sha256").agg(
-        F.min(F.struct((-F.col("points")).alias("p"), F.col("piece").alias("id"))).alias("best"),
+        F.min(F.struct((-F.col("points")).alias("p"), F.col("piece"))).alias("best"),
         F.sum("size").alias("group_size"))
     kept = pieces.join(groups, "text_sha256").select(
-        "piece", "text_sha256", F.col("best.id").alias("keep_id"), "group_size")
+        "piece", "text_sha256", F.col("best.piece.id").alias("keep_id"), "group_size")
     return placed.join(kept, ["piece", "text_sha256"]).select(
         F.col("id").alias(id_col), "keep_id", "group_size",
-        (F.col("id") == F.col("keep_id")).alias("kept"), "text_sha256")
+        F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")

@@ -23,6 +23,16 @@ def test_exact_copies_keep_the_longest_original_then_the_smallest_id(spark):
     assert exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_exact_copies_without_an_id_keep_their_rows(spark):
+    rows = [(None, "a"), (None, "b"), (3, "b"), (None, "c  "), (4, "c"), (None, "a")]
+    rows += [(i, "b") for i in range(10, 200)]  # some share the salt of the null id
+    found = exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    assert {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in found} == {
+        (None, None, 2, True), (None, 3, 192, False), (3, 3, 192, True), (None, None, 2, True),
+        (4, None, 2, False), *((i, 3, 192, False) for i in range(10, 200))}
+
+
 def within_one_edit(left, right):
     if len(left) > len(right):
         left, right = right, left
