@@ -138,17 +138,17 @@ class PrefixCounter(dict):
 
     def steps(self, text: str) -> bytes:
         """The change of the token count at each character of `text`, one signed byte each."""
-        found = self.cut.search(text) if self.special else None
-        if not found:
-            return b"".join(map(self.__getitem__, self.stretches(text)))
-        # A special token's string is one token when complete, and plain text until then.
-        before, special, after = text[: found.start()], found.group(), text[found.end():]
-        parts = self.stretches(before)
-        tail = parts[-1] if parts else ""
-        counts = [self.encoded(tail)]
-        counts += [self.encoded(tail + special[:end]) for end in range(1, len(special) + 1)]
-        return (b"".join(map(self.__getitem__, parts))
-                + np.diff(counts).astype(np.int8).tobytes() + self.steps(after))
+        steps, start = [], 0
+        for found in self.cut.finditer(text):
+            # A special token's string is one token when complete, and plain text until then.
+            special, parts = found.group(), self.stretches(text[start: found.start()])
+            tail = parts[-1] if parts else ""
+            counts = [self.encoded(tail)]
+            counts += [self.encoded(tail + special[:end]) for end in range(1, len(special) + 1)]
+            steps += [*map(self.__getitem__, parts), np.diff(counts).astype(np.int8).tobytes()]
+            start = found.end()
+        steps += map(self.__getitem__, self.stretches(text[start:]))
+        return b"".join(steps)
 
 
 @lru_cache(maxsize=1)

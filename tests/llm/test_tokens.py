@@ -57,6 +57,12 @@ def test_every_prefix_count_is_that_of_encoding_the_prefix(vocabulary):
     same()
 
 
+def test_texts_may_hold_thousands_of_special_tokens(vocabulary):
+    text = "one two<|endoftext|>" * 3000
+    steps = np.frombuffer(token_counts.PrefixCounter(vocabulary).steps(text), np.int8)
+    assert len(steps) == len(text) and steps.sum(dtype=int) == 9000
+
+
 def test_frames_keep_rows_columns_and_nulls(spark, tokens, vocabulary):
     rows = [(1, None, 7), (2, "", 7), (3, "one two", 7), (3, "one two", 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens long")
