@@ -31,10 +31,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents linked by near copies, keep the one with the smallest id."""
+    """Of documents linked by near copies, keep the one with the smallest id, and that once."""
     groups = jaccard_join.near_duplicate_groups(docs)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

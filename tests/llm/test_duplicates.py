@@ -4,6 +4,7 @@ import random
 import re
 from collections import defaultdict
 
+import corpus_pipeline
 from airstrata.llm.exact_dedup import exact_duplicates
 from airstrata.llm.jaccard_join import near_duplicate_groups
 from airstrata.llm.line_dedup import drop_repeated_lines
@@ -99,3 +100,10 @@ def test_groups_are_those_of_all_pairs_of_shingle_sets(spark):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs).collect()}
     assert found == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_a_document_delivered_twice_is_kept_once(spark):
+    rows = [(1, "one two three"), (1, "one two three"), (2, "one two three"), (3, "four five")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_near_copy(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in kept) == [1, 3]
