@@ -272,12 +272,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id",
     smallest id reachable by links, its own included). Words are separated by ASCII white
     space, with A-Z in lower case; a text of one to four words is one shingle; a null, empty or
     blank text has none and is linked with nothing. Ids are whole numbers; repeated rows of an
-    id are linked with each other. An empty table gives an empty result.
+    id are linked with each other. Null ids come after all others: component_id is null where
+    only rows without an id are linked. An empty table gives an empty result.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     limit_text_batches(spark)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    # Rows without an id get a number above all ids for the time of the join, by their text.
+    top = max(0, docs.agg(F.max("id")).first()[0] or 0)
+    number = F.pmod(F.xxhash64("text"), F.lit(max(1, (1 << 63) - 1 - top)))
+    docs = docs.withColumn("id", F.coalesce("id", number + 1 + top))
     described = describe_sets(docs).checkpoint()
     sets = described.where("id is not null").select("id", "n", "digest", "bands")
     frequent = described.where("id is null").select(
@@ -314,6 +319,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id",
 
     named = same.select("digest", "first").join(groups, "first", "left").select(
         "digest", F.coalesce("component", "first").alias("component_id"))
+    component = F.coalesce("component_id", "id")
     return sets.join(named, "digest", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-        F.coalesce("component_id", "id").alias("component_id"))
+        F.when(F.col("id") <= top, F.col("id")).alias(id_col), F.col("n").alias("n_shingles"),
+        F.when(component <= top, component).alias("component_id"))

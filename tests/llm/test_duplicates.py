@@ -102,6 +102,15 @@ def test_groups_are_those_of_all_pairs_of_shingle_sets(spark):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_near_copies_without_an_id_keep_their_rows_and_links(spark):
+    words = [f"w{i}" for i in range(60)]
+    texts = [(7, words), (None, words[4:]), (9, words[8:]), (None, ["alone"]), (None, []), (5, ["x"])]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id long, text string")
+    found = [(r.doc_id, r.n_shingles, r.component_id) for r in near_duplicate_groups(docs).collect()]
+    assert sorted(found, key=str) == sorted(
+        [(7, 56, 7), (None, 52, 7), (9, 48, 7), (None, 1, None), (None, 0, None), (5, 1, 5)], key=str)
+
+
 def test_a_document_delivered_twice_is_kept_once(spark):
     rows = [(1, "one two three"), (1, "one two three"), (2, "one two three"), (3, "four five")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
