@@ -19,6 +19,7 @@ from airstrata.llm import (
     license_scan,
     line_dedup,
     source_mixing,
+    suffix_dedup,
     token_counts,
     vector_search,
     warc,
@@ -119,3 +120,10 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Each document's text without lines that repeat an earlier one, but for one edit."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs).select("doc_id", "n_lines", "n_dropped", "text")
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats 100 bytes or more of earlier text, and what is left."""
+    kept = suffix_dedup.drop_repeated_passages(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))
