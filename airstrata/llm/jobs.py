@@ -7,6 +7,7 @@ operator's result that is small enough to compare and join.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from airstrata.llm import (
     language_id,
     license_scan,
     line_dedup,
+    manifest,
     source_mixing,
     suffix_dedup,
     token_counts,
@@ -127,3 +129,23 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     kept = suffix_dedup.drop_repeated_passages(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans",
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in a Merkle manifest, and whether a copy of it still verifies.
+
+    The copies checked have their capitals A-Z lower-cased in a fifth of the documents, as a
+    faulty step would do; those with such capitals must fail.
+    """
+    docs = _table(spark, folder, "documents")
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.translate(
+        "text", string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.col("text"))
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    leaves = docs.select("doc_id", "source", manifest.digest_of(*fields, "text").alias("leaf"),
+                         manifest.digest_of(*fields, altered).alias("found"))
+    proved = manifest.prove_rows(leaves)
+    siblings = F.transform("proof", lambda step: F.concat(step["left"], step["right"]))
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, ""), 256)
+        .alias("proof_sha256"), manifest.folded(F.col("found"), F.col("proof")).alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
