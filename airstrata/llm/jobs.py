@@ -22,6 +22,7 @@ from airstrata.llm import (
     manifest,
     source_mixing,
     suffix_dedup,
+    token_alignment,
     token_counts,
     vector_search,
     warc,
@@ -149,3 +150,23 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, ""), 256)
         .alias("proof_sha256"), manifest.folded(F.col("found"), F.col("proof")).alias("folded_root")
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the byte-level and the sentencepiece vocabulary's tokens line up in each document."""
+    with open(_tokenizer_file("byte_bpe_50k.json", tokenizers), encoding="utf-8") as file:
+        vocabulary = file.read()
+    with open(_tokenizer_file("piece_bpe_32k.model", tokenizers), "rb") as file:
+        model = file.read()
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    path = scratch_path(spark, "token-links")  # read twice: to count the links and to weigh them
+    token_alignment.align_tokens(docs, vocabulary, model).select(
+        "doc_id", F.col("n_left").alias("n_a"), F.col("n_right").alias("n_b"), "n_overlaps",
+        F.when(F.col("groups") == "", F.lit("")).otherwise(F.sha2("groups", 256))
+        .alias("groups_sha256"), "links").write.option("compression", "zstd").parquet(path)
+    aligned = spark.read.parquet(path)
+    weighed = token_alignment.weigh_links(aligned, token_alignment.link_counts(aligned),
+                                          token_alignment.sentencepiece_size(model))
+    n_links = F.size("links").cast("long")
+    return weighed.select("doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"),
+                          "n_best", "count_sum", "groups_sha256", "n_overlaps")
