@@ -10,25 +10,28 @@ write without splitting a token.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from airstrata.llm.batches import limit_text_batches
+from airstrata.llm.bpe_codec import SPLIT_PATTERN
 from airstrata.llm.token_counts import byte_characters
 
 #: A blank with what follows it, up to the next single blank between two visible characters.
 #: Neither tokenizer has tokens that reach across such a blank's left side.
 STRETCH = re.compile(r" \S*(?:(?:(?<=\s)|(?! \S))\s+\S*)*")
 #: Stretches remembered by a Python worker; beyond it the memory is emptied, results don't change.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 #: Bytes of text aligned at a time.
 SLICE = 1 << 20
 BLANK = "▁"
@@ -46,14 +49,16 @@ class Side:
     def forget(self) -> None:
         self.ids, self.ends = np.zeros(0, np.int64), np.zeros(1, np.int64)
 
-    def learn(self, stretches: list[str]) -> list[bool]:
+    def learn(self, stretches: list[str]) -> np.ndarray:
         """Encode stretches; tells for each whether its tokens' bytes are its own."""
         found = self.encode(stretches)
-        self.ids = np.concatenate([self.ids, *(np.array(ids, np.int64) for ids in found)])
         counts = np.fromiter(map(len, found), np.int64, len(found))
+        ids = np.fromiter(chain.from_iterable(found), np.int64, counts.sum())
+        self.ids = np.concatenate([self.ids, ids])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
-        return [b"".join(map(self.tokens.__getitem__, ids)) == stretch.encode()
-                for ids, stretch in zip(found, stretches)]
+        return np.fromiter(
+            (b"".join(map(self.tokens.__getitem__, ids)) == stretch.encode()
+             for ids, stretch in zip(found, stretches)), bool, len(found))
 
     def frame(self, stretches: np.ndarray, docs: np.ndarray) -> pd.DataFrame:
         """The tokens of numbered stretches, one row each, with their place among all bytes."""
@@ -66,16 +71,26 @@ class Side:
 
 
 def byte_level_side(tokenizer_json: str) -> Side:
-    """A side from the content of a byte-level BPE tokenizer file."""
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    """A side from the content of a byte-level BPE tokenizer file whose ids follow its merges.
+
+    Texts are encoded by rank, which gives the same ids in a third of the time. Special tokens'
+    strings are ordinary text.
+    """
     as_byte = {character: byte for byte, character in byte_characters().items()}
-    names = sorted(tokenizer.get_vocab(with_added_tokens=False).items(), key=lambda item: item[1])
-    tokens = [b""] * (names[-1][1] + 1)
-    for name, number in names:
-        tokens[number] = bytes(as_byte.get(character, 0) for character in name)
-    return Side(tokens, lambda texts: [
-        tokenizer.encode(text, add_special_tokens=False).ids for text in texts])
+    model = json.loads(tokenizer_json)["model"]
+    merged = [pair if isinstance(pair, str) else " ".join(pair) for pair in model["merges"]]
+    made = [model["vocab"][pair.replace(" ", "", 1)] for pair in merged]
+    if made != sorted(made):
+        raise ValueError("the vocabulary's ids don't follow its merges")
+    ranks = {bytes(map(as_byte.__getitem__, name)): number
+             for name, number in model["vocab"].items() if as_byte.keys() >= set(name)}
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, number in ranks.items():
+        tokens[number] = token
+    special = {t["content"] for t in json.loads(tokenizer_json)["added_tokens"]}
+    encoding = tiktoken.Encoding("left", pat_str=SPLIT_PATTERN, special_tokens={}, mergeable_ranks={
+        token: number for token, number in ranks.items() if token.decode("latin-1") not in special})
+    return Side(tokens, lambda texts: list(map(encoding.encode_ordinary, texts)))
 
 
 def sentencepiece_side(model: bytes) -> Side:
@@ -134,7 +149,7 @@ class Aligner:
             return self.numbered(stretches)
         if new:
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            same = np.array(self.left.learn(new)) & np.array(self.right.learn(new))
+            same = self.left.learn(new) & self.right.learn(new)
             self.faithful = np.concatenate([self.faithful, same])
         return [np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
                 for parts in stretches]
