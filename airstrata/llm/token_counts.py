@@ -23,10 +23,11 @@ from tokenizers import Tokenizer
 from airstrata.llm.batches import limit_text_batches
 from airstrata.llm.bpe_codec import in_ascii
 
-#: A word, number or symbol run as the vocabulary's pattern splits it, with the white space
-#: before it: the smallest stretches whose prefixes can be counted on their own.
+#: A word, number or symbol run as the vocabulary's pattern splits it, with all white space before
+#: it: the smallest stretches whose prefixes can be counted on their own. A blank joins a following
+#: apostrophe, which then starts no contraction. No repeat is nested, so time is linear.
 STRETCH_PATTERN = (
-    r""" ?\p{L}+|(?:\s+(?!\S)|\s+)*?(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+"""
+    r"""\s*(?:(?<! )'(?:s|t|re|ve|m|ll|d)|\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+)|\s+"""
 )
 #: A word or number after at most one blank: a single piece, whatever is cut off its end.
 PLAIN_STRETCH = regex.compile(r" ?(?:\p{L}+|\p{N}+)")
@@ -111,10 +112,11 @@ class PrefixCounter(dict):
         """Token count of every prefix of a stretch with white space, symbols or contractions."""
         body = stretch.lstrip()
         blank = len(stretch) - len(body)
-        counts = []
         # Within leading white space a prefix is one run; after it, runs split off the rest.
-        for end in range(1, blank + 1):
-            counts.append(self.encoded(stretch[:end]))
+        run = stretch[:blank].encode()
+        by_byte = self.prefix_counts(run.decode("latin-1").translate(self.characters))
+        counts = [by_byte[end] for end in range(1, len(run) + 1)
+                  if end == len(run) or run[end] & 0xC0 != 0x80]
         if body:
             pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(stretch)
             whole, at = 0, 0
@@ -126,7 +128,7 @@ class PrefixCounter(dict):
                     if end >= blank:
                         counts.append(whole + by_byte[offset])
                 whole, at = whole + by_byte[-1], stop
-            if body[0] == "'" and len(body) > 1:  # its prefixes may be split otherwise
+            if body[0] == "'" and body[1:].isalpha():  # a contraction's prefixes aren't one piece
                 counts[blank:] = [self.encoded(stretch[:end]) for end in range(blank + 1, at + 1)]
         return counts
 

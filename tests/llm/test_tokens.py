@@ -1,6 +1,7 @@
 """The codec and the prefix counts against the tokenizer libraries themselves."""
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 from airstrata.llm import bpe_codec, token_counts
 
 ODD = ["", "  ", "a  b\n\n c ", "we'll 's  's\n's x", "\x1c\x85 z", "é😀 12ab", "a" * 3000,
-       "x <|endoftext|> y", "!!<|endoftext|>  <|endoftext|>'ll"]
+       "x <|endoftext|> y", "\n's \t'll  've '", "!!<|endoftext|>  <|endoftext|>'ll"]
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +64,18 @@ def test_texts_may_hold_thousands_of_special_tokens(vocabulary):
     assert len(steps) == len(text) and steps.sum(dtype=int) == 9000
 
 
+@pytest.mark.parametrize("text", [
+    "word" + " " * 10_000, "a" + " \n" * 5_000 + "b", "a" + " " * 10_000 + "<|endoftext|>'s",
+    "\u3000" * 3_000, "'" * 10_000 + "s"])
+def test_long_runs_take_linear_time(vocabulary, text):
+    counter, library = token_counts.PrefixCounter(vocabulary), Tokenizer.from_str(vocabulary)
+    began = time.monotonic()
+    counts = np.cumsum(np.frombuffer(counter.steps(text), np.int8), dtype=int)
+    assert time.monotonic() - began < 5
+    for end in (1, 2, 700, len(text) - 1, len(text)):
+        assert counts[end - 1] == len(library.encode(text[:end], add_special_tokens=False).ids)
+
+
 def test_frames_keep_rows_columns_and_nulls(spark, tokens, vocabulary):
     rows = [(1, None, 7), (2, "", 7), (3, "one two", 7), (3, "one two", 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens long")
