@@ -31,9 +31,9 @@ from airstrata.llm.token_counts import byte_characters
 #: Neither tokenizer has tokens that reach across such a blank's left side.
 STRETCH = re.compile(r" \S*(?:(?:(?<=\s)|(?! \S))\s+\S*)*")
 #: Stretches remembered by a Python worker; beyond it the memory is emptied, results don't change.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 #: Bytes of text aligned at a time.
-SLICE = 1 << 20
+SLICE = 1 << 17
 BLANK = "▁"
 ALIGNED = ("n_left long, n_right long, n_overlaps long, groups string, links array<long>")
 
@@ -56,9 +56,13 @@ class Side:
         ids = np.fromiter(chain.from_iterable(found), np.int64, counts.sum())
         self.ids = np.concatenate([self.ids, ids])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
-        return np.fromiter(
-            (b"".join(map(self.tokens.__getitem__, ids)) == stretch.encode()
-             for ids, stretch in zip(found, stretches)), bool, len(found))
+        own = [stretch.encode() for stretch in stretches]
+        spelled = np.diff(np.append(0, np.cumsum(self.sizes[ids]))[np.append(0, np.cumsum(counts))])
+        if (spelled == np.fromiter(map(len, own), np.int64, len(own))).all() and b"".join(
+                map(self.tokens.__getitem__, ids.tolist())) == b"".join(own):
+            return np.ones(len(own), bool)  # the usual case, in one comparison
+        return np.fromiter((b"".join(map(self.tokens.__getitem__, part)) == text
+                            for part, text in zip(found, own)), bool, len(own))
 
     def frame(self, stretches: np.ndarray, docs: np.ndarray) -> pd.DataFrame:
         """The tokens of numbered stretches, one row each, with their place among all bytes."""
