@@ -4,13 +4,11 @@ Spark's round() on a double rounds the value's shortest decimal text, while most
 engines scale in binary first; the two disagree at 2+ decimals (0.145 is really
 0.14499999...). round_half_away() scales in binary, then rounds half away from zero.
 
-Floating-point sums depend on the order rows arrive in, so a mean that sits near a
-rounding tie can round either way from one run to the next. rounded_mean() decides the
-rounding on the exact mean of the stored doubles: each value x is split into two whole
-numbers, hi = floor(x * 2^30) and lo = the next 40 bits of x * 2^30, so that
-x * 2^70 = hi * 2^40 + lo exactly for |x| in [2^-18, 2^33). Sums of those are exact
-integers, and the half-away-from-zero rounding of sum / (n * 2^70) is done in integer
-arithmetic. exact_mean() is the unrounded mean from 38-digit decimal sums.
+Floating-point sums depend on the order rows arrive in, so a mean can come out differently from
+one run to the next. nearest_mean() is the double nearest to the exact mean of the stored
+doubles: each value x is split into two whole numbers, hi = floor(x * 2^30) and lo = the next
+40 bits of x * 2^30, so that x * 2^70 = hi * 2^40 + lo exactly for |x| in [2^-18, 2^33). Sums of
+those are exact integers. exact_mean() is the unrounded mean from 38-digit decimal sums.
 """
 
 from __future__ import annotations
@@ -48,25 +46,34 @@ def exact_mean(c: Column | str) -> Column:
     return F.avg(_col(c).cast(EXACT_DECIMAL))
 
 
-def exact_scaled_sum(c: Column | str) -> Column:
-    """Aggregate: sum of x * 2^70 over the non-null values, as an exact whole decimal."""
-    x = _col(c).cast("double")
+def _scaled_parts(x: Column) -> tuple[Column, Column]:
+    """Whole numbers hi and lo with x * 2^70 = hi * 2^40 + lo."""
     scaled = x * float(_HI_SHIFT)
     hi = F.floor(scaled)
-    lo = F.floor((scaled - hi) * float(_LO_SHIFT))
-    hi_sum = F.sum(hi.cast(WHOLE)).cast(WHOLE)
-    lo_sum = F.sum(lo.cast(WHOLE)).cast(WHOLE)
-    return (hi_sum * _whole(_LO_SHIFT) + lo_sum).cast(WHOLE)
+    return hi.cast(WHOLE), F.floor((scaled - hi) * float(_LO_SHIFT)).cast(WHOLE)
+
+
+def exact_scaled_sum(c: Column | str) -> Column:
+    """Aggregate: sum of x * 2^70 over the non-null values, as an exact whole decimal."""
+    hi, lo = (F.sum(part).cast(WHOLE) for part in _scaled_parts(_col(c).cast("double")))
+    return (hi * _whole(_LO_SHIFT) + lo).cast(WHOLE)
+
+
+def nearest_mean(c: Column | str) -> Column:
+    """Aggregate: the double nearest to the exact mean of the non-null values; null for none.
+
+    A first quotient is off by a few units in its last place at most. What it misses of the sum
+    is a whole number known exactly, so adding that part's quotient rounds correctly.
+    """
+    total, n = exact_scaled_sum(c), F.count(_col(c))
+    unit = n * F.lit(float(_UNIT))
+    first = total.cast("double") / unit
+    hi, lo = _scaled_parts(first)
+    missed = total - ((hi * _whole(_LO_SHIFT) + lo).cast(WHOLE) * n.cast("decimal(18,0)")).cast(WHOLE)
+    return F.when(n > 0, first + missed.cast("double") / unit)
 
 
 def rounded_mean(c: Column | str, digits: int) -> Column:
-    """Aggregate: mean of the non-null values rounded half away from zero to `digits`
-    decimals, decided on the exact mean; a double, null for no values."""
-    total = exact_scaled_sum(c)
-    n = F.count(_col(c)).cast(WHOLE)
-    den = (n * _whole(2 * _UNIT)).cast(WHOLE)
-    num = (F.abs(total) * _whole(2 * 10**digits) + den / 2).cast(WHOLE)
-    guess = F.floor(num / den).cast(WHOLE)
-    whole = F.when(guess * den > num, guess - 1).otherwise(guess)
-    signed = F.when(total < 0, -whole).otherwise(whole)
-    return F.when(n > 0, signed.cast("double") / float(10**digits))
+    """Aggregate: the nearest double to the mean, rounded half away from zero to `digits`
+    decimals; null for no values."""
+    return round_half_away(nearest_mean(c), digits)

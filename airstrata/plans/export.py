@@ -31,7 +31,8 @@ def payload_records(name: str, table: DataFrame) -> tuple[DataFrame, int]:
     record = to_json_record(table.columns).alias("record")
     with_record = table.select(*table.columns, record)
     ordered, count = positioned(with_record, payload_orders()[name], start=0)
-    return ordered.select(F.lit(name).alias("payload"), "position", "record"), count
+    position = F.col("position").cast("int")
+    return ordered.select(F.lit(name).alias("payload"), position.alias("position"), "record"), count
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

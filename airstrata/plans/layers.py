@@ -173,17 +173,24 @@ def category_sql(i: str) -> str:
 
 
 def rounded_mean_sql(x: str, digits: int) -> str:
-    """Mean of x (>= 0) rounded half away from zero, decided on the exact mean.
+    """Mean of x (>= 0) as the double nearest to the exact mean, rounded half away from zero.
 
-    Each value is split into whole numbers hi = floor(x * 2^30) and lo = the next 40
-    bits, so x * 2^70 = hi * 2^40 + lo exactly, and the rounding is integer arithmetic.
+    Each value is split into whole numbers hi = floor(x * 2^30) and lo = the next 40 bits, so
+    x * 2^70 = hi * 2^40 + lo exactly. The first quotient m is corrected by what it misses.
     """
-    scale = 10**digits
-    hi = f"floor(({x}) * {2**30}.0)"
-    lo = f"floor((({x}) * {2**30}.0 - {hi}) * {2**40}.0)"
-    total = f"(SUM(CAST({hi} AS HUGEINT)) * {2**40} + SUM(CAST({lo} AS HUGEINT)))"
-    den = f"(COUNT({x}) * CAST({2**71} AS HUGEINT))"
-    return f"CAST((2 * {total} * {scale} + {den} // 2) // {den} AS DOUBLE) / {scale}"
+    def parts(value: str) -> tuple[str, str]:
+        hi = f"floor(({value}) * {2**30}.0)"
+        return (f"CAST({hi} AS HUGEINT)",
+                f"CAST(floor((({value}) * {2**30}.0 - {hi}) * {2**40}.0) AS HUGEINT)")
+
+    hi, lo = parts(x)
+    sums = f"[{{'t': SUM({hi}) * {2**40} + SUM({lo}), 'n': COUNT({x})}}]"
+    unit = f"(s.n * {2.0**70:.0f}::DOUBLE)"
+    first = f"(CAST(s.t AS DOUBLE) / {unit})"
+    hi, lo = parts(first)
+    missed = f"CAST(s.t - s.n * ({hi} * {2**40} + {lo}) AS DOUBLE)"
+    mean = f"list_transform({sums}, lambda s: {first} + {missed} / {unit})[1]"
+    return f"round({mean} * {10**digits}) / {10**digits}"
 
 
 BRONZE_MEASUREMENTS_SQL = """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from fractions import Fraction
 
@@ -17,6 +18,7 @@ from airstrata.functions import (
     round_half_away,
     rounded_mean,
 )
+from airstrata.functions.numeric import nearest_mean
 
 INDEX_CASES = [
     (None, None, "Unknown"),
@@ -77,13 +79,10 @@ def test_round_half_away(spark):
     assert got == [e for _, _, e in cases]
 
 
-def _exact_round(values, digits):
-    mean = sum(Fraction(v) for v in values) / len(values)
-    scaled = abs(mean) * 10**digits
-    whole = int(scaled)
-    if scaled - whole >= Fraction(1, 2):
-        whole += 1
-    return (whole if mean >= 0 else -whole) / 10**digits
+def _nearest_round(values, digits):
+    mean = float(sum(Fraction(v) for v in values) / len(values))
+    whole = math.floor(abs(mean) * 10**digits + Fraction(1, 2))
+    return math.copysign(whole, mean) / 10**digits
 
 
 def test_rounded_mean_is_exact_against_fractions(spark):
@@ -102,16 +101,31 @@ def test_rounded_mean_is_exact_against_fractions(spark):
     for g, v in rows:
         by_group.setdefault(g, []).append(v)
     for g, values in by_group.items():
-        assert got[g] == (_exact_round(values, 0), _exact_round(values, 1)), (g, values)
+        assert got[g] == (_nearest_round(values, 0), _nearest_round(values, 1)), (g, values)
 
 
-def test_rounded_mean_near_tie_rounds_down(spark):
-    # Hourly indices whose exact mean is a hair below 24.5.
+def test_mean_a_hair_below_a_tie_is_the_double_at_the_tie(spark):
+    # Hourly indices whose exact mean lies below 24.5, which is the double nearest to it.
     pm = [16.8, 23.8, 9.2, 15.4, 18.1, 10.2, 12.9, 11.6, 11.8, 19.5, 11.0, 14.4, 6.7, 17.1,
           15.0, 18.8, 10.6, 13.2, 18.2, 19.4, 21.4, 8.3]
     df = spark.createDataFrame([(v,) for v in pm], "pm2_5 double").select(
         naqi_pm25("pm2_5").alias("i"))
-    assert df.agg(rounded_mean("i", 0)).first()[0] == 24.0
+    assert df.agg(nearest_mean("i"), rounded_mean("i", 0)).first()[:] == (24.5, 25.0)
+    assert df.where("i < 0").agg(rounded_mean("i", 0)).first()[0] is None
+
+
+def test_nearest_mean_is_correctly_rounded(spark):
+    rng = random.Random(5)
+    rows = [(g, rng.uniform(-1, 1) * 10 ** rng.randint(-2, 6)) for g in range(500)
+            for _ in range(rng.randint(1, 40))]
+    groups = {}
+    for g, value in rows:
+        groups.setdefault(g, []).append(value)
+    # Numbers below 2^-18 apart are cut at 2^-70, so the values used are cut alike.
+    found = spark.createDataFrame(rows, "g int, v double").groupBy("g").agg(nearest_mean("v"))
+    for g, mean in found.collect():
+        cut = [Fraction(math.floor(Fraction(v) * 2**70), 2**70) for v in groups[g]]
+        assert mean == float(sum(cut) / len(cut))
 
 
 @pytest.mark.parametrize("age_seconds,label", [
