@@ -2,6 +2,8 @@
 
   fetch        request the last two days of every listed location and archive the replies;
                exits with 1 only if every location failed
+  run          fetch, then rebuild every layer and the dashboard export from the archive
+  rotate       move old snapshots of the archive into monthly bundles
   refresh      rebuild every layer and the dashboard export from an archive folder
   increment    merge snapshots from an archive folder into a version store and refresh
                the gold day rollups of the days they touch
@@ -16,17 +18,20 @@ import inspect
 from pyspark.sql import DataFrame, SparkSession
 
 from airstrata import jobs
-from airstrata.plans.fetch_run import fetch_run
+from airstrata.functions.timeutil import as_of_datetime
+from airstrata.plans.fetch_run import fetch_run, hourly_run
+from airstrata.plans.fetchlog import fetch_requests
 from airstrata.plans.refresh import full_refresh
+from airstrata.schemas import REQUEST_VARIABLES
 from airstrata.session import build_session
-from airstrata.sources.archive import read_archive
-from airstrata.sources.fetch import Transport, http_transport
+from airstrata.sources.archive import read_history, rotate_archive
+from airstrata.sources.fetch import Transport, fetch_snapshots, http_transport
 from airstrata.sources.tables import read_locations, read_raw_json, read_snapshots
 from airstrata.streaming.silver import refresh_increment
 
 # How snapshots are stored: the air_snapshots table of a folder, the packed archive that
 # `fetch` writes, or one JSON file per snapshot.
-SNAPSHOT_READERS = {"table": read_snapshots, "packed": read_archive, "json": read_raw_json}
+SNAPSHOT_READERS = {"table": read_snapshots, "packed": read_history, "json": read_raw_json}
 
 
 def _reports() -> list[str]:
@@ -37,7 +42,7 @@ def _reports() -> list[str]:
 
 
 def _snapshots(spark: SparkSession, folder: str, form: str) -> DataFrame:
-    return SNAPSHOT_READERS[form](spark, folder).drop("fetch_date")
+    return SNAPSHOT_READERS[form](spark, folder).drop("fetch_date", "bundle")
 
 
 def main(argv: list[str] | None = None, transport: Transport | None = None) -> int:
@@ -46,9 +51,18 @@ def main(argv: list[str] | None = None, transport: Transport | None = None) -> i
     sub = parser.add_subparsers(dest="command", required=True)
 
     fetch = sub.add_parser("fetch", help="fetch every listed location into a packed archive")
-    fetch.add_argument("locations", help="folder with the air_locations table")
-    fetch.add_argument("archive")
-    fetch.add_argument("--url", required=True, help="address of the air-quality service")
+    run = sub.add_parser("run", help="fetch, then rebuild every layer from the packed archive")
+    for command in (fetch, run):
+        command.add_argument("locations", help="folder with the air_locations table")
+        command.add_argument("archive")
+        command.add_argument("--url", required=True, help="address of the air-quality service")
+    run.add_argument("out")
+    run.add_argument("--add", action="append", default=[], metavar="VARIABLE=COLUMN",
+                     help="a further hourly variable to request, and its column in the layers")
+
+    rotate = sub.add_parser("rotate", help="move old snapshots into monthly bundles")
+    rotate.add_argument("archive")
+    rotate.add_argument("--keep-days", type=int, default=90)
 
     refresh = sub.add_parser("refresh", help="rebuild every layer from the raw snapshots")
     refresh.add_argument("archive")
@@ -79,6 +93,19 @@ def main(argv: list[str] | None = None, transport: Transport | None = None) -> i
         run = outcome.first()
         print(f"fetched {run.n_ok} location(s), {run.n_failed} failed")
         return int(run.run_failed)
+    if args.command == "run":
+        added = dict(entry.split("=", 1) for entry in args.add)
+        variables = (*REQUEST_VARIABLES, *added)
+        requests = fetch_requests(read_locations(spark, args.locations), variables,
+                                  keep_envelope=True)
+        fetched = fetch_snapshots(requests, transport or http_transport(args.url),
+                                  variables=variables)
+        hourly_run(spark, fetched, args.archive, args.out, as_of_datetime(None), added).show()
+        return 0
+    if args.command == "rotate":
+        files = rotate_archive(spark, args.archive, as_of_datetime(None).date(), args.keep_days)
+        print(f"moved the snapshots of {files} file(s) into bundles")
+        return 0
     if args.command == "refresh":
         snaps = _snapshots(spark, args.archive, args.snapshots)
         full_refresh(spark, snaps, args.out, args.as_of).show()

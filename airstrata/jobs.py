@@ -1,8 +1,8 @@
 """Runnable jobs over an archive folder: one function of (spark, root) per report.
 
 `root` is a folder holding the archive tables as Parquet: air_snapshots, air_locations,
-fetch_attempts and category_palette. Each job reads what it needs, builds the layers it
-depends on lazily and returns a DataFrame; nothing is collected to the driver.
+fetch_attempts, service_replies and category_palette. Each job reads what it needs, builds the
+layers it depends on lazily and returns a DataFrame; nothing is collected to the driver.
 
 Reports that look at "now" take `as_of`, a UTC instant; the default is the current time.
 """
@@ -27,14 +27,17 @@ from airstrata.plans import (
     outlook,
     refresh,
 )
-from airstrata.schemas import POLLUTANT_FIELDS
+from airstrata.plans import fetch_run as runs
+from airstrata.schemas import POLLUTANT_FIELDS, REQUEST_VARIABLES
 from airstrata.session import ensure_checkpoint_dir, scratch_path
 from airstrata.sources import archive as raw_archive
+from airstrata.sources.fetch import recorded_snapshots
 from airstrata.sources.sinks import write_layer
 from airstrata.sources.tables import (
     read_fetch_attempts,
     read_locations,
     read_palette,
+    read_replies,
     read_snapshots,
 )
 from airstrata.streaming import bronze as bronze_stream
@@ -417,6 +420,42 @@ def fetch_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return fetchlog.latency_percentiles(read_fetch_attempts(spark, root))
 
 
+def _recorded_run(spark: SparkSession, root: str, variables=REQUEST_VARIABLES) -> DataFrame:
+    """What the recorded replies give for every listed location."""
+    requests = fetchlog.fetch_requests(read_locations(spark, root), variables, keep_envelope=True)
+    return recorded_snapshots(requests, read_replies(spark, root), variables)
+
+
+def fetch_run(spark: SparkSession, root: str, run_at: AsOf = None,
+              archive: str | None = None) -> DataFrame:
+    """Archive the recorded replies of the run at `run_at`; each listed location's outcome."""
+    target = archive or scratch_path(spark, "fetch-run")
+    return runs.archive_run(_recorded_run(spark, root), target, as_of_datetime(run_at))[0]
+
+
+def hourly_run(spark: SparkSession, root: str, run_at: AsOf = None, archive: str | None = None,
+               out: str | None = None) -> DataFrame:
+    """One hourly run from recorded replies, on an archive that holds all snapshots so far.
+
+    Ammonia is carried down to the latest readings, which are returned.
+    """
+    target = archive or scratch_path(spark, "hourly-archive")
+    raw_archive.write_raw(read_snapshots(spark, root), target)
+    fetched = _recorded_run(spark, root, (*REQUEST_VARIABLES, "ammonia"))
+    return runs.hourly_run(spark, fetched, target, out or scratch_path(spark, "hourly-layers"),
+                           as_of_datetime(run_at), {"ammonia": "nh3"})
+
+
+def rotate_raw_archive(spark: SparkSession, root: str, run_date: str | None = None,
+                       archive: str | None = None) -> DataFrame:
+    """Archive all snapshots, move those over 90 days old into bundles, and tell where each is."""
+    target = archive or scratch_path(spark, "rotated-archive")
+    raw_archive.write_raw(read_snapshots(spark, root), target)
+    raw_archive.rotate_archive(spark, target, as_of_datetime(run_date).date())
+    return raw_archive.read_history(spark, target).select(
+        "filename", "city_slug", "fetch_date", "bundle")
+
+
 # ---------------------------------------------------------------- stored layers
 
 

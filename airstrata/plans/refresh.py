@@ -15,6 +15,7 @@ compact_versions() writes the newest versions alone into a new folder.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from airstrata.plans import archive as archive_plans
 from airstrata.plans import layers
 from airstrata.plans.analysis import rejected_readings
 from airstrata.plans.export import export_dashboard
-from airstrata.schemas import BRONZE_COLUMNS
+from airstrata.schemas import BRONZE_COLUMNS, POLLUTANT_FIELDS
 from airstrata.session import ensure_checkpoint_dir
 from airstrata.sources.sinks import register_layers, write_layer
 
@@ -60,18 +61,20 @@ def trend_days(silver: DataFrame, as_of, days: float = 7) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, snapshots: DataFrame, out: str,
-                 as_of: str | dt.datetime | None = None, with_audits: bool = True) -> DataFrame:
+                 as_of: str | dt.datetime | None = None, with_audits: bool = True,
+                 pollutants: Mapping[str, str] = POLLUTANT_FIELDS) -> DataFrame:
     """Rebuild every layer and the dashboard export from raw snapshots alone.
 
     Each layer is overwritten as ZSTD Parquet and read back for the next step, so gold
     reads silver through partition pruning and counts are of what was written. Also
     writes the snapshot shape audit and the quarantine of rejected rows next to bronze,
-    and registers the five layers as SQL views. Returns (layer, n_rows).
+    and registers the five layers as SQL views. `pollutants` maps the snapshots' hourly
+    variables to columns. Returns (layer, n_rows).
     """
     out, as_of = out.rstrip("/"), as_of_datetime(as_of)  # one instant for all layers
     paths = {name: f"{out}/{rel}" for name, rel in LAYER_PATHS.items()}
 
-    write_layer(layers.bronze(snapshots), paths["bronze"])
+    write_layer(layers.bronze(snapshots, pollutants), paths["bronze"])
     bronze = spark.read.parquet(paths["bronze"])
     if with_audits:
         write_layer(archive_plans.snapshot_shapes(snapshots), f"{out}/snapshot_audit")

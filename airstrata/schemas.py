@@ -7,6 +7,8 @@ hourly arrays that the layers actually read.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import types as T
 
 # Hourly fields of the service payload, in the order the service returns them, and the
@@ -35,51 +37,63 @@ REQUEST_VARIABLES: tuple[str, ...] = (
     "ozone",
 )
 
-_HOURLY_UNITS = T.StructType(
-    [T.StructField("time", T.StringType())]
-    + [T.StructField(name, T.StringType()) for name in REQUEST_VARIABLES]
-)
 
-HOURLY_SCHEMA = T.StructType(
-    [T.StructField("time", T.ArrayType(T.StringType()))]
-    + [T.StructField(name, T.ArrayType(T.DoubleType())) for name in REQUEST_VARIABLES]
-)
+def payload_schema(variables: Sequence[str] = REQUEST_VARIABLES) -> T.StructType:
+    """The service's payload with these hourly variables."""
+    hourly = [T.StructField(name, T.ArrayType(T.DoubleType())) for name in variables]
+    units = [T.StructField(name, T.StringType()) for name in ("time", *variables)]
+    return T.StructType(
+        [
+            T.StructField("latitude", T.DoubleType()),
+            T.StructField("longitude", T.DoubleType()),
+            T.StructField("generationtime_ms", T.DoubleType()),
+            T.StructField("utc_offset_seconds", T.LongType()),
+            T.StructField("timezone", T.StringType()),
+            T.StructField("timezone_abbreviation", T.StringType()),
+            T.StructField("elevation", T.DoubleType()),
+            T.StructField("hourly_units", T.StructType(units)),
+            T.StructField("hourly", T.StructType(
+                [T.StructField("time", T.ArrayType(T.StringType())), *hourly])),
+        ]
+    )
 
-PAYLOAD_SCHEMA = T.StructType(
-    [
-        T.StructField("latitude", T.DoubleType()),
-        T.StructField("longitude", T.DoubleType()),
-        T.StructField("generationtime_ms", T.DoubleType()),
-        T.StructField("utc_offset_seconds", T.LongType()),
-        T.StructField("timezone", T.StringType()),
-        T.StructField("timezone_abbreviation", T.StringType()),
-        T.StructField("elevation", T.DoubleType()),
-        T.StructField("hourly_units", _HOURLY_UNITS),
-        T.StructField("hourly", HOURLY_SCHEMA),
-    ]
-)
 
 ENVELOPE_FIELDS: tuple[str, ...] = ("city_slug", "city_name", "state", "latitude", "longitude")
 
-# One snapshot as the fetch job writes it: the location's envelope plus the payload.
-SNAPSHOT_SCHEMA = T.StructType(
-    [
-        T.StructField("city_slug", T.StringType()),
-        T.StructField("city_name", T.StringType()),
-        T.StructField("state", T.StringType()),
-        T.StructField("latitude", T.DoubleType()),
-        T.StructField("longitude", T.DoubleType()),
-        T.StructField("fetched_at_utc", T.StringType()),
-        T.StructField("source", T.StringType()),
-        T.StructField("payload", PAYLOAD_SCHEMA),
-    ]
-)
+
+def snapshot_schema(variables: Sequence[str] = REQUEST_VARIABLES) -> T.StructType:
+    """One snapshot as the fetch job writes it: the location's envelope plus the payload."""
+    return T.StructType(
+        [
+            T.StructField("city_slug", T.StringType()),
+            T.StructField("city_name", T.StringType()),
+            T.StructField("state", T.StringType()),
+            T.StructField("latitude", T.DoubleType()),
+            T.StructField("longitude", T.DoubleType()),
+            T.StructField("fetched_at_utc", T.StringType()),
+            T.StructField("source", T.StringType()),
+            T.StructField("payload", payload_schema(variables)),
+        ]
+    )
+
+
+SNAPSHOT_SCHEMA = snapshot_schema()
 
 # Archived snapshot rows carry the file they came from.
 ARCHIVED_SNAPSHOT_SCHEMA = T.StructType(
     [T.StructField("filename", T.StringType())] + list(SNAPSHOT_SCHEMA.fields)
 )
 
+# What the service answered when a run asked for each location.
+REPLY_SCHEMA = T.StructType(
+    [
+        T.StructField("city_slug", T.StringType()),
+        T.StructField("replied_at_utc", T.StringType()),
+        T.StructField("http_status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 LOCATION_SCHEMA = T.StructType(
     [
         T.StructField("city_slug", T.StringType()),

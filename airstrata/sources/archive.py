@@ -4,56 +4,161 @@ One JSON file per location per fetch is a small-files problem at scale, so the a
 packs many snapshots per file, partitioned by the run's UTC date. Appends skip
 snapshots whose filename is already archived, so re-delivered files are stored once
 and replaying an append changes nothing.
+
+rotate_archive() moves old snapshots into monthly bundles, in two steps. First the bundles are
+written and checked; then one new manifest lists the files they replace, which readers of the
+active archive leave out from then on. A rotation that stops before its manifest is in place has
+changed nothing and can be repeated. Replaced files are never read again, and can be deleted
+whenever that suits the storage.
+
+    <archive>/fetch_date=.../                   active snapshots
+    <archive>/_rotated/rotation=.../bundle=.../ bundles by month (gzip)
+    <archive>/_rotated/manifests/*.json         the files that each finished rotation replaced
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+import json
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airstrata.functions.timeutil import fetch_date_from_filename
-from airstrata.schemas import ARCHIVED_SNAPSHOT_SCHEMA
-from airstrata.sources.sinks import path_exists
+from airstrata.schemas import REQUEST_VARIABLES, snapshot_schema
+from airstrata.sources.sinks import path_exists, write_single_file
 
-ARCHIVE_SCHEMA = T.StructType(
-    list(ARCHIVED_SNAPSHOT_SCHEMA.fields) + [T.StructField("fetch_date", T.DateType())]
-)
+FILENAME = T.StructField("filename", T.StringType())
+BUNDLE = "bundle"
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The packed archive with its run-date partition column."""
-    return (
-        spark.read.schema(ARCHIVE_SCHEMA)
-        .option("mode", "FAILFAST")
-        .json(path)
-    )
+def _rotated(path: str) -> str:
+    return f"{path.rstrip('/')}/_rotated"
+
+
+def _manifests(spark: SparkSession, path: str) -> list:
+    """(rotation, file) for every file replaced so far.
+
+    Collected: one small row per file, as many as listing the folder gives the driver anyway.
+    """
+    folder = f"{_rotated(path)}/manifests"
+    if not path_exists(spark, folder):
+        return []
+    return spark.read.schema("rotation string, file string").option(
+        "pathGlobFilter", "*.json").json(folder).collect()
+
+
+def _file() -> Column:
+    """A row's file within the archive: fetch_date=.../part-..."""
+    return F.substring_index("_metadata.file_path", "/", -2)
+
+
+def _active(files: DataFrame, manifests: list) -> DataFrame:
+    """Rows of files that no rotation replaced; the others aren't opened."""
+    replaced = [row.file for row in manifests]
+    return files.where(~_file().isin(replaced)) if replaced else files
+
+
+def read_archive(spark: SparkSession, path: str,
+                 variables: Sequence[str] = REQUEST_VARIABLES) -> DataFrame:
+    """The active archive with its run-date partition column `fetch_date`."""
+    schema = T.StructType([FILENAME, *snapshot_schema(variables),
+                           T.StructField("fetch_date", T.DateType())])
+    files = spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    return _active(files, _manifests(spark, path))
+
+
+def read_bundles(spark: SparkSession, path: str,
+                 variables: Sequence[str] = REQUEST_VARIABLES) -> DataFrame:
+    """Snapshots that rotations moved into bundles, with fetch_date and `bundle` (yyyy-MM)."""
+    schema = T.StructType([FILENAME, *snapshot_schema(variables),
+                           T.StructField("rotation", T.StringType()),
+                           T.StructField(BUNDLE, T.StringType())])
+    rotations = sorted({row.rotation for row in _manifests(spark, path)})
+    if rotations:
+        bundles = spark.read.schema(schema).option("mode", "FAILFAST").option(
+            "basePath", _rotated(path)).json(
+            [f"{_rotated(path)}/rotation={rotation}" for rotation in rotations])
+    else:
+        bundles = spark.createDataFrame([], schema)
+    return bundles.drop("rotation").withColumn("fetch_date", fetch_date_from_filename("filename"))
+
+
+def read_history(spark: SparkSession, path: str,
+                 variables: Sequence[str] = REQUEST_VARIABLES) -> DataFrame:
+    """Every snapshot, active or bundled; `bundle` is null for active ones."""
+    active = read_archive(spark, path, variables).withColumn(BUNDLE, F.lit(None).cast("string"))
+    return active.unionByName(read_bundles(spark, path, variables))
 
 
 def write_raw(snapshots: DataFrame, path: str) -> None:
     """Append snapshots not yet archived, one row per filename, partitioned by run date.
 
     Only the partitions of the incoming run dates are read to find what is archived
-    already (partition pruning), and the check is an anti-join on filename.
+    already (partition pruning), and the check is an anti-join on filename. Hourly variables
+    beyond the usual ones are stored too.
     """
     spark = snapshots.sparkSession
-    cols = ARCHIVED_SNAPSHOT_SCHEMA.fieldNames()
     incoming = (
-        snapshots.select(*cols)
+        snapshots.select("filename", *snapshot_schema().fieldNames())
         .dropDuplicates(["filename"])
         .withColumn("fetch_date", fetch_date_from_filename("filename"))
     )
     if path_exists(spark, path):
         dates = incoming.select("fetch_date").distinct()
-        archived = read_archive(spark, path).select("filename", "fetch_date").join(
+        archived = read_history(spark, path).select("filename", "fetch_date").join(
             dates, "fetch_date", "left_semi"
         )
         incoming = incoming.join(archived.select("filename"), "filename", "left_anti")
     incoming.write.mode("append").partitionBy("fetch_date").json(path)
 
 
+def _checksum(lines: DataFrame) -> tuple:
+    """Number of lines and a sum of their hashes, the same in any order."""
+    return tuple(lines.agg(F.count(F.lit(1)), F.sum(F.xxhash64("value").cast("decimal(38,0)"))).first())
+
+
+def write_bundles(lines: DataFrame, path: str) -> str:
+    """First step of a rotation: copy lines (value, fetch_date) as they are into new bundles.
+
+    Returns the rotation's name. Nothing reads the bundles before replace_files() names them.
+    """
+    rotation = uuid.uuid4().hex
+    folder = f"{_rotated(path)}/rotation={rotation}"
+    lines.select("value", F.date_format("fetch_date", "yyyy-MM").alias(BUNDLE)).write.partitionBy(
+        BUNDLE).option("compression", "gzip").text(folder)
+    if _checksum(lines) != _checksum(lines.sparkSession.read.text(folder)):
+        raise RuntimeError(f"bundles in {folder} differ from the snapshots to move")
+    return rotation
+
+
+def replace_files(spark: SparkSession, path: str, rotation: str, files: Sequence[str]) -> None:
+    """Second step: let a rotation's bundles take the place of the files they were made from."""
+    rows = [(json.dumps({"rotation": rotation, "file": file}),) for file in files]
+    write_single_file(spark.createDataFrame(rows, "value string"),
+                      f"{_rotated(path)}/manifests/{rotation}.json")
+
+
+def rotate_archive(spark: SparkSession, path: str, run_date: dt.date, keep_days: int = 90) -> int:
+    """Move snapshots fetched more than `keep_days` before run_date into monthly bundles.
+
+    Returns the number of files replaced; 0 if there was nothing to move. Snapshots that arrive
+    late for a day already moved are active until the next rotation. Run one rotation at a time.
+    """
+    first_kept = (run_date - dt.timedelta(days=keep_days)).isoformat()
+    lines = _active(spark.read.text(path), _manifests(spark, path)).where(
+        F.col("fetch_date").cast("date") < F.lit(first_kept).cast("date"))
+    files = [row[0] for row in lines.select(_file()).distinct().collect()]
+    if files:
+        replace_files(spark, path, write_bundles(lines, path), files)
+    return len(files)
+
+
 def archived_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per archived snapshot: filename, city_slug, fetch_date, n_hours."""
+    """One row per active snapshot: filename, city_slug, fetch_date, n_hours."""
     arch = read_archive(spark, path)
     n_hours = F.coalesce(F.array_size(F.col("payload.hourly.time")), F.lit(0)).cast("int")
     return arch.select("filename", "city_slug", "fetch_date", n_hours.alias("n_hours"))

@@ -2,9 +2,11 @@
 
 Requests are spread over `partitions` tasks, so the partition count bounds concurrent
 calls to the service. The transport is injected: a callable taking the request's
-parameters and returning (http_status, body_text, error_text). A failed location is
-recorded and skipped; the run fails only if every location failed. Fetching has side
-effects, so the fetched result is checkpointed once before it is archived and counted.
+parameters and returning (http_status, body_text, error_text). recorded_snapshots() takes the
+replies from a table instead, to repeat a run or to catch up on one whose replies were kept.
+A failed location is recorded and skipped; the run fails only if every location failed.
+Fetching has side effects, so the fetched result is checkpointed once before it is archived
+and counted.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ import datetime as dt
 import json
 import sys
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions.timeutil import run_stamp
-from airstrata.schemas import ENVELOPE_FIELDS, PAYLOAD_SCHEMA
+from airstrata.schemas import ENVELOPE_FIELDS, REQUEST_VARIABLES, payload_schema
 from airstrata.session import ensure_checkpoint_dir
 
 Transport = Callable[[dict], tuple]
@@ -53,6 +55,16 @@ def http_transport(url: str, timeout: float = 30.0) -> Transport:
     return call
 
 
+def reply_error(status: int | None, body: str | None, error: str | None = None) -> str | None:
+    """Why a reply is no snapshot, or None for a good one: status 200 and a JSON object."""
+    if error is not None or status != 200 or body is None:
+        return error or ("no response" if status is None else f"HTTP {status}")
+    try:
+        return None if isinstance(json.loads(body), dict) else "not a JSON object"
+    except ValueError as exc:
+        return f"invalid JSON: {exc}"
+
+
 def _fetch_partitions(transport: Transport, clock: Callable[[], dt.datetime]):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -69,20 +81,15 @@ def _fetch_partitions(transport: Transport, clock: Callable[[], dt.datetime]):
                 started = time.monotonic()
                 status, body, error = transport(params)
                 latency = int((time.monotonic() - started) * 1000)
-                ok = error is None and status == 200 and body is not None
-                if ok:
-                    try:
-                        json.loads(body)
-                    except ValueError as exc:
-                        ok, error = False, f"invalid JSON: {exc}"
+                error = reply_error(status, body, error)
                 out.append({
                     **{k: req[k] for k in ENVELOPE_FIELDS},
                     "fetched_at_utc": clock().isoformat(),
-                    "status": "ok" if ok else "failed",
+                    "status": "failed" if error else "ok",
                     "http_status": status,
                     "latency_ms": latency if status is not None else None,
-                    "error": None if ok else (error or f"HTTP {status}"),
-                    "body": body if ok else None,
+                    "error": error,
+                    "body": None if error else body,
                 })
             yield pd.DataFrame(out, columns=[c.split()[0] for c in FETCH_RESULT_SCHEMA.split(", ")])
 
@@ -104,14 +111,43 @@ def _utc_now() -> dt.datetime:
 
 
 def fetch_snapshots(requests: DataFrame, transport: Transport,
-                    clock: Callable[[], dt.datetime] = _utc_now,
-                    partitions: int = 8) -> DataFrame:
+                    clock: Callable[[], dt.datetime] = _utc_now, partitions: int = 8,
+                    variables: Sequence[str] = REQUEST_VARIABLES) -> DataFrame:
     """Call the service once per request row; one result row per request, with the
     location envelope, fetch time, outcome and the payload parsed with its schema."""
     _ship_by_value(transport, clock)
     spread = requests.repartition(partitions)
     fetched = spread.mapInPandas(_fetch_partitions(transport, clock), FETCH_RESULT_SCHEMA)
-    return fetched.withColumn("payload", F.from_json("body", PAYLOAD_SCHEMA)).drop("body")
+    return _parsed(fetched, variables)
+
+
+def _parsed(fetched: DataFrame, variables: Sequence[str]) -> DataFrame:
+    return fetched.withColumn("payload", F.from_json("body", payload_schema(variables))).drop("body")
+
+
+def recorded_snapshots(requests: DataFrame, replies: DataFrame,
+                       variables: Sequence[str] = REQUEST_VARIABLES) -> DataFrame:
+    """The result of fetch_snapshots() from recorded replies (one per location at most).
+
+    The fetch time is when the reply came. A request without a recorded reply failed, and
+    replies nobody asked for are left out.
+    """
+    _ship_by_value()
+
+    @F.pandas_udf("string")
+    def error_of(status: pd.Series, body: pd.Series) -> pd.Series:
+        pairs = zip(status.astype(object).where(status.notna(), None), body)
+        return pd.Series([reply_error(None if s is None else int(s), b) for s, b in pairs],
+                         dtype=object)
+
+    answered = requests.select(*ENVELOPE_FIELDS).join(
+        replies.select("city_slug", "replied_at_utc", "http_status", "body"), "city_slug", "left")
+    judged = answered.withColumn("error", error_of("http_status", "body"))
+    return _parsed(judged.select(
+        *ENVELOPE_FIELDS, F.col("replied_at_utc").alias("fetched_at_utc"),
+        F.when(F.col("error").isNull(), "ok").otherwise("failed").alias("status"), "http_status",
+        F.lit(None).cast("int").alias("latency_ms"), "error",
+        F.when(F.col("error").isNull(), F.col("body")).alias("body")), variables)
 
 
 def run_outcome(fetched: DataFrame) -> DataFrame:

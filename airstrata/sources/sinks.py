@@ -96,9 +96,14 @@ def write_json_array(records: DataFrame, path: str, count: int, start: int = 0,
             F.col(record),
             F.when(p == F.lit(start + count - 1), F.lit("]")).otherwise(F.lit(",")),
         ).alias("value"))
+    write_single_file(lines, path)
+
+
+def write_single_file(lines: DataFrame, path: str) -> None:
+    """Write text lines as one file, which appears at `path` when it is complete."""
     parts = f"{path}.{uuid.uuid4().hex}"
     lines.coalesce(1).write.text(parts)
-    _move_only_part(records.sparkSession, parts, path)
+    _move_only_part(lines.sparkSession, parts, path)
 
 
 def _move_only_part(spark: SparkSession, folder: str, path: str) -> None:

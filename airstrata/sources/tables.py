@@ -14,6 +14,7 @@ from airstrata.schemas import (
     FETCH_ATTEMPT_SCHEMA,
     LOCATION_SCHEMA,
     PALETTE_SCHEMA,
+    REPLY_SCHEMA,
     SNAPSHOT_SCHEMA,
 )
 
@@ -43,6 +44,11 @@ def read_fetch_attempts(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "fetch_attempts", FETCH_ATTEMPT_SCHEMA)
 
 
+def read_replies(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded replies of one fetch run: one row per location asked."""
+    return read_table(spark, root, "service_replies", REPLY_SCHEMA)
+
+
 def read_palette(spark: SparkSession, root: str) -> DataFrame:
     """Display colour per index category."""
     return read_table(spark, root, "category_palette", PALETTE_SCHEMA)

@@ -52,3 +52,18 @@ def test_refresh_reads_what_fetch_archived(spark, tmp_path):
 def test_fetch_fails_only_if_every_location_failed(spark, tmp_path):
     fetch = ["fetch", str(data_root() / "sf0.001"), str(tmp_path / "raw"), "--url", "https://service.invalid"]
     assert main(fetch, transport=_all_fail) == 1
+
+
+def test_run_fetches_rebuilds_and_carries_added_variables(spark, tmp_path, capsys):
+    def reply(params):
+        assert params["hourly"].endswith(",ammonia")
+        return 200, json.dumps({"hourly": HOUR | {"ammonia": [7.0]}}), None
+
+    archive, out = str(tmp_path / "raw"), str(tmp_path / "out")
+    run = ["run", str(data_root() / "sf0.001"), archive, out, "--url", "https://service.invalid",
+           "--add", "ammonia=nh3"]
+    assert main(run, transport=reply) == 0
+    latest = spark.read.parquet(f"{out}/gold/latest")
+    assert {(r.pm2_5, r.nh3) for r in latest.collect()} == {(42.0, 7.0)}
+    assert main(["rotate", archive]) == 0
+    assert "0 file(s)" in capsys.readouterr().out  # all of them are new
