@@ -112,7 +112,7 @@ def main(argv: list[str] | None = None, transport: Transport | None = None) -> i
     elif args.command == "increment":
         snaps = _snapshots(spark, args.archive, args.snapshots)
         days = refresh_increment(spark, snaps, args.store, args.gold, args.as_of)
-        print(f"refreshed {days.count()} day(s)")
+        print(f"refreshed {len(days)} day(s)")
     else:
         report = getattr(jobs, args.name)
         timed = "as_of" in inspect.signature(report).parameters

@@ -43,7 +43,7 @@ from airstrata.sources.tables import (
 from airstrata.streaming import bronze as bronze_stream
 from airstrata.streaming import fetch as fetch_stream
 from airstrata.streaming import silver as silver_stream
-from airstrata.streaming.sources import attempt_stream, snapshot_stream, table_files
+from airstrata.streaming.sources import attempt_stream, raw_json_stream, snapshot_stream, table_files
 
 AsOf = str | dt.datetime | None
 
@@ -538,6 +538,28 @@ def stream_gold_refresh(spark: SparkSession, root: str, as_of: AsOf = None,
     return silver_stream.read_gold_daily_summary(spark, f"{base}/gold")
 
 
+def live_dashboard(spark: SparkSession, root: str, as_of: AsOf = None, moved_to: AsOf = None,
+                   out: str | None = None) -> DataFrame:
+    """Follow the raw JSON archive until as_of, then let the clock move on to `moved_to`.
+
+    Returns each location's published latest reading with its rows in the other gold tables.
+    """
+    base = out or scratch_path(spark, "live-dashboard")
+    raw_archive.write_raw(read_snapshots(spark, root), f"{base}/raw")
+    for instant in (as_of, moved_to):
+        silver_stream.run_gold_stream(spark, raw_json_stream(spark, f"{base}/raw"), f"{base}/store",
+                                      f"{base}/gold", f"{base}/checkpoint", instant,
+                                      f"{base}/exports")
+    latest = silver_stream.read_gold_latest(spark, f"{base}/gold").select(
+        "city_slug", "city_name", "ts_utc", "naqi_pm25", "category")
+    trend = silver_stream.read_gold_trend(spark, f"{base}/store", moved_to)
+    daily = silver_stream.read_gold_daily_summary(spark, f"{base}/gold")
+    for name, table in (("n_trend", trend), ("n_days", daily)):
+        counts = table.groupBy("city_slug").agg(F.count(F.lit(1)).alias(name))
+        latest = latest.join(counts, "city_slug", "left").fillna(0, [name])
+    return latest
+
+
 def stream_latest_per_city(spark: SparkSession, root: str, as_of: AsOf = None,
                            out: str | None = None) -> DataFrame:
     """Newest OK reading per location, maintained as snapshots stream in."""

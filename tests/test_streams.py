@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from airstrata import jobs
 from airstrata.plans import analysis, fetchlog, layers
+from airstrata.schemas import ARCHIVED_SNAPSHOT_SCHEMA
+from airstrata.sources.tables import read_raw_json
 from airstrata.streaming import bronze as bronze_stream
 from airstrata.streaming import fetch as fetch_stream
 from airstrata.streaming import silver as silver_stream
-from airstrata.streaming.sources import attempt_stream, snapshot_stream
-from tests.conftest import assert_same_rows, data_root, duck_rows
+from airstrata.streaming.sources import attempt_stream, raw_json_stream, snapshot_stream
+from tests.conftest import assert_same_rows, data_root, duck_rows, same_multiset
 
 AS_OF = "2026-12-28 12:00:00"
 
@@ -101,16 +108,13 @@ def test_revision_that_empties_a_day_clears_it(spark, tmp_path):
     later = spark.createDataFrame([snap("a_20260303T000000Z.json", "2026-03-03T00:00:00+00:00", -4.0)],
                                   ARCHIVED_SNAPSHOT_SCHEMA)
     store, gold = str(tmp_path / "store"), str(tmp_path / "gold")
-    rollups = silver_stream.gold_rollups(gold, AS_OF)
-    from airstrata.streaming.state import upsert_and_roll
-
-    upsert_and_roll(spark, layers.bronze(first), store, rollups)
+    silver_stream.refresh_increment(spark, first, store, gold, AS_OF)
     assert silver_stream.read_gold_daily_summary(spark, gold).count() == 1
-    upsert_and_roll(spark, layers.bronze(later), store, rollups)
+    silver_stream.refresh_increment(spark, later, store, gold, AS_OF)
     assert silver_stream.read_gold_daily_summary(spark, gold).count() == 0
     assert silver_stream.read_gold_latest(spark, gold).count() == 0
     # An older valid version arriving last must not bring the hour back.
-    upsert_and_roll(spark, layers.bronze(first), store, rollups)
+    silver_stream.refresh_increment(spark, first, store, gold, AS_OF)
     assert silver_stream.read_stream_silver(spark, store, AS_OF).count() == 0
 
 
@@ -137,8 +141,67 @@ def test_moving_as_of_refreshes_the_days_between(spark, tmp_path):
     snaps = spark.read.parquet(str(root / "air_snapshots.parquet"))
     store, gold = str(tmp_path / "store"), str(tmp_path / "gold")
     silver_stream.refresh_increment(spark, snaps, store, gold, "2026-12-20 06:00:00")
-    silver_stream.advance_as_of(spark, store, gold, "2026-12-20 06:00:00", AS_OF)
+    # Nothing new arrives, but the clock moves on.
+    silver_stream.refresh_increment(spark, snaps.limit(0), store, gold, AS_OF)
     cols, expected = duck_rows(root, layers.GOLD_DAILY_SUMMARY_SQL)
     assert_same_rows(silver_stream.read_gold_daily_summary(spark, gold), cols, expected)
     cols, expected = duck_rows(root, layers.GOLD_LATEST_SQL)
     assert_same_rows(silver_stream.read_gold_latest(spark, gold), cols, expected)
+
+
+def test_interrupted_refresh_leaves_the_last_tables(spark, tmp_path, monkeypatch):
+    from airstrata.streaming import state
+
+    snaps = spark.read.parquet(str(data_root() / "odd" / "air_snapshots.parquet"))
+    early, store, gold = "2026-06-01 06:00:00", str(tmp_path / "store"), str(tmp_path / "gold")
+    silver_stream.refresh_increment(spark, snaps, store, gold, early)
+    before = [silver_stream.read_gold_daily_summary(spark, gold).checkpoint(),
+              silver_stream.read_gold_latest(spark, gold).checkpoint()]
+
+    def stopped(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:  # all tables are written, but not published
+        patch.setattr(state, "_publish", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            silver_stream.refresh_increment(spark, snaps, store, gold, AS_OF)
+    assert same_multiset(before[0], silver_stream.read_gold_daily_summary(spark, gold))
+    assert same_multiset(before[1], silver_stream.read_gold_latest(spark, gold))
+    silver_stream.refresh_increment(spark, snaps.limit(0), store, gold, AS_OF)
+    cols, expected = duck_rows(data_root() / "odd", layers.GOLD_DAILY_SUMMARY_SQL)
+    assert_same_rows(silver_stream.read_gold_daily_summary(spark, gold), cols, expected)
+
+
+def test_raw_json_stream_reads_each_file_once(spark, tmp_path):
+    landing, out = tmp_path / "raw", str(tmp_path / "bronze")
+    snaps = spark.read.schema(ARCHIVED_SNAPSHOT_SCHEMA).parquet(
+        str(data_root() / "odd" / "air_snapshots.parquet")).dropDuplicates(["filename"]).limit(40)
+    texts = [row[0] for row in snaps.drop("filename").select(F.to_json(F.struct("*"))).collect()]
+    for part in (texts[:25], texts[25:]):
+        for number, text in enumerate(part):
+            folder = landing / f"2026-01-{number + 1:02}"
+            folder.mkdir(parents=True, exist_ok=True)
+            (folder / f"{len(part)}_{number}.json").write_text(
+                json.dumps(json.loads(text), indent=2), encoding="utf-8")
+        stream = raw_json_stream(spark, str(landing), packed=False)
+        bronze_stream.run_bronze_stream(stream, out, str(tmp_path / "checkpoint"))
+    whole = layers.bronze(read_raw_json(spark, str(landing)))
+    assert whole.select("filename").distinct().count() > 30
+    assert same_multiset(bronze_stream.read_bronze(spark, out), whole)
+
+
+def test_live_dashboard_follows_files_and_the_clock(spark, scratch):
+    root, later = data_root() / "sf0.001", "2027-01-01 00:00:00"
+    found = jobs.live_dashboard(spark, str(root), AS_OF, later, scratch).collect()
+    now = layers.REPORT_AS_OF_SQL, f"TIMESTAMP '{later}'"
+    expected = []
+    for sql in (layers.GOLD_LATEST_SQL, layers.GOLD_HOURLY_TREND_SQL, layers.GOLD_DAILY_SUMMARY_SQL):
+        cols, rows = duck_rows(root, sql.replace(*now))
+        expected.append([dict(zip(cols, row)) for row in rows])
+    latest, trend, daily = expected
+    counts = [Counter(row["city_slug"] for row in rows) for rows in (trend, daily)]
+    assert sorted(tuple(row) for row in found) == sorted(
+        (r["city_slug"], r["city_name"], r["ts_utc"], r["naqi_pm25"], r["category"],
+         *(count[r["city_slug"]] for count in counts)) for r in latest)
+    with open(f"{scratch}/exports/daily_summary.json", encoding="utf-8") as file:
+        assert len(json.load(file)) == len(daily)
