@@ -339,12 +339,12 @@ def long_measurements(spark: SparkSession, root: str) -> DataFrame:
 
 def revision_audit(spark: SparkSession, root: str) -> DataFrame:
     """Values revised between snapshots."""
-    return analysis.revision_audit(analysis.to_long(bronze_rows(spark, root)))
+    return analysis.revision_audit(bronze_rows(spark, root))
 
 
 def revision_summary(spark: SparkSession, root: str) -> DataFrame:
     """Share of revised hours per location and pollutant."""
-    return analysis.revision_summary(analysis.to_long(bronze_rows(spark, root)))
+    return analysis.revision_summary(bronze_rows(spark, root))
 
 
 def fetch_lag(spark: SparkSession, root: str) -> DataFrame:

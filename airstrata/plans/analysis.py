@@ -10,6 +10,7 @@ span.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -387,23 +388,32 @@ def to_long(bronze: DataFrame) -> DataFrame:
     return bronze.select(*ids, *POLLUTANTS).unpivot(ids, list(POLLUTANTS), "pollutant", "value")
 
 
-def revision_audit(long: DataFrame) -> DataFrame:
+def _per_pollutant(wide: DataFrame, ids: list[str], values: Sequence[str]) -> DataFrame:
+    """One row per pollutant from columns named <pollutant>_<value>, a pollutant's side by side."""
+    fields = [F.struct(F.lit(p).alias("pollutant"), *[F.col(f"{p}_{v}").alias(v) for v in values])
+              for p in POLLUTANTS]
+    return wide.select(*ids, F.inline(F.array(*fields)))
+
+
+def revision_audit(bronze: DataFrame) -> DataFrame:
     """(location, hour, pollutant) values that differ between snapshots.
 
     A key is revised exactly when its minimum and maximum differ, which one combinable
-    aggregation finds. The exact distinct counts (snapshots, values) are then computed
-    only over the rows of revised keys, a small share of all rows; AQE broadcasts the
-    revised keys when they turn out small at run time.
+    aggregation finds for all pollutants of an hour at once. The exact distinct counts
+    (snapshots, values) are then computed only over the rows of revised keys, a small share of
+    all rows; AQE broadcasts the revised keys when they turn out small at run time.
     """
-    keys = ["city_slug", "ts_utc", "pollutant"]
-    rows = long.where(F.col("ts_utc").isNotNull() & F.col("value").isNotNull())
-    spans = rows.groupBy(*keys).agg(
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.min("fetched_at_utc").alias("first_fetched"),
-        F.max("fetched_at_utc").alias("last_fetched"),
-    ).where(F.col("min_value") < F.col("max_value"))
-    revised = rows.join(spans.select(*keys), keys, "left_semi")
+    hour, keys = ["city_slug", "ts_utc"], ["city_slug", "ts_utc", "pollutant"]
+    rows = bronze.where(F.col("ts_utc").isNotNull())
+    spans = rows.groupBy(*hour).agg(*[
+        aggregate for p in POLLUTANTS for fetched in [F.when(F.col(p).isNotNull(), F.col("fetched_at_utc"))]
+        for aggregate in (F.min(p).alias(f"{p}_min_value"), F.max(p).alias(f"{p}_max_value"),
+                          F.min(fetched).alias(f"{p}_first_fetched"),
+                          F.max(fetched).alias(f"{p}_last_fetched"))])
+    spans = _per_pollutant(spans, hour, ["min_value", "max_value", "first_fetched", "last_fetched"])
+    spans = spans.where(F.col("min_value") < F.col("max_value"))
+    revised = to_long(rows).where(F.col("value").isNotNull()).join(
+        spans.select(*keys), keys, "left_semi")
     counts = revised.groupBy(*keys).agg(
         F.countDistinct("filename").alias("n_versions"),
         F.countDistinct("value").alias("n_values"),
@@ -413,20 +423,21 @@ def revision_audit(long: DataFrame) -> DataFrame:
     )
 
 
-def revision_summary(long: DataFrame) -> DataFrame:
+def revision_summary(bronze: DataFrame) -> DataFrame:
     """Per location and pollutant: observed hours and how many were revised.
 
     An hour is revised when it has two or more distinct values, that is when its
-    minimum and maximum differ, so no distinct count is needed.
+    minimum and maximum differ, so no distinct count is needed. All pollutants are reduced side
+    by side; only the finished counts are turned into rows.
     """
-    rows = long.where(F.col("ts_utc").isNotNull() & F.col("value").isNotNull())
-    hours = rows.groupBy("city_slug", "pollutant", "ts_utc").agg(
-        (F.min("value") < F.max("value")).alias("revised")
-    )
-    agg = hours.groupBy("city_slug", "pollutant").agg(
-        F.count(F.lit(1)).alias("n_hours"),
-        F.count_if("revised").alias("n_revised_hours"),
-    )
+    hours = bronze.where(F.col("ts_utc").isNotNull()).groupBy("city_slug", "ts_utc").agg(*[
+        side(p).alias(f"{p}_{name}") for p in POLLUTANTS
+        for name, side in (("low", F.min), ("high", F.max))])
+    counts = hours.groupBy("city_slug").agg(*[
+        count for p in POLLUTANTS for count in (
+            F.count(f"{p}_low").alias(f"{p}_n_hours"),
+            F.count_if(F.col(f"{p}_low") < F.col(f"{p}_high")).alias(f"{p}_n_revised_hours"))])
+    agg = _per_pollutant(counts, ["city_slug"], ["n_hours", "n_revised_hours"]).where("n_hours > 0")
     return agg.withColumn("revised_share", F.col("n_revised_hours") / F.col("n_hours"))
 
 

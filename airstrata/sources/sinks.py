@@ -3,19 +3,32 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-def by_partition_value(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Bring rows together by partition value, so that a value gets one file.
+#: Least size of a task's share when rows are dealt for a partitioned write.
+SMALLEST_SHARE = "64k"
 
-    The number of tasks is the session's shuffle partitions at every size: creating the files
-    takes longer than moving small rows, so small data should not end up in one task.
+
+@contextmanager
+def partitioned_by(df: DataFrame, partition_by: Sequence[str]) -> Iterator[DataFrame]:
+    """Rows brought together by partition value, for a write within the `with` block.
+
+    A value gets one file, or several from as many tasks where its rows exceed the session's
+    advisory partition size, so that one hot day never depends on a single task. Creating the
+    files of many small days takes longer than moving their rows, so for the time of the write
+    small shares aren't gathered in one task either.
     """
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(tasks, *partition_by)
+    conf, name = df.sparkSession.conf, "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = conf.get(name)
+    conf.set(name, SMALLEST_SHARE)
+    try:
+        yield df.hint("rebalance", *[F.col(column) for column in partition_by])
+    finally:
+        conf.set(name, before)
 
 
 def write_layer(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
@@ -25,13 +38,12 @@ def write_layer(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     `mode='overwrite'` replaces the whole layer, whatever the session's partition overwrite
     mode; write_partitions() replaces single partitions.
     """
-    if partition_by:
-        df = by_partition_value(df, partition_by)
-    writer = df.write.mode(mode).option("compression", "zstd").option(
-        "partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    options = {"compression": "zstd", "partitionOverwriteMode": "static"}
+    if not partition_by:
+        df.write.mode(mode).options(**options).parquet(path)
+        return
+    with partitioned_by(df, partition_by) as dealt:
+        dealt.write.mode(mode).options(**options).partitionBy(*partition_by).parquet(path)
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -40,14 +52,9 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> N
     Partitions with no rows in df are left alone, so a caller that must empty a
     partition has to handle it explicitly.
     """
-    (
-        by_partition_value(df, partition_by)
-        .write.mode("overwrite")
-        .option("compression", "zstd")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    options = {"compression": "zstd", "partitionOverwriteMode": "dynamic"}
+    with partitioned_by(df, partition_by) as dealt:
+        dealt.write.mode("overwrite").options(**options).partitionBy(*partition_by).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airstrata import jobs
 from airstrata.plans import layers, refresh
+from airstrata.sources.sinks import write_layer
 from tests.conftest import at_report_time, assert_same_rows, data_root, duck_rows, same_multiset
 
 ROOT = "sf0.001"
@@ -90,6 +91,23 @@ def test_day_filters_prune_the_version_store(spark, tmp_path):
     assert "day" in plan.split("PartitionFilters: [")[1].split("]")[0]
 
 
+def test_a_hot_day_is_written_by_several_tasks(spark, tmp_path):
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(advisory)
+    hot = F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id") % 30)
+    rows = spark.range(0, 300_000, numPartitions=6).select(
+        F.date_add(F.lit("2026-01-01").cast("date"), hot.cast("int")).alias("day"), F.rand(1).alias("x"))
+    spark.conf.set(advisory, "512k")
+    try:
+        write_layer(rows, str(tmp_path / "layer"), ["day"])
+    finally:
+        spark.conf.set(advisory, before)
+    files = {day.name: len(list(day.glob("*.parquet"))) for day in (tmp_path / "layer").glob("day=*")}
+    assert files.pop("day=2026-01-01") > 2
+    assert len(files) == 2 and set(files.values()) == {1}
+    assert spark.read.parquet(str(tmp_path / "layer")).count() == 300_000
+
+
 def test_write_raw_stores_each_file_once(spark, scratch):
     root = data_root() / "odd"
     out = jobs.write_raw(spark, str(root), archive_path=f"{scratch}/archive")
