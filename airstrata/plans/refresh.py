@@ -7,14 +7,19 @@ outside [0, 1000] must keep hiding older versions that arrive after it, and an h
 is in the future today becomes valid once as_of passes it.
 
 An upsert appends its batch's newest versions to the days they belong to, and readers take
-the newest of the stored versions of each hour. Nothing stored is deleted or replaced, so a
-merge that is interrupted loses no hour, and replaying it changes no result.
+the newest of the stored versions of each hour. A merge that is interrupted loses no hour, and
+replaying it changes no result. Days that many merges wrote to are compacted on the way: their
+newest versions are appended once more, and a manifest then takes the older files out of the
+store, so what a day's readers open stays bounded. No file is deleted.
 compact_versions() writes the newest versions alone into a new folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
+import uuid
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +33,12 @@ from airstrata.plans.analysis import rejected_readings
 from airstrata.plans.export import export_dashboard
 from airstrata.schemas import BRONZE_COLUMNS, POLLUTANT_FIELDS
 from airstrata.session import ensure_checkpoint_dir
+from airstrata.sources.manifests import current_rows, read_manifests, replace_files
 from airstrata.sources.sinks import register_layers, write_layer
 
 DAY = "day"
+#: Merges that may write to a day before its stored versions are compacted.
+MERGES_A_DAY = 24
 
 LAYER_PATHS = {
     "bronze": "bronze",
@@ -110,13 +118,47 @@ def store_versions(versions: DataFrame, path: str) -> None:
     write_layer(with_day(versions), path, [DAY])
 
 
+def _manifests(path: str) -> str:
+    return f"{path.rstrip('/')}/_compacted"
+
+
 def read_versions(spark: SparkSession, path: str) -> DataFrame:
     """The newest stored version of each (location, hour): bronze columns plus the day.
 
     The day follows from the hour; as one of the keys it lets filters on it prune the scan.
     """
-    return latest_version(spark.read.parquet(path), [*layers.VERSION_KEYS, DAY],
-                          layers.VERSION_ORDER)
+    stored = current_rows(spark.read.parquet(path), read_manifests(spark, _manifests(path)))
+    return latest_version(stored, [*layers.VERSION_KEYS, DAY], layers.VERSION_ORDER)
+
+
+def busy_days(spark: SparkSession, path: str, merges: int) -> dict[str, list[str]]:
+    """Days (yyyy-MM-dd) whose current files come from more than `merges` writes, with those files.
+
+    Taken from the listing of the store; file names carry the write they come from.
+    """
+    replaced = {row.file for row in read_manifests(spark, _manifests(path))}
+    files, writes = defaultdict(list), defaultdict(set)
+    for name in spark.read.parquet(path).inputFiles():
+        file = "/".join(name.rsplit("/", 2)[1:])
+        if file not in replaced:
+            day = file.split("/")[0].removeprefix(f"{DAY}=")
+            files[day].append(file)
+            writes[day].add(re.sub(r"^part-\d+-|\.c\d+\..*$", "", file.split("/")[1]))
+    return {day: files[day] for day in files if len(writes[day]) > merges}
+
+
+def compact_days(spark: SparkSession, path: str, merges: int = MERGES_A_DAY) -> list[str]:
+    """Compact the days that more than `merges` merges wrote to; returns them.
+
+    Until the manifest is in place, the rows appended here merely repeat stored ones.
+    """
+    busy = busy_days(spark, path, merges)
+    if busy:
+        days = F.col(DAY).isin([dt.date.fromisoformat(day) for day in busy])
+        write_layer(read_versions(spark, path).where(days), path, [DAY], mode="append")
+        replace_files(spark, _manifests(path), uuid.uuid4().hex,
+                      [file for files in busy.values() for file in files])
+    return sorted(busy)
 
 
 def compact_versions(spark: SparkSession, path: str, target: str) -> None:
@@ -141,6 +183,7 @@ def upsert_versions(spark: SparkSession, batch_bronze: DataFrame, path: str) ->
     incoming = with_day(layers.newest_versions(batch_bronze)).select(*BRONZE_COLUMNS, DAY)
     incoming = incoming.checkpoint(eager=True)
     write_layer(incoming, path, [DAY], mode="append")
+    compact_days(spark, path)
     return incoming.select(DAY).distinct()
 
 

@@ -19,17 +19,17 @@ whenever that suits the storage.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airstrata.functions.timeutil import fetch_date_from_filename
 from airstrata.schemas import REQUEST_VARIABLES, snapshot_schema
-from airstrata.sources.sinks import path_exists, write_single_file
+from airstrata.sources.manifests import current_rows, read_manifests, replace_files, table_file
+from airstrata.sources.sinks import path_exists
 
 FILENAME = T.StructField("filename", T.StringType())
 BUNDLE = "bundle"
@@ -39,27 +39,8 @@ def _rotated(path: str) -> str:
     return f"{path.rstrip('/')}/_rotated"
 
 
-def _manifests(spark: SparkSession, path: str) -> list:
-    """(rotation, file) for every file replaced so far.
-
-    Collected: one small row per file, as many as listing the folder gives the driver anyway.
-    """
-    folder = f"{_rotated(path)}/manifests"
-    if not path_exists(spark, folder):
-        return []
-    return spark.read.schema("rotation string, file string").option(
-        "pathGlobFilter", "*.json").json(folder).collect()
-
-
-def _file() -> Column:
-    """A row's file within the archive: fetch_date=.../part-..."""
-    return F.substring_index("_metadata.file_path", "/", -2)
-
-
-def _active(files: DataFrame, manifests: list) -> DataFrame:
-    """Rows of files that no rotation replaced; the others aren't opened."""
-    replaced = [row.file for row in manifests]
-    return files.where(~_file().isin(replaced)) if replaced else files
+def _manifests(path: str) -> str:
+    return f"{_rotated(path)}/manifests"
 
 
 def read_archive(spark: SparkSession, path: str,
@@ -68,7 +49,7 @@ def read_archive(spark: SparkSession, path: str,
     schema = T.StructType([FILENAME, *snapshot_schema(variables),
                            T.StructField("fetch_date", T.DateType())])
     files = spark.read.schema(schema).option("mode", "FAILFAST").json(path)
-    return _active(files, _manifests(spark, path))
+    return current_rows(files, read_manifests(spark, _manifests(path)))
 
 
 def read_bundles(spark: SparkSession, path: str,
@@ -77,7 +58,7 @@ def read_bundles(spark: SparkSession, path: str,
     schema = T.StructType([FILENAME, *snapshot_schema(variables),
                            T.StructField("rotation", T.StringType()),
                            T.StructField(BUNDLE, T.StringType())])
-    rotations = sorted({row.rotation for row in _manifests(spark, path)})
+    rotations = sorted({row.name for row in read_manifests(spark, _manifests(path))})
     if rotations:
         bundles = spark.read.schema(schema).option("mode", "FAILFAST").option(
             "basePath", _rotated(path)).json(
@@ -124,7 +105,7 @@ def _checksum(lines: DataFrame) -> tuple:
 def write_bundles(lines: DataFrame, path: str) -> str:
     """First step of a rotation: copy lines (value, fetch_date) as they are into new bundles.
 
-    Returns the rotation's name. Nothing reads the bundles before replace_files() names them.
+    Returns the rotation's name. Nothing reads the bundles before a manifest of that name is in place.
     """
     rotation = uuid.uuid4().hex
     folder = f"{_rotated(path)}/rotation={rotation}"
@@ -135,13 +116,6 @@ def write_bundles(lines: DataFrame, path: str) -> str:
     return rotation
 
 
-def replace_files(spark: SparkSession, path: str, rotation: str, files: Sequence[str]) -> None:
-    """Second step: let a rotation's bundles take the place of the files they were made from."""
-    rows = [(json.dumps({"rotation": rotation, "file": file}),) for file in files]
-    write_single_file(spark.createDataFrame(rows, "value string"),
-                      f"{_rotated(path)}/manifests/{rotation}.json")
-
-
 def rotate_archive(spark: SparkSession, path: str, run_date: dt.date, keep_days: int = 90) -> int:
     """Move snapshots fetched more than `keep_days` before run_date into monthly bundles.
 
@@ -149,11 +123,11 @@ def rotate_archive(spark: SparkSession, path: str, run_date: dt.date, keep_days:
     late for a day already moved are active until the next rotation. Run one rotation at a time.
     """
     first_kept = (run_date - dt.timedelta(days=keep_days)).isoformat()
-    lines = _active(spark.read.text(path), _manifests(spark, path)).where(
+    lines = current_rows(spark.read.text(path), read_manifests(spark, _manifests(path))).where(
         F.col("fetch_date").cast("date") < F.lit(first_kept).cast("date"))
-    files = [row[0] for row in lines.select(_file()).distinct().collect()]
+    files = [row[0] for row in lines.select(table_file()).distinct().collect()]
     if files:
-        replace_files(spark, path, write_bundles(lines, path), files)
+        replace_files(spark, _manifests(path), write_bundles(lines, path), files)
     return len(files)
 
 

@@ -82,6 +82,24 @@ def test_interrupted_merge_loses_nothing(spark, tmp_path):
     assert same_multiset(compact, whole)
 
 
+def test_merges_leave_a_bounded_store(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(refresh.compact_days, "__defaults__", (3,))
+    store = str(tmp_path / "store")
+    bronze = layers.bronze(spark.read.parquet(f"{data_root()}/odd/air_snapshots.parquet")).where(
+        "ts_utc >= '2026-09-10' AND ts_utc < '2026-09-13'").checkpoint()
+    for part in range(9):
+        refresh.upsert_versions(spark, bronze.where(F.crc32("filename") % 9 == part), store)
+        assert not refresh.busy_days(spark, store, 3)
+    # Nothing was deleted, but replaced files are no longer read.
+    files = {f"{f.parent.name}/{f.name}" for f in (tmp_path / "store").glob("day=*/*.parquet")}
+    replaced = [json.loads(line)["file"] for f in (tmp_path / "store/_compacted").glob("*.json")
+                for line in f.read_text().splitlines()]
+    assert replaced and files.issuperset(replaced)
+    assert refresh.busy_days(spark, store, 0)
+    whole = refresh.with_day(layers.newest_versions(bronze))
+    assert same_multiset(refresh.read_versions(spark, store).select(*whole.columns), whole)
+
+
 def test_day_filters_prune_the_version_store(spark, tmp_path):
     store = str(tmp_path / "store")
     bronze = layers.bronze(spark.read.parquet(f"{data_root()}/odd/air_snapshots.parquet"))
