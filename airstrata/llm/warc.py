@@ -4,6 +4,9 @@ A record starts with a version line, but a payload may hold the same characters.
 therefore cuts files at every version line, lets each cut name the place where its successor
 must start (from its own Content-Length), and keeps only what can be reached from the start
 of the file. Reachability is found by pointer jumping: jumps double in length each round.
+
+Only lengths and digests of the cuts are moved for this. Nearly every cut is a whole record,
+which is parsed where it is read; only the others are looked up by digest and put together.
 """
 
 from __future__ import annotations
@@ -35,6 +38,14 @@ def sha1_base32(data: Column) -> Column:
     return F.transform(F.array(F.sha1(data)), letters)[0]
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """The same rows, written and read again: their size is then known when a join is planned,
+    so that large texts only move to meet them where they are too many to be broadcast."""
+    path = scratch_path(rows.sparkSession, "warc-rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url",
                 html_col: str = "html", written_at: str = "1970-01-01T00:00:00Z") -> None:
     """Write one WARC record per page into new files under `path`.
@@ -49,9 +60,10 @@ def write_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col: s
     url = F.regexp_replace(F.coalesce(F.col(url_col), F.lit("")), r"\s", "%20")
     rows = pages.select(F.col(id_col).cast("long").alias("id"), url.alias("url"),
                         payload.alias("payload"), sha1_base32(payload).alias("digest"))
-    first = rows.groupBy("digest").agg(F.max("id").alias("response"))
-    rows = rows.join(first, "digest").withColumn(
-        "revisit", ~F.col("id").eqNullSafe(F.col("response")))
+    repeated = _stored(rows.groupBy("digest").agg(
+        F.max("id").alias("response"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    rows = rows.join(repeated, "digest", "left").withColumn("revisit", F.expr(
+        "response is not null and not id <=> response"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
                           "Content-Length: "), F.octet_length("payload"), F.lit(END))
     block = F.concat(http, F.when(F.col("revisit"), "").otherwise(F.col("payload")))
@@ -72,7 +84,7 @@ def write_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col: s
 
 
 def _reachable(cuts: pd.DataFrame) -> pd.DataFrame:
-    """For one file's cuts: the cut that begins the record each belongs to."""
+    """For one file's cuts: the cut that begins the record each belongs to (0: none)."""
     cuts = cuts.sort_values(["block", "seq"], ignore_index=True)
     # The reader drops the version lines; every cut but the one before the first has one.
     ends = np.cumsum(cuts["size"].to_numpy() + len(MAGIC))
@@ -91,9 +103,8 @@ def _reachable(cuts: pd.DataFrame) -> pd.DataFrame:
         jump = jump[jump]
     owner = np.maximum.accumulate(np.where(reached[:count], np.arange(count), 0))
     parts = np.bincount(owner, minlength=count)[owner]
-    found = pd.DataFrame({"file": cuts["file"], "block": cuts["block"], "seq": cuts["seq"],
-                          "owner": owner, "place": np.arange(count), "parts": parts})
-    return found[owner > 0]
+    return pd.DataFrame({"file": cuts["file"], "owner": owner, "place": np.arange(count),
+                         "parts": parts, "content": cuts["content"]})
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -107,24 +118,25 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.option("lineSep", MAGIC).text(path)
     head = F.substring_index("value", END, 1)
     length = F.regexp_extract(head, r"(?i)(?:^|\r\n)Content-Length: *(\d+)", 1).try_cast("long")
-    cuts_path = scratch_path(spark, "warc-cuts")
-    lines.select(
+    content = F.sha2("value", 256).alias("content")
+    cuts = _stored(lines.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("seq"), "value",
+        F.monotonically_increasing_id().alias("seq"), content,
         F.octet_length("value").cast("long").alias("size"),
         F.coalesce(F.octet_length(head) + 2 * len(END) + length, F.lit(0)).alias("length"),
-    ).write.parquet(cuts_path)
-    cuts = spark.read.parquet(cuts_path)
-    owners = cuts.select("file", "block", "seq", "size", "length").groupBy("file").applyInPandas(
-        _reachable, "file string, block long, seq long, owner long, place long, parts long")
-    owned = cuts.join(owners, ["file", "block", "seq"])
+    ).groupBy("file").applyInPandas(
+        _reachable, "file string, owner long, place long, parts long, content string"))
+    # Contents that are, somewhere, not a record of their own.
+    partial = _stored(cuts.where("owner = 0 or parts > 1").select("content").distinct())
+    texts = lines.select("value", content)
+    whole = texts.join(partial, "content", "left_anti").select("value")
     # A record with version lines in its payload was cut there: its parts are joined again.
-    whole = owned.where("parts = 1").select("value")
     ordered = F.transform(F.array_sort(F.collect_list(F.struct("place", "value"))),
                           lambda part: part["value"])
-    joined = owned.where("parts > 1").groupBy("file", "owner").agg(
-        F.array_join(ordered, MAGIC).alias("value")).select("value")
+    joined = cuts.where("owner > 0").join(partial, "content", "left_semi").join(
+        texts.join(partial, "content", "left_semi").dropDuplicates(["content"]), "content"
+    ).groupBy("file", "owner").agg(F.array_join(ordered, MAGIC).alias("value")).select("value")
     return _parsed(whole.unionByName(joined))
 
 
