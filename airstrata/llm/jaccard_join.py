@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from airstrata.llm.batches import limit_text_batches
 from airstrata.llm.components import connected_components
+from airstrata.llm.storage import stored
 from airstrata.session import ensure_checkpoint_dir
 
 WORDS = 5
@@ -35,8 +36,6 @@ BANDS, BAND_HASHES = 10, 3
 #: Elements in many sets go last in the common order. Only the order depends on this table, not
 #: the result, so it may be cut to its most frequent entries; that bounds its broadcast.
 FREQUENT_ELEMENTS = 1 << 17
-#: Hashed ids kept to leave out documents without partners before texts are moved; bounded.
-ID_BUCKETS = 1 << 20
 CHUNK_BYTES = 1 << 19
 COUNTED_ELEMENTS = 1 << 22  # elements of neighbouring texts that are counted together
 PRIME = np.uint64(0x100000001B3)
@@ -159,15 +158,12 @@ def describe_sets(docs: DataFrame) -> DataFrame:
 
 
 def _with_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs (a, b) with both texts. Documents in no pair are mostly left out before the move."""
-    bucket = F.pmod(F.xxhash64("id"), F.lit(ID_BUCKETS))
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    wanted = F.broadcast(ids.select(bucket.alias("bucket")).distinct())  # at most ID_BUCKETS rows
-    texts = docs.join(wanted, bucket == F.col("bucket"), "left_semi")
-    for end in ("a", "b"):
-        side = texts.select(F.col("id").alias(end), F.col("text").alias(f"text_{end}"))
-        pairs = pairs.join(side, end)
-    return pairs
+    """Pairs (a, b) with both texts. Many pairs may share their b, whose text moves once."""
+    pairs = stored(pairs)
+    firsts = docs.withColumnsRenamed({"id": "a", "text": "text_a"}).join(pairs, "a")
+    seconds = docs.withColumnsRenamed({"id": "b", "text": "text_b"}).join(
+        stored(pairs.select("b").distinct()), "b", "left_semi")
+    return firsts.join(seconds, "b")
 
 
 def overlaps(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -190,18 +186,16 @@ def overlaps(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         compare, "a long, b long, n_a long, n_b long, common long")
 
 
-#: Of a set in the index: id, size, group so far, leader, and what it has in common with that.
-SET_COLUMNS = ["id", "n", "linked", "leader", "shared"]
 LINKED = f"100 * common >= {PERCENT} * (n_a + n_b - common)"
 
 
-def _postings(docs: DataFrame, frequent: pd.DataFrame) -> DataFrame:
-    """The prefix index: for each element in a set's prefix, the set, its place and its group."""
+def _prefixes(docs: DataFrame, frequent: pd.DataFrame) -> DataFrame:
+    """id and prefix: the rarest elements of each set, as many as the index needs."""
     frequent = frequent.assign(key=frequent["key"].to_numpy().view(np.uint64)).sort_values("key")
     shared = docs.sparkSession.sparkContext.broadcast(
         (frequent["key"].to_numpy(), frequent["n"].to_numpy()))
 
-    def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def shorten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys, counts = shared.value
         shingler = Shingler()
         for batch in batches:
@@ -212,15 +206,25 @@ def _postings(docs: DataFrame, frequent: pd.DataFrame) -> DataFrame:
                     place = np.minimum(np.searchsorted(keys, elements), len(keys) - 1)
                     often = np.where(keys[place] == elements, counts[place], 0)
                     elements = elements[np.argsort(often, kind="stable")]
-                parts.append(elements[:prefix])
-            lengths = [len(part) for part in parts]
-            yield pd.DataFrame({
-                "key": np.concatenate(parts).view(np.int64),
-                "at": np.concatenate([np.arange(n, dtype=np.int32) for n in lengths]),
-                **{name: np.repeat(batch[name].to_numpy(), lengths) for name in SET_COLUMNS}})
+                parts.append(elements[:prefix].view(np.int64))
+            yield pd.DataFrame({"id": batch["id"], "prefix": parts})
 
-    return docs.mapInPandas(post, "key long, at int, " + ", ".join(
-        f"{name} long" for name in SET_COLUMNS))
+    return docs.mapInPandas(shorten, "id long, prefix array<long>")
+
+
+def _postings(prefixes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The prefix index: for each element in a set's prefix, its place there and the set.
+
+    `sets` has id, n, linked (its group so far), leader and shared (what it has in common with
+    that). Most sets stand alone; group and leader are therefore stored as what differs from the
+    id, and `beside` as what differs from the leader: zeros take no room when the index moves.
+    """
+    sets = stored(sets.select(
+        "id", "n", F.col("id").bitwiseXOR(F.col("linked")).alias("linked"),
+        F.col("id").bitwiseXOR(F.col("leader")).alias("leader"),
+        (F.col("n") - F.col("shared")).alias("beside")))
+    return prefixes.join(sets, "id").select(
+        F.posexplode("prefix").alias("at", "key"), "id", "n", "linked", "leader", "beside")
 
 
 def _open_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -239,9 +243,9 @@ def _pairs_of_lists(rows: pd.DataFrame) -> pd.DataFrame:
     key = rows["key"].to_numpy()
     bounds = np.flatnonzero(np.diff(key, prepend=key[:1] - 1, append=key[-1:] - 1))
     found = [np.empty((2, 0), np.int64)]
-    at, (ids, n, linked, leader, shared) = rows["at"].to_numpy(np.int64), (
-        rows[name].to_numpy() for name in SET_COLUMNS)
-    beside = n - shared
+    at, ids, n, linked, leader, beside = (rows[name].to_numpy(np.int64) for name in (
+        "at", "id", "n", "linked", "leader", "beside"))
+    linked, leader, shared = ids ^ linked, ids ^ leader, n - beside
     long_lists = np.flatnonzero(np.diff(bounds) > 1)
     for start, stop in zip(bounds[long_lists], bounds[long_lists + 1]):
         if (linked[start:stop] == linked[start]).all():
@@ -311,7 +315,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id",
         followed, "id", "left").select(
         "id", "n", F.coalesce("component", "id").alias("linked"),
         F.coalesce("leader", "id").alias("leader"), F.coalesce("shared", "n").alias("shared"))
-    postings = _postings(docs.join(open_sets, "id"), frequent)
+    postings = _postings(_prefixes(docs, frequent), open_sets)
     lists = postings.repartition("key").sortWithinPartitions("key", "n")
     others = lists.mapInPandas(_open_pairs, "a long, b long").distinct().checkpoint()
     links = links.unionByName(overlaps(others, docs).where(LINKED).select("a", "b"))

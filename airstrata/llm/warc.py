@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstrata.session import ensure_checkpoint_dir, scratch_path
+from airstrata.llm.storage import stored
+from airstrata.session import ensure_checkpoint_dir
 
 MAGIC = "WARC/1.1\r\n"
 END = "\r\n\r\n"
@@ -38,14 +39,6 @@ def sha1_base32(data: Column) -> Column:
     return F.transform(F.array(F.sha1(data)), letters)[0]
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    """The same rows, written and read again: their size is then known when a join is planned,
-    so that large texts only move to meet them where they are too many to be broadcast."""
-    path = scratch_path(rows.sparkSession, "warc-rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def write_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url",
                 html_col: str = "html", written_at: str = "1970-01-01T00:00:00Z") -> None:
     """Write one WARC record per page into new files under `path`.
@@ -60,7 +53,7 @@ def write_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col: s
     url = F.regexp_replace(F.coalesce(F.col(url_col), F.lit("")), r"\s", "%20")
     rows = pages.select(F.col(id_col).cast("long").alias("id"), url.alias("url"),
                         payload.alias("payload"), sha1_base32(payload).alias("digest"))
-    repeated = _stored(rows.groupBy("digest").agg(
+    repeated = stored(rows.groupBy("digest").agg(
         F.max("id").alias("response"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
     rows = rows.join(repeated, "digest", "left").withColumn("revisit", F.expr(
         "response is not null and not id <=> response"))
@@ -119,7 +112,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     head = F.substring_index("value", END, 1)
     length = F.regexp_extract(head, r"(?i)(?:^|\r\n)Content-Length: *(\d+)", 1).try_cast("long")
     content = F.sha2("value", 256).alias("content")
-    cuts = _stored(lines.select(
+    cuts = stored(lines.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("seq"), content,
@@ -128,7 +121,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     ).groupBy("file").applyInPandas(
         _reachable, "file string, owner long, place long, parts long, content string"))
     # Contents that are, somewhere, not a record of their own.
-    partial = _stored(cuts.where("owner = 0 or parts > 1").select("content").distinct())
+    partial = stored(cuts.where("owner = 0 or parts > 1").select("content").distinct())
     texts = lines.select("value", content)
     whole = texts.join(partial, "content", "left_anti").select("value")
     # A record with version lines in its payload was cut there: its parts are joined again.
