@@ -4,8 +4,9 @@ Two sets of similarity t or more share an element among the first few of each, i
 order, so an index of those prefixes finds every pair. Two relations between sets keep the
 work far below all pairs of a list:
 
-* Positions. Lists are ordered by set size; a set skips the blocks of partners whose size, or
-  whose place of the shared element, leaves too little room for the overlap needed.
+* Positions. Lists are ordered by set size; a set skips the blocks of partners whose size leaves
+  too little room for the overlap needed. So may the places of the shared elements, or their
+  number: a linked pair of about the same size shares a good part of both prefixes.
 * Similar sets. Sets that agree in a band of minimum hashes are compared with the first of
   them; the first that a set resembles is its leader. Links found so make groups, within which nothing is compared again. The
   answers for two followers of one leader derive from its own: they share at most what both
@@ -36,6 +37,8 @@ BANDS, BAND_HASHES = 10, 3
 #: Elements in many sets go last in the common order. Only the order depends on this table, not
 #: the result, so it may be cut to its most frequent entries; that bounds its broadcast.
 FREQUENT_ELEMENTS = 1 << 17
+#: Pairs of ids that are sent to the texts (16 bytes each); more of them meet in a shuffled join.
+BROADCAST_PAIRS = 1 << 22
 CHUNK_BYTES = 1 << 19
 COUNTED_ELEMENTS = 1 << 22  # elements of neighbouring texts that are counted together
 PRIME = np.uint64(0x100000001B3)
@@ -159,10 +162,12 @@ def describe_sets(docs: DataFrame) -> DataFrame:
 
 def _with_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs (a, b) with both texts. Many pairs may share their b, whose text moves once."""
-    pairs = stored(pairs)
+    pairs = stored(pairs.select("a", "b"))
+    seconds = pairs.select("b").distinct()
+    if pairs.count() <= BROADCAST_PAIRS:
+        pairs, seconds = F.broadcast(pairs), F.broadcast(seconds)
     firsts = docs.withColumnsRenamed({"id": "a", "text": "text_a"}).join(pairs, "a")
-    seconds = docs.withColumnsRenamed({"id": "b", "text": "text_b"}).join(
-        stored(pairs.select("b").distinct()), "b", "left_semi")
+    seconds = docs.withColumnsRenamed({"id": "b", "text": "text_b"}).join(seconds, "b", "left_semi")
     return firsts.join(seconds, "b")
 
 
@@ -201,7 +206,7 @@ def _prefixes(docs: DataFrame, frequent: pd.DataFrame) -> DataFrame:
         for batch in batches:
             parts = []
             for elements in shingler.sets(batch["text"].tolist()):
-                prefix = len(elements) - -(-PERCENT * len(elements) // 100) + 1
+                prefix = len(elements) - _least(len(elements)) + 1
                 if len(keys):
                     place = np.minimum(np.searchsorted(keys, elements), len(keys) - 1)
                     often = np.where(keys[place] == elements, counts[place], 0)
@@ -219,16 +224,25 @@ def _postings(prefixes: DataFrame, sets: DataFrame) -> DataFrame:
     that). Most sets stand alone; group and leader are therefore stored as what differs from the
     id, and `beside` as what differs from the leader: zeros take no room when the index moves.
     """
-    sets = stored(sets.select(
+    sets = sets.select(
         "id", "n", F.col("id").bitwiseXOR(F.col("linked")).alias("linked"),
         F.col("id").bitwiseXOR(F.col("leader")).alias("leader"),
-        (F.col("n") - F.col("shared")).alias("beside")))
+        (F.col("n") - F.col("shared")).alias("beside"))
     return prefixes.join(sets, "id").select(
         F.posexplode("prefix").alias("at", "key"), "id", "n", "linked", "leader", "beside")
 
 
+def _least(n: np.ndarray) -> np.ndarray:
+    """Smallest overlap that a set of this size has with any partner it is linked with."""
+    return -(-PERCENT * n // 100)
+
+
 def _open_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """From postings sorted by element and size: pairs that could be linked and aren't yet."""
+    """From postings sorted by element and size: pairs that could be linked and aren't yet.
+
+    Per pair: `common`, the elements found in both prefixes; `must`, how many a linked pair has
+    there; and `fits`, whether the places of one of them leave room for the overlap needed.
+    """
     rest = None
     for batch in batches:
         rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
@@ -242,7 +256,7 @@ def _open_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _pairs_of_lists(rows: pd.DataFrame) -> pd.DataFrame:
     key = rows["key"].to_numpy()
     bounds = np.flatnonzero(np.diff(key, prepend=key[:1] - 1, append=key[-1:] - 1))
-    found = [np.empty((2, 0), np.int64)]
+    found = [np.empty((4, 0), np.int64)]
     at, ids, n, linked, leader, beside = (rows[name].to_numpy(np.int64) for name in (
         "at", "id", "n", "linked", "leader", "beside"))
     linked, leader, shared = ids ^ linked, ids ^ leader, n - beside
@@ -255,17 +269,22 @@ def _pairs_of_lists(rows: pd.DataFrame) -> pd.DataFrame:
         for row, end in zip(range(start, stop - 1), ends):
             others = slice(row + 1, end)
             # Nothing before the first shared element is shared, so this bounds the overlap there;
-            # at later shared elements it is lower, so no pair is found there only.
+            # at later shared elements it is lower, so one place with enough room is enough.
             room = np.minimum(n[others] - at[others], n[row] - at[row])
             derived = np.minimum(shared[others], shared[row]) + np.minimum(
                 beside[others], beside[row])
-            room = np.where(leader[others] == leader[row], np.minimum(room, derived), room)
-            may = (room >= _needed(n[others], n[row])) & (linked[others] != linked[row])
+            needed = _needed(n[others], n[row])
+            may = (linked[others] != linked[row]) & (
+                (leader[others] != leader[row]) | (derived >= needed))
+            # Of the prefix that ends first, all shared elements are in the other one too. What
+            # lies behind it is one less than the least overlap of its set.
+            must = needed - np.maximum(_least(n[others]), _least(n[row])) + 1
             partners = ids[others][may]
-            found.append(np.stack([np.maximum(partners, ids[row]),
-                                   np.minimum(partners, ids[row])]))
-    pairs = np.unique(np.concatenate(found, axis=1), axis=1)
-    return pd.DataFrame({"a": pairs[0], "b": pairs[1]})
+            found.append(np.stack([np.maximum(partners, ids[row]), np.minimum(partners, ids[row]),
+                                   must[may], (room >= needed)[may]]))
+    pairs, counts = np.unique(np.concatenate(found, axis=1), axis=1, return_counts=True)
+    return pd.DataFrame({"a": pairs[0], "b": pairs[1], "must": pairs[2], "fits": pairs[3],
+                         "common": counts})
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id",
@@ -317,7 +336,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id",
         F.coalesce("leader", "id").alias("leader"), F.coalesce("shared", "n").alias("shared"))
     postings = _postings(_prefixes(docs, frequent), open_sets)
     lists = postings.repartition("key").sortWithinPartitions("key", "n")
-    others = lists.mapInPandas(_open_pairs, "a long, b long").distinct().checkpoint()
+    others = lists.mapInPandas(
+        _open_pairs, "a long, b long, must long, fits long, common long").groupBy("a", "b").agg(
+        F.sum("common").alias("common"), F.max("must").alias("must"), F.max("fits").alias("fits")
+    ).where("common >= must and fits = 1")
     links = links.unionByName(overlaps(others, docs).where(LINKED).select("a", "b"))
     groups = connected_components(links.checkpoint()).withColumnRenamed("node", "first")
 

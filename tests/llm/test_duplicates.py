@@ -4,7 +4,10 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
+
 import corpus_pipeline
+from airstrata.llm import jaccard_join
 from airstrata.llm.exact_dedup import exact_duplicates
 from airstrata.llm.jaccard_join import near_duplicate_groups
 from airstrata.llm.line_dedup import drop_repeated_lines
@@ -102,6 +105,21 @@ def test_groups_are_those_of_all_pairs_of_shingle_sets(spark):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_linked_sets_share_enough_of_their_prefixes():
+    rng, links = np.random.default_rng(0), 0
+    for _ in range(5000):
+        pool = rng.permutation(200)[: rng.integers(1, 60)]
+        a = np.sort(pool[: rng.integers(1, len(pool) + 1)])
+        b = np.sort(pool[rng.integers(0, max(1, len(pool) // 4)):])
+        both, least = len(np.intersect1d(a, b)), [jaccard_join._least(len(s)) for s in (a, b)]
+        if 100 * both >= 75 * (len(a) + len(b) - both):
+            links += 1
+            prefixes = a[: len(a) - least[0] + 1], b[: len(b) - least[1] + 1]
+            must = jaccard_join._needed(len(a), len(b)) - max(least) + 1
+            assert len(np.intersect1d(*prefixes)) >= max(1, must)
+    assert links > 500
+
+
 def test_near_copies_without_an_id_keep_their_rows_and_links(spark):
     words = [f"w{i}" for i in range(60)]
     texts = [(7, words), (None, words[4:]), (9, words[8:]), (None, ["alone"]), (None, []), (5, ["x"])]
