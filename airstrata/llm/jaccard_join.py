@@ -39,6 +39,8 @@ BANDS, BAND_HASHES = 10, 3
 FREQUENT_ELEMENTS = 1 << 17
 #: Pairs of ids that are sent to the texts (16 bytes each); more of them meet in a shuffled join.
 BROADCAST_PAIRS = 1 << 22
+#: Linked sets must share one more element at their start for each so many of their overlap.
+EXTRA_PART = 40
 CHUNK_BYTES = 1 << 19
 COUNTED_ELEMENTS = 1 << 22  # elements of neighbouring texts that are counted together
 PRIME = np.uint64(0x100000001B3)
@@ -240,8 +242,8 @@ def _least(n: np.ndarray) -> np.ndarray:
 def _open_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """From postings sorted by element and size: pairs that could be linked and aren't yet.
 
-    Per pair: `common`, the elements found in both prefixes; `must`, how many a linked pair has
-    there; and `fits`, whether the places of one of them leave room for the overlap needed.
+    Per pair: `common`, the elements found at the start of both sets, and `must`, how many a
+    linked pair has there.
     """
     rest = None
     for batch in batches:
@@ -256,7 +258,7 @@ def _open_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _pairs_of_lists(rows: pd.DataFrame) -> pd.DataFrame:
     key = rows["key"].to_numpy()
     bounds = np.flatnonzero(np.diff(key, prepend=key[:1] - 1, append=key[-1:] - 1))
-    found = [np.empty((4, 0), np.int64)]
+    found = [np.empty((3, 0), np.int64)]
     at, ids, n, linked, leader, beside = (rows[name].to_numpy(np.int64) for name in (
         "at", "id", "n", "linked", "leader", "beside"))
     linked, leader, shared = ids ^ linked, ids ^ leader, n - beside
@@ -268,23 +270,22 @@ def _pairs_of_lists(rows: pd.DataFrame) -> pd.DataFrame:
         ends = start + np.searchsorted(n[start:stop], n[start:stop] * 100 // PERCENT, "right")
         for row, end in zip(range(start, stop - 1), ends):
             others = slice(row + 1, end)
-            # Nothing before the first shared element is shared, so this bounds the overlap there;
-            # at later shared elements it is lower, so one place with enough room is enough.
             room = np.minimum(n[others] - at[others], n[row] - at[row])
             derived = np.minimum(shared[others], shared[row]) + np.minimum(
                 beside[others], beside[row])
             needed = _needed(n[others], n[row])
-            may = (linked[others] != linked[row]) & (
+            # Cut both sets where less than needed - more elements are left. Of the part that ends
+            # first, all shared elements are in the other one too, so linked sets share 1 + more
+            # there. `more` is bounded by the prefixes, which are all that the index holds.
+            more = np.minimum(needed - np.maximum(_least(n[others]), _least(n[row])),
+                              needed // EXTRA_PART)
+            may = (room >= needed - more) & (linked[others] != linked[row]) & (
                 (leader[others] != leader[row]) | (derived >= needed))
-            # Of the prefix that ends first, all shared elements are in the other one too. What
-            # lies behind it is one less than the least overlap of its set.
-            must = needed - np.maximum(_least(n[others]), _least(n[row])) + 1
             partners = ids[others][may]
             found.append(np.stack([np.maximum(partners, ids[row]), np.minimum(partners, ids[row]),
-                                   must[may], (room >= needed)[may]]))
+                                   more[may] + 1]))
     pairs, counts = np.unique(np.concatenate(found, axis=1), axis=1, return_counts=True)
-    return pd.DataFrame({"a": pairs[0], "b": pairs[1], "must": pairs[2], "fits": pairs[3],
-                         "common": counts})
+    return pd.DataFrame({"a": pairs[0], "b": pairs[1], "must": pairs[2], "common": counts})
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id",
@@ -337,9 +338,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id",
     postings = _postings(_prefixes(docs, frequent), open_sets)
     lists = postings.repartition("key").sortWithinPartitions("key", "n")
     others = lists.mapInPandas(
-        _open_pairs, "a long, b long, must long, fits long, common long").groupBy("a", "b").agg(
-        F.sum("common").alias("common"), F.max("must").alias("must"), F.max("fits").alias("fits")
-    ).where("common >= must and fits = 1")
+        _open_pairs, "a long, b long, must long, common long").groupBy("a", "b").agg(
+        F.sum("common").alias("common"), F.max("must").alias("must")
+    ).where("common >= must")
     links = links.unionByName(overlaps(others, docs).where(LINKED).select("a", "b"))
     groups = connected_components(links.checkpoint()).withColumnRenamed("node", "first")
 
