@@ -120,7 +120,7 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's text without lines that repeat an earlier one, but for one edit."""
+    """Each document's text without lines that repeat an earlier one, exactly or nearly."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs).select("doc_id", "n_lines", "n_dropped", "text")
 

@@ -1,10 +1,15 @@
-"""Removing lines that repeat, exactly or but for one edit, in the same or another document.
-
-Two lines within one edit agree outside one of two segments, so every line is looked up by the
-text outside its first and its second half. The index knows the length of the line that was
-cut: a line is entered for its own length and, one character longer than its partner, for the
-length below. Lines that share an entry are cut again into eight segments; those that agree
-outside one of these are verified by a banded edit distance of that segment alone.
+"""Removing lines that repeat an earlier line exactly or nearly, in the same or another document.
+
+Two lines are nearly equal if at most a tenth of the shorter one's words differ (inserted, left
+out or replaced), or a single character of lines of 20 characters or more.
+
+Cut into one segment more than it has edits, a line keeps one segment whole. The index therefore
+holds, of every stretch of words as short as that segment can be, the five words with the
+smallest hash: both lines enter them, wherever edits before them moved the segment. Lines of few
+words are entered under the text outside their first and their second half too, for their own
+length and the one below. Lines that share an entry and whose lengths allow it are compared by
+banded edit distance: first with the earliest line of each entry, which settles large groups of
+variants, then those left with all earlier lines of their entries.
 """
 
 from __future__ import annotations
@@ -12,43 +17,124 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.session import scratch_path
+from airstrata.llm.storage import stored
 
-MAX_EDITS = 1
-COARSE, FINE = MAX_EDITS + 1, 8
-#: Shorter lines are only compared for equality: one edit changes too much of them.
+#: Shorter lines are only compared for equality or by words: one character changes too much.
 MIN_CHARS = 20
-#: Index entries met by several lines, as hash buckets; this bounds their broadcast.
-ENTRY_BUCKETS = 1 << 20
+#: One word in so many may differ, up to MOST_EDITS words of very long lines.
+WORDS_PER_EDIT, MOST_EDITS = 10, 32
+RUN = 5
+#: Fewest and most words of a line, and the shortest segment that is sure to stay whole in it.
+#: Ranges overlap by the edits between a line and its longer partner.
+SEGMENTS = [(10, 20, 5), (20, 42, 6), (40, None, 8)]
+#: From this many words on, a changed character is within the words that may differ.
+FEW_WORDS = 20
 BLANKS = " \t\r\x0b\x0c"
+#: Words are compared as characters from the supplementary planes, one of about a million each.
+FIRST_CODE, CODES = 0x10000, 1 << 20
 
 
-def _segments(line: Column, count: int, whole: bool) -> Column:
-    """For each length and segment: a hash of the rest of the line; with `whole`, a struct of
-    this entry and the segment itself."""
+def _around_halves(line: Column) -> Column:
+    """Hashes of the line outside one half, as it is and as if one character longer than its partner."""
     length, entries = F.char_length(line), []
-    for longer in range(MAX_EDITS + 1):  # how much longer than its partner the line may be
+    for longer in (0, 1):
         own = length - longer
-        for number in range(count):
-            start = F.floor(own * number / count).cast("int")
-            stop = F.floor(own * (number + 1) / count).cast("int") + longer
-            around = []
-            if number > 0:
-                around.append(F.substring(line, F.lit(1), start))
-            if number < count - 1:
-                around.append(F.substring(line, stop + 1, length))
-            entry = F.xxhash64(own, F.lit(number), *around)
-            segment = F.substring(line, start + 1, stop - start)
-            entries.append(F.struct(entry.alias("entry"), segment.alias("segment"))
-                           if whole else entry)
+        half = F.floor(own / 2).cast("int")
+        entries.append(F.xxhash64(own, F.lit(0), F.substring(line, half + longer + 1, length)))
+        entries.append(F.xxhash64(own, F.lit(1), F.substring(line, F.lit(1), half)))
     return F.array(*entries)
 
 
+def _smallest_runs(runs: Column, n_words: Column) -> Column:
+    """The smallest of the hashed runs in every stretch that a whole segment can be."""
+    found = []
+    for fewest, most, segment in SEGMENTS:
+        within = n_words >= fewest if most is None else n_words.between(fewest, most)
+        width = segment - RUN + 1
+        starts = F.slice(runs, F.lit(1), F.greatest(F.size(runs) - width + 1, F.lit(0)))
+        smallest = starts if width == 1 else F.transform(
+            starts, lambda run, at: F.array_min(F.slice(runs, at + 1, F.lit(width))))
+        found.append(F.when(within, smallest).otherwise(F.array().cast("array<bigint>")))
+    return F.concat(*found)
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    """id, place and content of every line that isn't blank."""
+    """id, place, content and two hashes of every line that isn't blank."""
     split = docs.select("id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     content = F.btrim("line", F.lit(BLANKS))
-    return split.select("id", "place", content.alias("content")).where("content <> ''")
+    return split.select("id", "place", content.alias("content")).where("content <> ''").select(
+        "*", F.xxhash64("content").alias("h1"), F.xxhash64("content", F.lit(1)).alias("h2"))
+
+
+def _words(line: str) -> Column:
+    return F.split(line, f"[{BLANKS}]+")
+
+
+def _indexed(lines: DataFrame) -> DataFrame:
+    """The lines' places and hashes with their number of words and index entries."""
+    words = lines.withColumn("words", F.transform(
+        _words("content"), lambda word: F.xxhash64(word)))
+    n_words = F.size("words")
+    starts = F.slice("words", F.lit(1), F.greatest(n_words - RUN + 1, F.lit(0)))
+    runs = words.withColumn("n_words", n_words).withColumn("runs", F.transform(
+        starts, lambda word, at: F.xxhash64(F.slice("words", at + 1, F.lit(RUN)))))
+    short = (F.char_length("content") >= MIN_CHARS) & (n_words <= FEW_WORDS)
+    halves = F.when(short, _around_halves(F.col("content"))).otherwise(
+        F.array().cast("array<bigint>"))
+    entries = F.array_distinct(F.concat(_smallest_runs(F.col("runs"), F.col("n_words")), halves))
+    return runs.select("id", "place", "h1", "h2", "n_words", entries.alias("entries"))
+
+
+def _edits(n_words: Column) -> Column:
+    return F.least(F.floor(n_words / WORDS_PER_EDIT), F.lit(MOST_EDITS)).cast("int")
+
+
+def _nearly_equal(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """h1 and h2 of the later lines in `pairs` that are nearly equal to their earlier one."""
+    pairs = stored(pairs.distinct())
+    ends = pairs.select("h1", "h2").union(pairs.select("e1", "e2")).distinct()
+    coded = F.transform(_words("content"), lambda word: F.lpad(
+        F.hex(F.pmod(F.xxhash64(word), F.lit(CODES)) + FIRST_CODE), 8, "0"))
+    texts = _lines(docs).join(stored(ends), ["h1", "h2"], "left_semi").groupBy("h1", "h2").agg(
+        F.first("content").alias("content"))
+    texts = stored(texts.select("h1", "h2", "content", F.size(_words("content")).alias("n_words"),
+                                F.decode(F.unhex(F.array_join(coded, "")), "UTF-32").alias("coded")))
+    earlier = texts.select(*[F.col(name).alias(f"e_{name}") for name in texts.columns])
+    both = pairs.join(texts, ["h1", "h2"]).join(
+        earlier, (F.col("e1") == F.col("e_h1")) & (F.col("e2") == F.col("e_h2")))
+    long_enough = F.least(F.char_length("content"), F.char_length("e_content")) >= MIN_CHARS
+    few = F.least("n_words", "e_n_words")
+    near = (few >= WORDS_PER_EDIT) & (F.expr(
+        f"levenshtein(coded, e_coded, {MOST_EDITS})").between(F.lit(0), _edits(few)))
+    return both.where(near | (long_enough & (F.levenshtein("content", "e_content", 1) >= 0))).select(
+        "h1", "h2").distinct()
+
+
+def _near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """h1 and h2 of all lines that follow a nearly equal one."""
+    met = lines.select("h1", F.explode("entries").alias("entry")).groupBy("entry").agg(
+        F.min("h1").alias("low"), F.max("h1").alias("high")).where("low <> high").select("entry")
+    place = F.struct("id", "place").alias("first")
+    shared = lines.select("h1", "h2", "n_words", place, F.explode("entries").alias("entry"))
+    shared = stored(shared.join(stored(met), "entry").groupBy("entry", "h1", "h2", "n_words").agg(
+        F.min("first").alias("first")))
+    line = F.struct("first", "h1", "h2", "n_words")
+    # Lengths of nearly equal lines differ by their edits at most; by one word if a blank changed.
+    alike = F.expr(f"abs(n_words - e_words) <= greatest(1, least({MOST_EDITS}, "
+                   f"least(n_words, e_words) div {WORDS_PER_EDIT}))")
+
+    opening = shared.groupBy("entry").agg(F.min(line).alias("e")).select(
+        "entry", F.col("e.first").alias("e_first"), F.col("e.h1").alias("e1"),
+        F.col("e.h2").alias("e2"), F.col("e.n_words").alias("e_words"))
+    pairs = shared.join(opening, "entry").where((F.col("first") > F.col("e_first")) & alike)
+    settled = stored(_nearly_equal(docs, pairs.select("h1", "h2", "e1", "e2")))
+
+    earlier = shared.select("entry", F.col("first").alias("e_first"), F.col("h1").alias("e1"),
+                            F.col("h2").alias("e2"), F.col("n_words").alias("e_words"))
+    later = shared.join(settled, ["h1", "h2"], "left_anti")
+    pairs = later.join(earlier, (later["entry"] == earlier["entry"])
+                       & (F.col("first") > F.col("e_first")) & alike)
+    return settled.union(_nearly_equal(docs, pairs.select("h1", "h2", "e1", "e2")))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -56,56 +142,29 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     `docs` has id and text. Lines are in order of id and place; the first of each kind stays.
     """
-    path = scratch_path(docs.sparkSession, "lines")
-    hashes = [F.xxhash64("content").alias("h1"), F.xxhash64("content", F.lit(1)).alias("h2")]
-    long_enough = F.char_length("content") >= MIN_CHARS
-    coarse = _segments(F.col("content"), COARSE, whole=False)
-    _lines(docs).select("id", "place", *hashes, F.when(long_enough, coarse).alias("entries")) \
-        .write.parquet(path)
-    lines = docs.sparkSession.read.parquet(path)
-
-    # Entries under which different lines were found.
-    bucket = F.pmod("entry", F.lit(ENTRY_BUCKETS))
-    met = lines.select("h1", F.explode("entries").alias("entry")).groupBy("entry").agg(
-        F.min("h1").alias("low"), F.max("h1").alias("high")).where("low <> high")
-    met = F.broadcast(met.select(bucket.alias("bucket")).distinct())  # at most ENTRY_BUCKETS rows
-
-    texts = _lines(docs).where(long_enough).select("id", "place", "content", *hashes, F.explode(
-        coarse).alias("entry")).join(met, bucket == F.col("bucket"), "left_semi")
+    lines = stored(_indexed(_lines(docs)))
+    near = _near_lines(docs, lines).withColumn("near", F.lit(True))
     order = F.struct("id", "place")
-    alike = texts.groupBy("h1", "h2").agg(
-        F.min(order).alias("first"), F.first("content").alias("content")).select(
-        "h1", "h2", "first", F.inline(_segments(F.col("content"), FINE, whole=True)))
-    path = scratch_path(docs.sparkSession, "segments")
-    alike.write.parquet(path)
-    alike = docs.sparkSession.read.parquet(path)
-    shared = alike.groupBy("entry").agg(F.min("h1").alias("low"), F.max("h1").alias("high"))
-    alike = alike.join(shared.where("low <> high").select("entry"), "entry")
-    later, earlier = alike.alias("later"), alike.alias("earlier")
-    near = later.join(earlier, (F.col("later.entry") == F.col("earlier.entry"))
-                      & (F.col("later.first") > F.col("earlier.first"))
-                      & (F.levenshtein("later.segment", "earlier.segment", MAX_EDITS) >= 0))
-    near = near.select("later.h1", "later.h2").distinct().withColumn("near", F.lit(True))
-
     kinds = lines.groupBy("h1", "h2").agg(
         F.min(order).alias("first"), F.count(F.lit(1)).alias("n"))
-    kinds = kinds.join(near, ["h1", "h2"], "left").where("n > 1 or near")
-    return lines.drop("entries").join(kinds, ["h1", "h2"]).where(
+    kinds = stored(kinds.join(near, ["h1", "h2"], "left").where("n > 1 or near"))
+    return lines.select("id", "place", "h1", "h2").join(kinds, ["h1", "h2"]).where(
         F.col("near").isNotNull() | (F.col("first") != order)).select("id", "place")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id",
                         text_col: str = "text") -> DataFrame:
-    """Documents without the lines that repeat an earlier one, or differ from it by one edit.
+    """Documents without the lines that repeat an earlier one, exactly or nearly.
 
     Lines are compared without blanks at their ends; earlier means a smaller id, or further up
     in the same document. Blank lines stay. All columns are kept, with the shortened text, and
     n_lines and n_dropped are added (in place of columns with these names). A null text stays
     null, with 0 lines. Rows that repeat an id are treated as one document and all lose the
-    same places. An empty table gives an empty result.
+    same places; rows without an id keep all their lines. An empty table gives an empty result.
     """
     dropped = repeated_lines(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
-    dropped = dropped.groupBy(F.col("id").alias("__id")).agg(F.collect_set("place").alias("__out"))
+    dropped = stored(dropped.groupBy(F.col("id").alias("__id")).agg(
+        F.collect_set("place").alias("__out")))
     lines = F.split(text_col, "\n")
     kept = F.filter(lines, lambda line, place: ~F.array_contains("__out", place))
     counted = docs.withColumn("n_lines", F.coalesce(F.array_size(lines), F.lit(0)))

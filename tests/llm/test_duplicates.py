@@ -45,6 +45,42 @@ def within_one_edit(left, right):
         left[same:] == right[same + 1:] or left[same + 1:] == right[same + 1:])
 
 
+def word_edits(left, right):
+    row = list(range(len(right) + 1))
+    for i, word in enumerate(left, 1):
+        last, row[0] = row[0], i
+        for j, other in enumerate(right, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (word != other))
+    return row[-1]
+
+
+def nearly_equal(left, right):
+    words = left.split(), right.split()
+    fewest = min(map(len, words))
+    return min(len(left), len(right)) >= 20 and within_one_edit(left, right) or (
+        fewest >= 10 and word_edits(*words) <= min(32, fewest // 10))
+
+
+def test_lines_with_up_to_a_tenth_of_their_words_changed_go(spark):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(400)]
+    lines = []
+    for _ in range(40):
+        base = rng.choices(words, k=rng.choice([8, 10, 15, 19, 20, 29, 38, 41, 60, 99, 250]))
+        for _ in range(6):
+            line = list(base)
+            for _ in range(rng.randint(0, len(base) // 9)):
+                at = rng.randrange(len(line))
+                line[at: at + rng.randint(0, 1)] = rng.choices(words, k=rng.randint(0, 1))
+            lines.append(" ".join(line))
+    rng.shuffle(lines)
+    want = [any(line == other or nearly_equal(line, other) for other in lines[:i])
+            for i, line in enumerate(lines)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {r.doc_id: r.n_dropped == 1 for r in drop_repeated_lines(docs).collect()}
+    assert found == dict(enumerate(want)) and 50 < sum(want) < 220
+
+
 def test_lines_within_one_edit_of_an_earlier_one_go(spark):
     rng = random.Random(5)
     base = ["".join(rng.choices("abc d", k=rng.randint(15, 40))) for _ in range(25)]
@@ -60,8 +96,7 @@ def test_lines_within_one_edit_of_an_earlier_one_go(spark):
         kept = []
         for line in (text or "").split("\n"):
             content = line.strip()
-            earlier = content in seen or len(content) >= 20 and any(
-                len(other) >= 20 and within_one_edit(content, other) for other in seen)
+            earlier = content in seen or any(nearly_equal(content, other) for other in seen)
             if not content or not earlier:
                 kept.append(line)
             if content:
