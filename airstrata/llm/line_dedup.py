@@ -59,21 +59,19 @@ def _smallest_runs(runs: Column, n_words: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """id, place, content and two hashes of every line that isn't blank."""
+    """id, place and content of every line that isn't blank."""
     split = docs.select("id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     content = F.btrim("line", F.lit(BLANKS))
-    return split.select("id", "place", content.alias("content")).where("content <> ''").select(
-        "*", F.xxhash64("content").alias("h1"), F.xxhash64("content", F.lit(1)).alias("h2"))
+    return split.select("id", "place", content.alias("content")).where("content <> ''")
 
 
 def _words(line: str) -> Column:
     return F.split(line, f"[{BLANKS}]+")
 
 
-def _indexed(lines: DataFrame) -> DataFrame:
-    """The lines' places and hashes with their number of words and index entries."""
-    words = lines.withColumn("words", F.transform(
-        _words("content"), lambda word: F.xxhash64(word)))
+def _entries(lines: DataFrame) -> DataFrame:
+    """One row per index entry of each line, with the line's place and number of words."""
+    words = lines.withColumn("words", _words("content"))
     n_words = F.size("words")
     starts = F.slice("words", F.lit(1), F.greatest(n_words - RUN + 1, F.lit(0)))
     runs = words.withColumn("n_words", n_words).withColumn("runs", F.transform(
@@ -82,7 +80,7 @@ def _indexed(lines: DataFrame) -> DataFrame:
     halves = F.when(short, _around_halves(F.col("content"))).otherwise(
         F.array().cast("array<bigint>"))
     entries = F.array_distinct(F.concat(_smallest_runs(F.col("runs"), F.col("n_words")), halves))
-    return runs.select("id", "place", "h1", "h2", "n_words", entries.alias("entries"))
+    return runs.select("id", "place", "n_words", F.explode(entries).alias("entry"))
 
 
 def _edits(n_words: Column) -> Column:
@@ -90,66 +88,59 @@ def _edits(n_words: Column) -> Column:
 
 
 def _nearly_equal(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """h1 and h2 of the later lines in `pairs` that are nearly equal to their earlier one."""
-    pairs = stored(pairs.distinct())
-    ends = pairs.select("h1", "h2").union(pairs.select("e1", "e2")).distinct()
+    """Places of the lines in `pairs` that are nearly equal to their earlier one."""
+    pairs = stored(pairs.select("id", "place", "e.e_id", "e.e_place").distinct())
+    ends = pairs.select("id", "place").union(pairs.select("e_id", "e_place")).distinct()
     coded = F.transform(_words("content"), lambda word: F.lpad(
         F.hex(F.pmod(F.xxhash64(word), F.lit(CODES)) + FIRST_CODE), 8, "0"))
-    texts = _lines(docs).join(stored(ends), ["h1", "h2"], "left_semi").groupBy("h1", "h2").agg(
-        F.first("content").alias("content"))
-    texts = stored(texts.select("h1", "h2", "content", F.size(_words("content")).alias("n_words"),
+    texts = _lines(docs).join(stored(ends), ["id", "place"], "left_semi")
+    texts = stored(texts.select("*", F.size(_words("content")).alias("n_words"),
                                 F.decode(F.unhex(F.array_join(coded, "")), "UTF-32").alias("coded")))
     earlier = texts.select(*[F.col(name).alias(f"e_{name}") for name in texts.columns])
-    both = pairs.join(texts, ["h1", "h2"]).join(
-        earlier, (F.col("e1") == F.col("e_h1")) & (F.col("e2") == F.col("e_h2")))
+    both = pairs.join(texts, ["id", "place"]).join(earlier, ["e_id", "e_place"])
     long_enough = F.least(F.char_length("content"), F.char_length("e_content")) >= MIN_CHARS
     few = F.least("n_words", "e_n_words")
-    near = (few >= WORDS_PER_EDIT) & (F.expr(
-        f"levenshtein(coded, e_coded, {MOST_EDITS})").between(F.lit(0), _edits(few)))
+    near = (few >= WORDS_PER_EDIT) & F.levenshtein("coded", "e_coded", MOST_EDITS).between(
+        F.lit(0), _edits(few))
     return both.where(near | (long_enough & (F.levenshtein("content", "e_content", 1) >= 0))).select(
-        "h1", "h2").distinct()
+        "id", "place").distinct()
 
 
 def _near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """h1 and h2 of all lines that follow a nearly equal one."""
-    met = lines.select("h1", F.explode("entries").alias("entry")).groupBy("entry").agg(
-        F.min("h1").alias("low"), F.max("h1").alias("high")).where("low <> high").select("entry")
-    place = F.struct("id", "place").alias("first")
-    shared = lines.select("h1", "h2", "n_words", place, F.explode("entries").alias("entry"))
-    shared = stored(shared.join(stored(met), "entry").groupBy("entry", "h1", "h2", "n_words").agg(
-        F.min("first").alias("first")))
-    line = F.struct("first", "h1", "h2", "n_words")
+    """Places of those of the different `lines` that follow a nearly equal one."""
+    # Both sides of the join use one shuffle of the entries.
+    entries = _entries(lines).repartition("entry")
+    line = F.struct(F.col("id").alias("e_id"), F.col("place").alias("e_place"),
+                    F.col("n_words").alias("e_words"))
+    opening = entries.groupBy("entry").agg(F.min(line).alias("e"), F.max(line).alias("last"))
+    shared = stored(entries.join(opening.where("e <> last").drop("last"), "entry"))
     # Lengths of nearly equal lines differ by their edits at most; by one word if a blank changed.
-    alike = F.expr(f"abs(n_words - e_words) <= greatest(1, least({MOST_EDITS}, "
-                   f"least(n_words, e_words) div {WORDS_PER_EDIT}))")
+    alike = F.expr(f"abs(n_words - e.e_words) <= greatest(1, least({MOST_EDITS}, "
+                   f"least(n_words, e.e_words) div {WORDS_PER_EDIT}))")
+    later = line > F.col("e")
+    settled = stored(_nearly_equal(docs, shared.where(later & alike)))
 
-    opening = shared.groupBy("entry").agg(F.min(line).alias("e")).select(
-        "entry", F.col("e.first").alias("e_first"), F.col("e.h1").alias("e1"),
-        F.col("e.h2").alias("e2"), F.col("e.n_words").alias("e_words"))
-    pairs = shared.join(opening, "entry").where((F.col("first") > F.col("e_first")) & alike)
-    settled = stored(_nearly_equal(docs, pairs.select("h1", "h2", "e1", "e2")))
-
-    earlier = shared.select("entry", F.col("first").alias("e_first"), F.col("h1").alias("e1"),
-                            F.col("h2").alias("e2"), F.col("n_words").alias("e_words"))
-    later = shared.join(settled, ["h1", "h2"], "left_anti")
-    pairs = later.join(earlier, (later["entry"] == earlier["entry"])
-                       & (F.col("first") > F.col("e_first")) & alike)
-    return settled.union(_nearly_equal(docs, pairs.select("h1", "h2", "e1", "e2")))
+    # The earliest line of an entry was compared already.
+    others = shared.where(later).select("entry", line.alias("e"))
+    left = shared.drop("e").join(settled, ["id", "place"], "left_anti").join(others, "entry")
+    return settled.union(_nearly_equal(docs, left.where(later & alike)))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Places (id, place) of lines that follow an equal or nearly equal one.
 
     `docs` has id and text. Lines are in order of id and place; the first of each kind stays.
+    Rows without an id take no part.
     """
-    lines = stored(_indexed(_lines(docs)))
-    near = _near_lines(docs, lines).withColumn("near", F.lit(True))
+    docs = docs.where("id is not null")
+    lines = stored(_lines(docs).select("id", "place", F.xxhash64("content").alias("h1"),
+                                       F.xxhash64("content", F.lit(1)).alias("h2")))
     order = F.struct("id", "place")
-    kinds = lines.groupBy("h1", "h2").agg(
-        F.min(order).alias("first"), F.count(F.lit(1)).alias("n"))
-    kinds = stored(kinds.join(near, ["h1", "h2"], "left").where("n > 1 or near"))
-    return lines.select("id", "place", "h1", "h2").join(kinds, ["h1", "h2"]).where(
-        F.col("near").isNotNull() | (F.col("first") != order)).select("id", "place")
+    kinds = lines.groupBy("h1", "h2").agg(F.min(order).alias("first"), F.max(order).alias("last"))
+    equal = stored(lines.join(kinds.where("first <> last"), ["h1", "h2"]).where(
+        F.col("first") != order).select("id", "place"))
+    different = _lines(docs).join(equal, ["id", "place"], "left_anti")
+    return equal.union(_near_lines(docs, different))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id",
@@ -160,7 +151,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id",
     in the same document. Blank lines stay. All columns are kept, with the shortened text, and
     n_lines and n_dropped are added (in place of columns with these names). A null text stays
     null, with 0 lines. Rows that repeat an id are treated as one document and all lose the
-    same places; rows without an id keep all their lines. An empty table gives an empty result.
+    same places; rows without an id keep all their lines and are compared with none. An empty table gives an empty result.
     """
     dropped = repeated_lines(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
     dropped = stored(dropped.groupBy(F.col("id").alias("__id")).agg(
