@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.llm.storage import stored
+from airstrata.operators.joins import broadcast_if_small
 
 #: Shorter lines are only compared for equality or by words: one character changes too much.
 MIN_CHARS = 20
@@ -29,6 +30,8 @@ RUN = 5
 SEGMENTS = [(10, 20, 5), (20, 42, 6), (40, None, 8)]
 #: From this many words on, a changed character is within the words that may differ.
 FEW_WORDS = 20
+#: Up to this many places of lines (some 50 MB) are sent to the texts; with more, texts move.
+SENT_PLACES = 1 << 20
 BLANKS = " \t\r\x0b\x0c"
 #: Words are compared as characters from the supplementary planes, one of about a million each.
 FIRST_CODE, CODES = 0x10000, 1 << 20
@@ -93,7 +96,8 @@ def _nearly_equal(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     ends = pairs.select("id", "place").union(pairs.select("e_id", "e_place")).distinct()
     coded = F.transform(_words("content"), lambda word: F.lpad(
         F.hex(F.pmod(F.xxhash64(word), F.lit(CODES)) + FIRST_CODE), 8, "0"))
-    texts = _lines(docs).join(stored(ends), ["id", "place"], "left_semi")
+    texts = _lines(docs).join(
+        broadcast_if_small(stored(ends), SENT_PLACES), ["id", "place"], "left_semi")
     texts = stored(texts.select("*", F.size(_words("content")).alias("n_words"),
                                 F.decode(F.unhex(F.array_join(coded, "")), "UTF-32").alias("coded")))
     earlier = texts.select(*[F.col(name).alias(f"e_{name}") for name in texts.columns])
@@ -139,7 +143,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     kinds = lines.groupBy("h1", "h2").agg(F.min(order).alias("first"), F.max(order).alias("last"))
     equal = stored(lines.join(kinds.where("first <> last"), ["h1", "h2"]).where(
         F.col("first") != order).select("id", "place"))
-    different = _lines(docs).join(equal, ["id", "place"], "left_anti")
+    different = _lines(docs).join(
+        broadcast_if_small(equal, SENT_PLACES), ["id", "place"], "left_anti")
     return equal.union(_near_lines(docs, different))
 
 
@@ -153,9 +158,11 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id",
     null, with 0 lines. Rows that repeat an id are treated as one document and all lose the
     same places; rows without an id keep all their lines and are compared with none. An empty table gives an empty result.
     """
-    dropped = repeated_lines(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
-    dropped = stored(dropped.groupBy(F.col("id").alias("__id")).agg(
-        F.collect_set("place").alias("__out")))
+    places = stored(repeated_lines(docs.select(
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"))))
+    dropped = places.groupBy(F.col("id").alias("__id")).agg(F.collect_set("place").alias("__out"))
+    if places.count() <= SENT_PLACES:
+        dropped = F.broadcast(dropped)
     lines = F.split(text_col, "\n")
     kept = F.filter(lines, lambda line, place: ~F.array_contains("__out", place))
     counted = docs.withColumn("n_lines", F.coalesce(F.array_size(lines), F.lit(0)))
