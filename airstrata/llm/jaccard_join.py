@@ -43,6 +43,7 @@ BROADCAST_PAIRS = 1 << 22
 EXTRA_PART = 40
 CHUNK_BYTES = 1 << 19
 COUNTED_ELEMENTS = 1 << 22  # elements of neighbouring texts that are counted together
+HELD_PAIRS = 1 << 18  # pairs of an element's sets that a task holds before it passes them on
 PRIME = np.uint64(0x100000001B3)
 MIXER = np.uint64(0xFF51AFD7ED558CCD)
 
@@ -51,7 +52,7 @@ _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(n
 _SPACE = (_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13))
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
+def hash_mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ values >> np.uint64(33)) * MIXER
     return values ^ values >> np.uint64(29)
 
@@ -69,7 +70,7 @@ class Shingler:
         self.powers = np.ones(1, np.uint64)
         self.inverse = np.uint64(pow(int(PRIME), -1, 1 << 64))
 
-    def _scales(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+    def scales(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.powers) < size:
             steps = np.full(size, PRIME)
             steps[0] = 1
@@ -78,6 +79,17 @@ class Shingler:
             self.inverses = np.multiply.accumulate(steps)
         return self.powers[:size], self.inverses
 
+    def words(self, data: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and hash of every word in bytes that begin and end with white space.
+
+        `letters` has the number that stands for each byte in the hash.
+        """
+        powers, inverses = self.scales(len(data) + 1)
+        edges = np.flatnonzero(np.diff(_SPACE[data]))
+        starts, stops = edges[::2] + 1, edges[1::2] + 1
+        sums = np.cumsum(letters[data] * powers[: len(data)], dtype=np.uint64)
+        return starts, hash_mixed((sums[stops - 1] - sums[starts - 1]) * inverses[starts])
+
     def sets(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The set of each text, in order: distinct hashes of its shingles, ascending."""
         waiting, size = [], 0
@@ -91,24 +103,20 @@ class Shingler:
 
     def _sets(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         data = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", np.uint8)
-        powers, inverses = self._scales(len(data) + 1)
-        edges = np.flatnonzero(np.diff(_SPACE[data]))
-        starts, stops = edges[::2] + 1, edges[1::2] + 1
-        sums = np.cumsum(_LOWER[data] * powers[: len(data)], dtype=np.uint64)
-        words = _mixed((sums[stops - 1] - sums[starts - 1]) * inverses[starts])
+        starts, words = self.words(data, _LOWER)
         firsts = np.cumsum([1, *(len(text) + 1 for text in texts)])
         bounds = np.searchsorted(starts, firsts)
         room = max(0, len(words) - WORDS + 1)
         shingles = np.full(room, WORDS, np.uint64)
         for place in range(WORDS):
-            shingles = _mixed(shingles * PRIME + words[place: place + room])
+            shingles = hash_mixed(shingles * PRIME + words[place: place + room])
         for start, stop in zip(bounds[:-1], bounds[1:]):
             if stop - start >= WORDS:
                 yield _distinct(shingles[start: stop - WORDS + 1])
             elif stop > start:  # too short for a shingle: all words are one
                 whole = np.array([stop - start], np.uint64)
                 for word in words[start:stop]:
-                    whole = _mixed(whole * PRIME + word)
+                    whole = hash_mixed(whole * PRIME + word)
                 yield whole
             else:
                 yield np.empty(0, np.uint64)
@@ -130,7 +138,7 @@ def describe_sets(docs: DataFrame) -> DataFrame:
         least = (elements[:, None] * factors).min(axis=0).reshape(BANDS, BAND_HASHES)
         key = np.arange(BANDS, dtype=np.uint64)
         for column in least.T:
-            key = _mixed(key * PRIME + column)
+            key = hash_mixed(key * PRIME + column)
         return key.view(np.int64)
 
     def common(held: list[np.ndarray]) -> tuple:
@@ -250,15 +258,21 @@ def _open_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
         last = np.searchsorted(rows["key"].to_numpy(), rows["key"].iloc[-1]) if len(rows) else 0
         rest = rows.iloc[last:]
-        yield _pairs_of_lists(rows.iloc[:last])
+        yield from _pairs_of_lists(rows.iloc[:last])
     if rest is not None:
-        yield _pairs_of_lists(rest)
+        yield from _pairs_of_lists(rest)
 
 
-def _pairs_of_lists(rows: pd.DataFrame) -> pd.DataFrame:
+def _counted_pairs(found: list[np.ndarray]) -> pd.DataFrame:
+    pairs, counts = np.unique(np.concatenate(found, axis=1), axis=1, return_counts=True)
+    return pd.DataFrame({"a": pairs[0], "b": pairs[1], "must": pairs[2], "common": counts})
+
+
+def _pairs_of_lists(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Pairs of whole lists, HELD_PAIRS or so at a time; a pair may come again in a later part."""
     key = rows["key"].to_numpy()
     bounds = np.flatnonzero(np.diff(key, prepend=key[:1] - 1, append=key[-1:] - 1))
-    found = [np.empty((3, 0), np.int64)]
+    found, held = [np.empty((3, 0), np.int64)], 0
     at, ids, n, linked, leader, beside = (rows[name].to_numpy(np.int64) for name in (
         "at", "id", "n", "linked", "leader", "beside"))
     linked, leader, shared = ids ^ linked, ids ^ leader, n - beside
@@ -284,8 +298,12 @@ def _pairs_of_lists(rows: pd.DataFrame) -> pd.DataFrame:
             partners = ids[others][may]
             found.append(np.stack([np.maximum(partners, ids[row]), np.minimum(partners, ids[row]),
                                    more[may] + 1]))
-    pairs, counts = np.unique(np.concatenate(found, axis=1), axis=1, return_counts=True)
-    return pd.DataFrame({"a": pairs[0], "b": pairs[1], "must": pairs[2], "common": counts})
+            held += len(partners)
+            if held >= HELD_PAIRS:
+                yield _counted_pairs(found)
+                found, held = [], 0
+    if found:
+        yield _counted_pairs(found)
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id",

@@ -3,20 +3,27 @@
 Two lines are nearly equal if at most a tenth of the shorter one's words differ (inserted, left
 out or replaced), or a single character of lines of 20 characters or more.
 
-Cut into one segment more than it has edits, a line keeps one segment whole. The index therefore
-holds, of every stretch of words as short as that segment can be, the five words with the
-smallest hash: both lines enter them, wherever edits before them moved the segment. Lines of few
-words are entered under the text outside their first and their second half too, for their own
-length and the one below. Lines that share an entry and whose lengths allow it are compared by
-banded edit distance: first with the earliest line of each entry, which settles large groups of
-variants, then those left with all earlier lines of their entries.
+An edit changes at most two pairs of neighbouring words. Of lines with k edits between them, the
+2k + 1 rarest pairs of each therefore have one in common, in any order that holds for all lines. The
+index has these pairs only. Lines of few words are entered under the text outside their first and
+their second half too, for their own length and the one below.
+
+Lines that share an entry are compared if their lengths and a sketch of their words allow so few
+edits, by banded edit distance: first with the earliest line of each entry, which settles large
+groups of variants, then those left with all earlier lines of their entries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airstrata.llm.batches import limit_text_batches
+from airstrata.llm.jaccard_join import PRIME, Shingler, hash_mixed
 from airstrata.llm.storage import stored
 from airstrata.operators.joins import broadcast_if_small
 
@@ -24,10 +31,13 @@ from airstrata.operators.joins import broadcast_if_small
 MIN_CHARS = 20
 #: One word in so many may differ, up to MOST_EDITS words of very long lines.
 WORDS_PER_EDIT, MOST_EDITS = 10, 32
-RUN = 5
-#: Fewest and most words of a line, and the shortest segment that is sure to stay whole in it.
-#: Ranges overlap by the edits between a line and its longer partner.
-SEGMENTS = [(10, 20, 5), (20, 42, 6), (40, None, 8)]
+#: Words in so many lines' worth of text are counted together; rarer ones count as unseen.
+COUNTED_WORDS, TEXTS_AT_ONCE = 1 << 20, 100
+#: Only the order of word pairs depends on the table of frequent words, not the result, so it may
+#: be cut to the most frequent ones; that bounds its broadcast.
+FREQUENT_WORDS = 1 << 17
+#: An entry is a word pair's weight (10 bits) and hash; lines are indexed so many at a time.
+HASH_BITS, WEIGHT_BITS, LINES_AT_ONCE = 44, 10, 1 << 10
 #: From this many words on, a changed character is within the words that may differ.
 FEW_WORDS = 20
 #: Up to this many places of lines (some 50 MB) are sent to the texts; with more, texts move.
@@ -35,30 +45,7 @@ SENT_PLACES = 1 << 20
 BLANKS = " \t\r\x0b\x0c"
 #: Words are compared as characters from the supplementary planes, one of about a million each.
 FIRST_CODE, CODES = 0x10000, 1 << 20
-
-
-def _around_halves(line: Column) -> Column:
-    """Hashes of the line outside one half, as it is and as if one character longer than its partner."""
-    length, entries = F.char_length(line), []
-    for longer in (0, 1):
-        own = length - longer
-        half = F.floor(own / 2).cast("int")
-        entries.append(F.xxhash64(own, F.lit(0), F.substring(line, half + longer + 1, length)))
-        entries.append(F.xxhash64(own, F.lit(1), F.substring(line, F.lit(1), half)))
-    return F.array(*entries)
-
-
-def _smallest_runs(runs: Column, n_words: Column) -> Column:
-    """The smallest of the hashed runs in every stretch that a whole segment can be."""
-    found = []
-    for fewest, most, segment in SEGMENTS:
-        within = n_words >= fewest if most is None else n_words.between(fewest, most)
-        width = segment - RUN + 1
-        starts = F.slice(runs, F.lit(1), F.greatest(F.size(runs) - width + 1, F.lit(0)))
-        smallest = starts if width == 1 else F.transform(
-            starts, lambda run, at: F.array_min(F.slice(runs, at + 1, F.lit(width))))
-        found.append(F.when(within, smallest).otherwise(F.array().cast("array<bigint>")))
-    return F.concat(*found)
+LETTERS = np.arange(1, 257, dtype=np.uint64)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -72,18 +59,114 @@ def _words(line: str) -> Column:
     return F.split(line, f"[{BLANKS}]+")
 
 
-def _entries(lines: DataFrame) -> DataFrame:
-    """One row per index entry of each line, with the line's place and number of words."""
-    words = lines.withColumn("words", _words("content"))
-    n_words = F.size("words")
-    starts = F.slice("words", F.lit(1), F.greatest(n_words - RUN + 1, F.lit(0)))
-    runs = words.withColumn("n_words", n_words).withColumn("runs", F.transform(
-        starts, lambda word, at: F.xxhash64(F.slice("words", at + 1, F.lit(RUN)))))
-    short = (F.char_length("content") >= MIN_CHARS) & (n_words <= FEW_WORDS)
-    halves = F.when(short, _around_halves(F.col("content"))).otherwise(
-        F.array().cast("array<bigint>"))
-    entries = F.array_distinct(F.concat(_smallest_runs(F.col("runs"), F.col("n_words")), halves))
-    return runs.select("id", "place", "n_words", F.explode(entries).alias("entry"))
+def _joined(texts: list[str]) -> np.ndarray:
+    return np.frombuffer(("\n" + "\n".join(texts) + "\n").encode("utf-8", "surrogatepass"), np.uint8)
+
+
+def _frequent_words(docs: DataFrame) -> pd.DataFrame:
+    """Hash (word) and count (n) of the most frequent words."""
+    def counted(held: list[np.ndarray]) -> pd.DataFrame:
+        words, counts = np.unique(np.concatenate(held), return_counts=True)
+        often = counts > 1
+        return pd.DataFrame({"word": words[often].view(np.int64), "n": counts[often]})
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hasher, held, size = Shingler(), [], 0
+        for batch in batches:
+            texts = batch["text"].tolist()
+            for start in range(0, len(texts), TEXTS_AT_ONCE):
+                some = _joined(texts[start: start + TEXTS_AT_ONCE])
+                held.append(hasher.words(some, LETTERS)[1])
+                size += len(held[-1])
+                if size >= COUNTED_WORDS:
+                    yield counted(held)
+                    held, size = [], 0
+        if held:
+            yield counted(held)
+
+    return docs.select("text").where("text is not null").mapInPandas(
+        count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).orderBy(
+        F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
+
+
+def _around_halves(lines: list[str]) -> np.ndarray:
+    """Hashes of each line outside one half, as it is and as if one character longer than its partner."""
+    data = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
+    length = np.array([len(line) for line in lines], np.int64)
+    stop = np.cumsum(length)
+    start = stop - length
+    powers, inverses = Shingler().scales(len(data) + 1)
+    sums = np.append(np.uint64(0), np.cumsum((data + np.uint64(1)) * powers[: len(data)], dtype=np.uint64))
+    entries = []
+    for longer in (0, 1):
+        own = length - longer
+        half = start + own // 2
+        for side, first, last in ((0, half + longer, stop), (1, start, half)):
+            part = hash_mixed((sums[last] - sums[first]) * inverses[first])
+            entries.append(hash_mixed(part * PRIME + (2 * own + side).astype(np.uint64)))
+    return np.stack(entries, axis=1)
+
+
+def _rarest_pairs(words: np.ndarray, n_words: np.ndarray, seen: np.ndarray) -> tuple:
+    """Line and entry of each line's rarest pairs of neighbouring words, as many as it needs.
+
+    `seen` has how often each word occurs. A pair counts as rare if its words are.
+    """
+    line = np.repeat(np.arange(len(n_words), dtype=np.uint64), n_words)
+    within = line[1:] == line[:-1]
+    pairs = hash_mixed(words[:-1] * PRIME + words[1:])[within] >> np.uint64(64 - HASH_BITS)
+    weight = np.minimum(16 * np.log2(seen[:-1] * seen[1:])[within], (1 << WEIGHT_BITS) - 1)
+    entry_bits = np.uint64(HASH_BITS + WEIGHT_BITS)
+    ordered = np.sort(line[1:][within] << entry_bits | weight.astype(np.uint64) << np.uint64(HASH_BITS) | pairs)
+    ordered = ordered[np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]]
+    line = (ordered >> entry_bits).astype(np.int64)
+    place = np.arange(len(line)) - np.searchsorted(line, np.arange(len(n_words)))[line]
+    edits = np.minimum(n_words // WORDS_PER_EDIT, MOST_EDITS)[line]
+    kept = (edits > 0) & (place <= 2 * edits)
+    return line[kept], ordered[kept] & np.uint64((1 << HASH_BITS + WEIGHT_BITS) - 1)
+
+
+def _entries(lines: DataFrame, frequent: pd.DataFrame) -> DataFrame:
+    """One row per index entry of each line, with its place, number of words and their sketch.
+
+    Each word turns one of the sketch's 64 bits over, so an edit changes two bits at most.
+    """
+    frequent = frequent.assign(word=frequent["word"].to_numpy().view(np.uint64)).sort_values("word")
+    shared = lines.sparkSession.sparkContext.broadcast(
+        (frequent["word"].to_numpy(), frequent["n"].to_numpy(float)))
+
+    def described(batch: pd.DataFrame, hasher: Shingler) -> pd.DataFrame:
+        known, counts = shared.value
+        texts = batch["content"].tolist()
+        data = _joined(texts)
+        starts, words = hasher.words(data, LETTERS)
+        bounds = np.searchsorted(starts, np.flatnonzero(data == 10))
+        n_words = np.diff(bounds)
+        sketch = np.bitwise_xor.reduceat(np.uint64(1) << (words & np.uint64(63)), bounds[:-1])
+        seen = np.ones(len(words))
+        if len(known):
+            at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+            seen = np.where(known[at] == words, counts[at], 1)
+        line, entry = _rarest_pairs(words, n_words, seen)
+        short = np.flatnonzero([few and len(text) >= MIN_CHARS
+                                for few, text in zip(n_words <= FEW_WORDS, texts)])
+        if len(short):
+            halves = _around_halves([texts[number] for number in short])
+            line = np.append(line, np.repeat(short, halves.shape[1]))
+            entry = np.append(entry, halves.ravel())
+        found = batch[["id", "place"]].iloc[line]
+        return found.assign(n_words=n_words[line], sketch=sketch[line].view(np.int64),
+                            entry=entry.view(np.int64))
+
+    def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hasher = Shingler()
+        for batch in batches:
+            for start in range(0, len(batch), LINES_AT_ONCE):
+                yield described(batch.iloc[start: start + LINES_AT_ONCE], hasher)
+
+    id_type = lines.schema["id"].dataType.simpleString()
+    return lines.select("id", "place", "content").mapInPandas(
+        index, f"id {id_type}, place int, n_words int, sketch long, entry long")
 
 
 def _edits(n_words: Column) -> Column:
@@ -112,22 +195,26 @@ def _nearly_equal(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def _near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Places of those of the different `lines` that follow a nearly equal one."""
-    # Both sides of the join use one shuffle of the entries.
-    entries = _entries(lines).repartition("entry")
     line = F.struct(F.col("id").alias("e_id"), F.col("place").alias("e_place"),
-                    F.col("n_words").alias("e_words"))
-    opening = entries.groupBy("entry").agg(F.min(line).alias("e"), F.max(line).alias("last"))
-    shared = stored(entries.join(opening.where("e <> last").drop("last"), "entry"))
-    # Lengths of nearly equal lines differ by their edits at most; by one word if a blank changed.
-    alike = F.expr(f"abs(n_words - e.e_words) <= greatest(1, least({MOST_EDITS}, "
-                   f"least(n_words, e.e_words) div {WORDS_PER_EDIT}))")
+                    F.col("n_words").alias("e_words"), F.col("sketch").alias("e_sketch"))
+    # Lengths of nearly equal lines differ by their edits at most; by one word if a blank changed,
+    # which changes three words.
+    edits = f"least({MOST_EDITS}, least(n_words, e.e_words) div {WORDS_PER_EDIT})"
+    alike = F.expr(f"abs(n_words - e.e_words) <= greatest(1, {edits}) and "
+                   f"bit_count(sketch ^ e.e_sketch) <= greatest(3, 2 * {edits})")
+    group = Window.partitionBy("entry").orderBy("id", "place")
+    opened = _entries(lines, _frequent_words(docs)).withColumn("e", F.first(line).over(
+        group.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     later = line > F.col("e")
-    settled = stored(_nearly_equal(docs, shared.where(later & alike)))
+    first = F.when(alike, F.struct("e.e_id", "e.e_place"))
+    shared = stored(opened.where(later).withColumn("e", first))
+    settled = stored(_nearly_equal(docs, shared.where("e is not null")))
 
     # The earliest line of an entry was compared already.
-    others = shared.where(later).select("entry", line.alias("e"))
-    left = shared.drop("e").join(settled, ["id", "place"], "left_anti").join(others, "entry")
-    return settled.union(_nearly_equal(docs, left.where(later & alike)))
+    shared = shared.drop("e")
+    others = shared.select("entry", line.alias("e"))
+    left = shared.join(settled, ["id", "place"], "left_anti")
+    return settled.union(_nearly_equal(docs, left.join(others, "entry").where(later & alike)))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -136,6 +223,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     `docs` has id and text. Lines are in order of id and place; the first of each kind stays.
     Rows without an id take no part.
     """
+    limit_text_batches(docs.sparkSession)
     docs = docs.where("id is not null")
     lines = stored(_lines(docs).select("id", "place", F.xxhash64("content").alias("h1"),
                                        F.xxhash64("content", F.lit(1)).alias("h2")))

@@ -5,9 +5,10 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 
 import corpus_pipeline
-from airstrata.llm import jaccard_join
+from airstrata.llm import jaccard_join, line_dedup
 from airstrata.llm.exact_dedup import exact_duplicates
 from airstrata.llm.jaccard_join import near_duplicate_groups
 from airstrata.llm.line_dedup import drop_repeated_lines
@@ -169,3 +170,19 @@ def test_a_document_delivered_twice_is_kept_once(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.keep_one_near_copy(spark, docs, "").collect()
     assert sorted(r.doc_id for r in kept) == [1, 3]
+
+
+def test_line_index_has_few_entries_a_line():
+    rng = np.random.default_rng(4)
+    n_words = np.array([8, 19, 100, 1000])
+    words = rng.integers(0, 2**63, n_words.sum(), np.uint64)
+    line, _ = line_dedup._rarest_pairs(words, n_words, np.ones(len(words)))
+    assert np.bincount(line, minlength=4).tolist() == [0, 3, 21, 65]
+
+
+def test_pairs_of_a_long_list_are_passed_on_in_parts(monkeypatch):
+    monkeypatch.setattr(jaccard_join, "HELD_PAIRS", 100)
+    ids = np.arange(60)
+    rows = pd.DataFrame({"key": 1, "at": 0, "id": ids, "n": 50, "linked": 0, "leader": 0, "beside": 0})
+    parts = list(jaccard_join._pairs_of_lists(rows))
+    assert max(map(len, parts)) < 160 and sum(part["common"].sum() for part in parts) == 60 * 59 // 2
