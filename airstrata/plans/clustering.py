@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.operators.quality import ok_only
+from airstrata.session import ensure_checkpoint_dir
 
 HOURS = list(range(24))
 
@@ -38,9 +39,11 @@ def city_clusters(silver: DataFrame, k: int = 4, seed: int = 7, max_iter: int =
     Returns city_slug, cluster (0..k-1, numbered from the cleanest centre up),
     n_readings, pm2_5_mean, peak_hour and the distance of the profile to its centre.
     The profiles are laid out deterministically (hashed by location, sorted within
-    partitions) so that a given seed always gives the same clustering.
+    partitions) so that a given seed always gives the same clustering. They are stored before the
+    iterations, which would each build them from the readings again.
     """
-    prof = diurnal_profiles(silver)
+    ensure_checkpoint_dir(silver.sparkSession)
+    prof = diurnal_profiles(silver).checkpoint()
     n = prof.count()
     if n == 0:
         return prof.select("city_slug", F.lit(None).cast("int").alias("cluster"), "n_readings",

@@ -77,6 +77,12 @@ def test_city_clusters_assign_every_location_to_its_nearest_centre(spark):
     assert again == {r.city_slug: r.cluster for r in out}
 
 
+def test_clustering_builds_the_profiles_once(spark):
+    root = str(data_root() / "sf0.001")
+    plan = at_report_time(jobs.city_clusters, spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "Scan ExistingRDD" in plan and "parquet" not in plan
+
+
 def test_sparkline_laws(spark):
     root = str(data_root() / "odd")
     pts = at_report_time(jobs.sparkline_points, spark, root)
