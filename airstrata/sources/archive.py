@@ -11,7 +11,7 @@ active archive leave out from then on. A rotation that stops before its manifest
 changed nothing and can be repeated. Replaced files are never read again, and can be deleted
 whenever that suits the storage.
 
-    <archive>/fetch_date=.../                   active snapshots
+    <archive>/fetch_date=.../                   active snapshots (gzip)
     <archive>/_rotated/rotation=.../bundle=.../ bundles by month (gzip)
     <archive>/_rotated/manifests/*.json         the files that each finished rotation replaced
 """
@@ -94,7 +94,7 @@ def write_raw(snapshots: DataFrame, path: str) -> None:
             dates, "fetch_date", "left_semi"
         )
         incoming = incoming.join(archived.select("filename"), "filename", "left_anti")
-    incoming.write.mode("append").partitionBy("fetch_date").json(path)
+    incoming.write.mode("append").option("compression", "gzip").partitionBy("fetch_date").json(path)
 
 
 def _checksum(lines: DataFrame) -> tuple:

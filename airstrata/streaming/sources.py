@@ -46,7 +46,7 @@ def raw_json_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     schema = StructType([field for field in schema if field.name != "payload"]
                         + [StructField("payload", payload_schema(variables))])
     reader = spark.readStream.schema(schema).option("mode", "FAILFAST").option(
-        "recursiveFileLookup", "true").option("pathGlobFilter", "*.json").option(
+        "recursiveFileLookup", "true").option("pathGlobFilter", "*.json{,.gz}").option(
         "multiLine", str(not packed).lower())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from airstrata import jobs
 from airstrata.plans import layers, refresh
+from airstrata.sources.archive import write_raw
 from airstrata.sources.sinks import write_layer
+from airstrata.sources.tables import read_raw_json
 from tests.conftest import at_report_time, assert_same_rows, data_root, duck_rows, same_multiset
 
 ROOT = "sf0.001"
@@ -164,3 +166,13 @@ def test_dashboard_export_records(spark, scratch):
     keys = [(t["city_slug"], t["ts_utc"]) for t in trend]
     assert keys == sorted(keys)
     assert all(len(t["ts_utc"]) == 19 for t in trend)
+
+
+def test_raw_archive_is_compressed_and_read_as_json(spark, tmp_path):
+    root, path = str(data_root() / ROOT), tmp_path / "archive"
+    snapshots = jobs.read_snapshots(spark, root)
+    write_raw(snapshots, str(path))
+    files = [file.name for file in path.glob("fetch_date=*/part-*")]
+    assert files and all(name.endswith(".json.gz") for name in files)
+    names = snapshots.select("filename").distinct().count()
+    assert read_raw_json(spark, str(path), multiline=False).count() == names
