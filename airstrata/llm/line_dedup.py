@@ -8,8 +8,8 @@ An edit changes at most two pairs of neighbouring words. Of lines with k edits b
 index has these pairs only. Lines of few words are entered under the text outside their first and
 their second half too, for their own length and the one below.
 
-Lines that share an entry are compared if their lengths and a sketch of their words allow so few
-edits, by banded edit distance: first with the earliest line of each entry, which settles large
+Lines that share an entry are compared if their lengths and sketches allow so few edits, in words or
+in characters as the entry has it, by banded edit distance: first with the earliest line of each entry, which settles large
 groups of variants, then those left with all earlier lines of their entries.
 """
 
@@ -89,8 +89,15 @@ def _frequent_words(docs: DataFrame) -> pd.DataFrame:
         F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
 
 
-def _around_halves(lines: list[str]) -> np.ndarray:
-    """Hashes of each line outside one half, as it is and as if one character longer than its partner."""
+def _sketch(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """64 bits for the hashes from each start to the next. Each turns one bit over, so that replacing
+    one changes two bits at most."""
+    return np.bitwise_xor.reduceat(np.uint64(1) << (hashes & np.uint64(63)), starts)
+
+
+def _around_halves(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each line outside one half, as it is and as if one character longer than its partner;
+    and a sketch of its characters."""
     data = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
     length = np.array([len(line) for line in lines], np.int64)
     stop = np.cumsum(length)
@@ -104,7 +111,7 @@ def _around_halves(lines: list[str]) -> np.ndarray:
         for side, first, last in ((0, half + longer, stop), (1, start, half)):
             part = hash_mixed((sums[last] - sums[first]) * inverses[first])
             entries.append(hash_mixed(part * PRIME + (2 * own + side).astype(np.uint64)))
-    return np.stack(entries, axis=1)
+    return np.stack(entries, axis=1), _sketch(hash_mixed(data.astype(np.uint64)), start)
 
 
 def _rarest_pairs(words: np.ndarray, n_words: np.ndarray, seen: np.ndarray) -> tuple:
@@ -127,9 +134,10 @@ def _rarest_pairs(words: np.ndarray, n_words: np.ndarray, seen: np.ndarray) -> t
 
 
 def _entries(lines: DataFrame, frequent: pd.DataFrame) -> DataFrame:
-    """One row per index entry of each line, with its place, number of words and their sketch.
+    """One row per index entry of each line, with its place, size and sketch.
 
-    Each word turns one of the sketch's 64 bits over, so an edit changes two bits at most.
+    Size and sketch are of the line's words where the entry is a pair of words. For the text around
+    a half they are of its characters, and the size is negative.
     """
     frequent = frequent.assign(word=frequent["word"].to_numpy().view(np.uint64)).sort_values("word")
     shared = lines.sparkSession.sparkContext.broadcast(
@@ -142,21 +150,24 @@ def _entries(lines: DataFrame, frequent: pd.DataFrame) -> DataFrame:
         starts, words = hasher.words(data, LETTERS)
         bounds = np.searchsorted(starts, np.flatnonzero(data == 10))
         n_words = np.diff(bounds)
-        sketch = np.bitwise_xor.reduceat(np.uint64(1) << (words & np.uint64(63)), bounds[:-1])
         seen = np.ones(len(words))
         if len(known):
             at = np.minimum(np.searchsorted(known, words), len(known) - 1)
             seen = np.where(known[at] == words, counts[at], 1)
         line, entry = _rarest_pairs(words, n_words, seen)
+        size, sketch = n_words[line], _sketch(words, bounds[:-1])[line]
         short = np.flatnonzero([few and len(text) >= MIN_CHARS
                                 for few, text in zip(n_words <= FEW_WORDS, texts)])
         if len(short):
-            halves = _around_halves([texts[number] for number in short])
-            line = np.append(line, np.repeat(short, halves.shape[1]))
+            halves, letters = _around_halves([texts[number] for number in short])
+            n_chars = np.array([len(texts[number]) for number in short])
+            sides = halves.shape[1]
+            line = np.append(line, np.repeat(short, sides))
             entry = np.append(entry, halves.ravel())
+            size = np.append(size, np.repeat(-n_chars, sides))
+            sketch = np.append(sketch, np.repeat(letters, sides))
         found = batch[["id", "place"]].iloc[line]
-        return found.assign(n_words=n_words[line], sketch=sketch[line].view(np.int64),
-                            entry=entry.view(np.int64))
+        return found.assign(size=size, sketch=sketch.view(np.int64), entry=entry.view(np.int64))
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = Shingler()
@@ -166,7 +177,7 @@ def _entries(lines: DataFrame, frequent: pd.DataFrame) -> DataFrame:
 
     id_type = lines.schema["id"].dataType.simpleString()
     return lines.select("id", "place", "content").mapInPandas(
-        index, f"id {id_type}, place int, n_words int, sketch long, entry long")
+        index, f"id {id_type}, place int, size int, sketch long, entry long")
 
 
 def _edits(n_words: Column) -> Column:
@@ -181,8 +192,11 @@ def _nearly_equal(docs: DataFrame, pairs: DataFrame) -> DataFrame:
         F.hex(F.pmod(F.xxhash64(word), F.lit(CODES)) + FIRST_CODE), 8, "0"))
     texts = _lines(docs).join(
         broadcast_if_small(stored(ends), SENT_PLACES), ["id", "place"], "left_semi")
-    texts = stored(texts.select("*", F.size(_words("content")).alias("n_words"),
-                                F.decode(F.unhex(F.array_join(coded, "")), "UTF-32").alias("coded")))
+    n_words = F.size(_words("content"))
+    # Of lines with many words only the coded ones are compared, and their text stays where it is.
+    texts = stored(texts.select(
+        "id", "place", F.when(n_words <= FEW_WORDS, F.col("content")).alias("content"),
+        n_words.alias("n_words"), F.decode(F.unhex(F.array_join(coded, "")), "UTF-32").alias("coded")))
     earlier = texts.select(*[F.col(name).alias(f"e_{name}") for name in texts.columns])
     both = pairs.join(texts, ["id", "place"]).join(earlier, ["e_id", "e_place"])
     long_enough = F.least(F.char_length("content"), F.char_length("e_content")) >= MIN_CHARS
@@ -196,12 +210,10 @@ def _nearly_equal(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 def _near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Places of those of the different `lines` that follow a nearly equal one."""
     line = F.struct(F.col("id").alias("e_id"), F.col("place").alias("e_place"),
-                    F.col("n_words").alias("e_words"), F.col("sketch").alias("e_sketch"))
-    # Lengths of nearly equal lines differ by their edits at most; by one word if a blank changed,
-    # which changes three words.
-    edits = f"least({MOST_EDITS}, least(n_words, e.e_words) div {WORDS_PER_EDIT})"
-    alike = F.expr(f"abs(n_words - e.e_words) <= greatest(1, {edits}) and "
-                   f"bit_count(sketch ^ e.e_sketch) <= greatest(3, 2 * {edits})")
+                    F.col("size").alias("e_size"), F.col("sketch").alias("e_sketch"))
+    edits = f"if(size < 0, 1, least({MOST_EDITS}, least(size, e.e_size) div {WORDS_PER_EDIT}))"
+    alike = F.expr(f"(size < 0) = (e.e_size < 0) and abs(size - e.e_size) <= {edits} and "
+                   f"bit_count(sketch ^ e.e_sketch) <= 2 * {edits}")
     group = Window.partitionBy("entry").orderBy("id", "place")
     opened = _entries(lines, _frequent_words(docs)).withColumn("e", F.first(line).over(
         group.rowsBetween(Window.unboundedPreceding, Window.currentRow)))

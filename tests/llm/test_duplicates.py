@@ -186,3 +186,20 @@ def test_pairs_of_a_long_list_are_passed_on_in_parts(monkeypatch):
     rows = pd.DataFrame({"key": 1, "at": 0, "id": ids, "n": 50, "linked": 0, "leader": 0, "beside": 0})
     parts = list(jaccard_join._pairs_of_lists(rows))
     assert max(map(len, parts)) < 160 and sum(part["common"].sum() for part in parts) == 60 * 59 // 2
+
+
+def test_lines_of_one_pattern_are_not_compared(spark, monkeypatch):
+    """A replaced word isn't a changed character, however many lines differ in one only."""
+    compared, verify = [], line_dedup._nearly_equal
+
+    def counted(docs, pairs):
+        compared.append(pairs.count())
+        return verify(docs, pairs)
+
+    monkeypatch.setattr(line_dedup, "_nearly_equal", counted)
+    rng = random.Random(8)
+    names = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(30)]
+    lines = [f"{name} sent a reply" for name in names] + [f"{names[0]}s sent a reply"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert [r.doc_id for r in drop_repeated_lines(docs).where("n_dropped > 0").collect()] == [30]
+    assert sum(compared) <= 4
