@@ -112,3 +112,10 @@ def test_trend_reads_only_recent_day_partitions(spark, tmp_path):
     trend = layers.hourly_trend(refresh.trend_days(spark.read.parquet(path), AS_OF), AS_OF)
     plan = _plan(trend)
     assert "PartitionFilters: [isnotnull(day" in plan and "2026-12-21" in plan
+
+
+def test_rejected_readings_move_every_row_once(spark):
+    bronze = jobs.bronze_rows(spark, str(data_root() / "sf0.001"))
+    plan = analysis.rejected_readings(bronze, AS_OF)._jdf.queryExecution().sparkPlan().toString()
+    executed = analysis.rejected_readings(bronze, AS_OF)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and executed.count("Exchange ") == 1
