@@ -16,6 +16,7 @@ from airstrata.schemas import (
     SNAPSHOT_SCHEMA,
     payload_schema,
 )
+from airstrata.session import limit_split_size
 
 
 def table_files(root: str, name: str) -> str:
@@ -28,6 +29,7 @@ def table_files(root: str, name: str) -> str:
 def snapshot_stream(spark: SparkSession, path: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Archived snapshots arriving as Parquet files under `path` (a folder or pattern)."""
+    limit_split_size(spark)
     reader = spark.readStream.schema(ARCHIVED_SNAPSHOT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airstrata import jobs
 from airstrata.plans import analysis, layers, refresh
+from airstrata.session import SNAPSHOT_SPLIT, SPLIT_SETTING
 from tests.conftest import at_report_time, data_root
 
 AS_OF = "2026-12-28 12:00:00"
@@ -119,3 +120,14 @@ def test_rejected_readings_move_every_row_once(spark):
     plan = analysis.rejected_readings(bronze, AS_OF)._jdf.queryExecution().sparkPlan().toString()
     executed = analysis.rejected_readings(bronze, AS_OF)._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and executed.count("Exchange ") == 1
+
+
+def test_snapshots_are_read_in_small_splits(spark):
+    before = spark.conf.get(SPLIT_SETTING)
+    try:
+        for given, expected in (("128m", SNAPSHOT_SPLIT), ("134217728b", SNAPSHOT_SPLIT), ("4m", "4m")):
+            spark.conf.set(SPLIT_SETTING, given)
+            jobs.bronze_rows(spark, str(data_root() / "sf0.001"))
+            assert spark.conf.get(SPLIT_SETTING) == expected
+    finally:
+        spark.conf.set(SPLIT_SETTING, before)
