@@ -75,6 +75,22 @@ def read_history(spark: SparkSession, path: str,
     return active.unionByName(read_bundles(spark, path, variables))
 
 
+def one_per_filename(snapshots: DataFrame, max_repeated: int = 1_000_000) -> DataFrame:
+    """One row per filename, comparing only files delivered more than once; the others stay in place.
+
+    Repeated names are found by hash, in a first pass over that column. Hashes that two names share
+    merely send both to the comparison. Above `max_repeated` hashes, all rows are compared.
+    """
+    name = "__name"
+    hashed = snapshots.withColumn(name, F.xxhash64("filename"))
+    repeated = hashed.groupBy(name).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(name)
+    if repeated.limit(max_repeated + 1).count() > max_repeated:
+        return snapshots.dropDuplicates(["filename"])
+    single, copies = (hashed.join(F.broadcast(repeated), name, side).drop(name)
+                      for side in ("left_anti", "left_semi"))
+    return single.unionByName(copies.dropDuplicates(["filename"]))
+
+
 def write_raw(snapshots: DataFrame, path: str) -> None:
     """Append snapshots not yet archived, one row per filename, partitioned by run date.
 
@@ -85,7 +101,7 @@ def write_raw(snapshots: DataFrame, path: str) -> None:
     spark = snapshots.sparkSession
     incoming = (
         snapshots.select("filename", *snapshot_schema().fieldNames())
-        .dropDuplicates(["filename"])
+        .transform(one_per_filename)
         .withColumn("fetch_date", fetch_date_from_filename("filename"))
     )
     if path_exists(spark, path):

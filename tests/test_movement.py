@@ -1,4 +1,4 @@
-"""What moves between tasks: snapshots before they become rows."""
+"""What moves between tasks: snapshots before they become rows, and repeated files."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from airstrata import jobs
 from airstrata.plans import analysis, layers
+from airstrata.sources.archive import one_per_filename
 from airstrata.sources.tables import read_snapshots
 from tests.conftest import AS_OF, data_root, same_multiset
 
@@ -37,3 +38,13 @@ def test_revised_values_are_found_in_one_scan(spark):
 def test_trend_reports_leave_out_older_days_before_they_move(spark):
     recent = plan_of(jobs.pm25_rows(spark, str(data_root() / "odd"), AS_OF, 30))
     assert ">= 2026-11-28" in recent.split("Exchange hashpartitioning")[1]
+
+
+def test_only_repeated_files_are_compared(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("b", 2), ("c", 3), (None, 4), (None, 4)],
+                                 "filename string, n int")
+    expected = [(None, 4), ("a", 1), ("b", 2), ("c", 3)]
+    for limit in (1_000_000, 1):
+        kept = one_per_filename(rows, limit)
+        assert sorted(map(tuple, kept.collect()), key=lambda row: row[0] or "") == expected
+    assert "LeftAnti" in plan_of(one_per_filename(rows))
