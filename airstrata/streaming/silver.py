@@ -37,11 +37,10 @@ AsOf = str | dt.datetime | None
 def _foreach_batch(snapshots: DataFrame, checkpoint: str,
                    handle: Callable[[DataFrame], object]):
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        handle(batch)
+        handle(layers.bronze_by_day(batch))
 
     return (
-        layers.bronze(snapshots)
-        .writeStream.foreachBatch(apply)
+        snapshots.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
@@ -120,7 +119,7 @@ def refresh_increment(spark: SparkSession, snapshots: DataFrame, store: str, gol
                       as_of: AsOf = None) -> set[dt.date]:
     """Batch form of the gold stream: merge a DataFrame of new snapshots into the store and
     refresh the gold day rollups of the days it touches, or that as_of passed; returns those."""
-    return upsert_and_roll(spark, layers.bronze(snapshots), store, gold_rollups(gold_dir), as_of)
+    return upsert_and_roll(spark, layers.bronze_by_day(snapshots), store, gold_rollups(gold_dir), as_of)
 
 
 def read_gold_daily_summary(spark: SparkSession, gold_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
-"""What moves between tasks: snapshots before they become rows, and repeated files."""
+"""What moves between tasks: snapshots before they become rows, repeated files, merged days."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
 from airstrata import jobs
-from airstrata.plans import analysis, layers
+from airstrata.plans import analysis, layers, refresh
 from airstrata.sources.archive import one_per_filename
 from airstrata.sources.tables import read_snapshots
 from tests.conftest import AS_OF, data_root, same_multiset
@@ -48,3 +48,13 @@ def test_only_repeated_files_are_compared(spark):
         kept = one_per_filename(rows, limit)
         assert sorted(map(tuple, kept.collect()), key=lambda row: row[0] or "") == expected
     assert "LeftAnti" in plan_of(one_per_filename(rows))
+
+
+def test_days_written_once_are_read_without_a_comparison(spark, tmp_path):
+    store, bronze = str(tmp_path / "store"), layers.bronze_by_day(odd_snapshots(spark))
+    days = refresh.upsert_versions(spark, bronze, store)
+    assert same_multiset(days, spark.read.parquet(store).select("day").distinct())
+    assert "Exchange" not in plan_of(refresh.read_versions(spark, store))
+    refresh.upsert_versions(spark, bronze.where("day = DATE'2026-09-12'"), store)
+    assert same_multiset(refresh.read_versions(spark, store).select(*layers.VERSION_KEYS),
+                         layers.newest_versions(bronze).select(*layers.VERSION_KEYS))
