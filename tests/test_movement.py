@@ -28,6 +28,11 @@ def test_versions_are_compared_where_a_day_was_gathered(spark):
     assert same_multiset(silver.checkpoint(), layers.silver(rows, AS_OF).checkpoint())
 
 
+def test_tasks_that_sort_versions_grow_in_number_with_the_input(spark):
+    snapshots = odd_snapshots(spark).repartition(20).checkpoint()
+    assert layers.newest_versions(layers.bronze_by_day(snapshots)).rdd.getNumPartitions() == 40
+
+
 def test_revised_values_are_found_in_one_scan(spark):
     audit = analysis.revision_audit(layers.bronze_by_day(odd_snapshots(spark)))
     assert plan_of(audit).count("FileScan parquet") == 1
