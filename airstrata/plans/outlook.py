@@ -113,7 +113,8 @@ def forecast_week(silver: DataFrame, start: str | dt.datetime | None = None,
     past = plausible_range(ok_only(silver)).where(F.col("ts_utc") < begin).select(
         "city_slug", "ts_utc", "pm2_5")
     newest = past.groupBy("city_slug").agg(F.max("ts_utc").alias("newest"))
-    recent = past.join(newest, "city_slug").where(
+    # One small row per location goes to the readings, so that older ones are left out where they are.
+    recent = past.join(F.broadcast(newest), "city_slug").where(
         F.col("ts_utc") > F.col("newest") - F.make_dt_interval(days=F.lit(learn_days)))
     by_hour = recent.groupBy("city_slug", F.hour("ts_utc").alias("hour")).agg(
         F.median("pm2_5").alias("typical"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from airstrata import jobs
-from airstrata.plans import analysis, layers, refresh
+from airstrata.plans import analysis, layers, outlook, refresh
 from airstrata.sources.archive import one_per_filename
 from airstrata.sources.tables import read_snapshots
 from tests.conftest import AS_OF, data_root, same_multiset
@@ -45,6 +45,17 @@ def test_trend_reports_leave_out_older_days_before_they_move(spark):
     assert ">= 2026-11-28" in recent.split("Exchange hashpartitioning")[1]
 
 
+def test_forecast_leaves_out_older_readings_before_they_move(spark):
+    silver = jobs.pm25_rows(spark, str(data_root() / "odd"), AS_OF)
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        assert "BroadcastHashJoin" in plan_of(outlook.forecast_week(silver, AS_OF))
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_only_repeated_files_are_compared(spark):
     rows = spark.createDataFrame([("a", 1), ("b", 2), ("b", 2), ("c", 3), (None, 4), (None, 4)],
                                  "filename string, n int")
